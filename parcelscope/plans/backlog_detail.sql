@@ -1,0 +1,86 @@
+-- Full backlog detail as of the newest landing day, written independently of
+-- the Spark plan (windows and NOT EXISTS instead of one fused aggregate).
+WITH params AS (
+    SELECT CAST(strptime(max(partition), '%Y%m%d') AS DATE) AS as_of FROM scans
+),
+typed_scans AS (
+    SELECT parcel_id,
+           CAST(trunc(TRY_CAST(trim(status) AS DECIMAL(38,18))) AS INTEGER) AS status,
+           CAST(trunc(TRY_CAST(trim(event_ms) AS DECIMAL(38,18))) AS BIGINT) AS event_ms,
+           office,
+           CAST(trunc(TRY_CAST(trim(ingest_id) AS DECIMAL(38,18))) AS BIGINT) AS ingest_id
+    FROM scans, params
+    WHERE partition BETWEEN strftime(as_of - 59, '%Y%m%d') AND strftime(as_of, '%Y%m%d')
+),
+valid_scans AS (
+    SELECT * FROM typed_scans WHERE status IS NOT NULL
+),
+newest_copies AS (
+    SELECT * FROM valid_scans
+    QUALIFY ingest_id = max(ingest_id) OVER (PARTITION BY parcel_id, status, event_ms)
+),
+latest_scan AS (
+    SELECT * FROM newest_copies
+    QUALIFY row_number() OVER (
+        PARTITION BY parcel_id
+        ORDER BY event_ms DESC NULLS LAST, status DESC NULLS LAST,
+                 ingest_id DESC NULLS LAST, office DESC NULLS LAST) = 1
+),
+candidates AS (
+    SELECT l.parcel_id, l.status, l.office AS current_office, l.event_ms AS last_event_ms
+    FROM latest_scan l
+    WHERE l.status = 400 AND l.event_ms IS NOT NULL
+      AND NOT EXISTS (
+          SELECT 1 FROM newest_copies x
+          WHERE x.parcel_id = l.parcel_id AND (x.status >= 500 OR x.status IN (107, 201)))
+),
+typed_waybills AS (
+    SELECT parcel_id, origin_office, dest_office,
+           CAST(trunc(TRY_CAST(trim(sent_ms) AS DECIMAL(38,18))) AS BIGINT) AS sent_ms,
+           CAST(trunc(TRY_CAST(trim(fee) AS DECIMAL(38,18))) AS BIGINT) AS fee,
+           CAST(trunc(TRY_CAST(trim(entered_ms) AS DECIMAL(38,18))) AS BIGINT) AS entered_ms,
+           CAST(trunc(TRY_CAST(trim(weight) AS DECIMAL(38,18))) AS BIGINT) AS weight,
+           CAST(trunc(TRY_CAST(trim(cod) AS DECIMAL(38,18))) AS BIGINT) AS cod,
+           goods_code,
+           CAST(trunc(TRY_CAST(trim(ingest_id) AS DECIMAL(38,18))) AS BIGINT) AS ingest_id
+    FROM waybills, params
+    WHERE partition BETWEEN strftime(as_of - 79, '%Y%m%d') AND strftime(as_of, '%Y%m%d')
+),
+latest_waybills AS (
+    SELECT * FROM typed_waybills
+    QUALIFY row_number() OVER (
+        PARTITION BY parcel_id
+        ORDER BY entered_ms DESC NULLS LAST, ingest_id DESC NULLS LAST, dest_office DESC NULLS LAST,
+                 origin_office DESC NULLS LAST, sent_ms DESC NULLS LAST, fee DESC NULLS LAST,
+                 weight DESC NULLS LAST, cod DESC NULLS LAST, goods_code DESC NULLS LAST) = 1
+),
+directory AS (
+    SELECT office, branch, district, district_name
+    FROM (SELECT DISTINCT office, branch, district, district_name FROM offices)
+    QUALIFY row_number() OVER (
+        PARTITION BY office
+        ORDER BY branch ASC NULLS LAST, district ASC NULLS LAST, district_name ASC NULLS LAST) = 1
+)
+SELECT c.parcel_id,
+       coalesce(w.origin_office, 'CHUA_XAC_DINH') AS origin_office,
+       coalesce(o.branch, 'CHUA_XAC_DINH') AS origin_branch,
+       coalesce(o.district, 'CHUA_XAC_DINH') AS origin_district,
+       coalesce(o.district_name, 'CHUA_XAC_DINH') AS origin_district_name,
+       coalesce(w.dest_office, 'CHUA_XAC_DINH') AS dest_office,
+       coalesce(d.branch, 'CHUA_XAC_DINH') AS dest_branch,
+       coalesce(d.district, 'CHUA_XAC_DINH') AS dest_district,
+       coalesce(d.district_name, 'CHUA_XAC_DINH') AS dest_district_name,
+       coalesce(c.current_office, 'CHUA_XAC_DINH') AS current_office,
+       coalesce(cur.branch, 'CHUA_XAC_DINH') AS current_branch,
+       CASE w.goods_code WHEN 'HH' THEN 'HANG' WHEN 'TH' THEN 'THU' WHEN 'KH' THEN 'KIEN'
+            ELSE 'CHUA_XAC_DINH' END AS goods_type,
+       CAST(c.status AS BIGINT) AS status,
+       c.last_event_ms, w.sent_ms, w.entered_ms, w.cod, w.fee, w.weight,
+       params.as_of AS report_date
+FROM candidates c
+JOIN latest_waybills w ON w.parcel_id = c.parcel_id
+CROSS JOIN params
+LEFT JOIN directory cur ON cur.office = c.current_office
+LEFT JOIN directory o ON o.office = w.origin_office
+LEFT JOIN directory d ON d.office = w.dest_office
+WHERE c.current_office = w.dest_office

@@ -1,0 +1,61 @@
+-- Backlog counts per report date, current branch, office and goods type,
+-- computed from scratch with the same rules as the detail.
+WITH params AS (
+    SELECT CAST(strptime(max(partition), '%Y%m%d') AS DATE) AS as_of FROM scans
+),
+valid_scans AS (
+    SELECT * FROM (
+        SELECT parcel_id,
+               CAST(trunc(TRY_CAST(trim(status) AS DECIMAL(38,18))) AS INTEGER) AS status,
+               CAST(trunc(TRY_CAST(trim(event_ms) AS DECIMAL(38,18))) AS BIGINT) AS event_ms,
+               office,
+               CAST(trunc(TRY_CAST(trim(ingest_id) AS DECIMAL(38,18))) AS BIGINT) AS ingest_id
+        FROM scans, params
+        WHERE partition BETWEEN strftime(as_of - 59, '%Y%m%d') AND strftime(as_of, '%Y%m%d'))
+    WHERE status IS NOT NULL
+),
+latest_scan AS (
+    SELECT * FROM valid_scans
+    QUALIFY row_number() OVER (
+        PARTITION BY parcel_id
+        ORDER BY event_ms DESC NULLS LAST, status DESC NULLS LAST,
+                 ingest_id DESC NULLS LAST, office DESC NULLS LAST) = 1
+),
+candidates AS (
+    SELECT l.parcel_id, l.office AS current_office
+    FROM latest_scan l
+    WHERE l.status = 400 AND l.event_ms IS NOT NULL
+      AND NOT EXISTS (
+          SELECT 1 FROM valid_scans x
+          WHERE x.parcel_id = l.parcel_id AND (x.status >= 500 OR x.status IN (107, 201)))
+),
+latest_waybills AS (
+    SELECT parcel_id, dest_office, goods_code FROM (
+        SELECT parcel_id, dest_office, goods_code,
+               CAST(trunc(TRY_CAST(trim(entered_ms) AS DECIMAL(38,18))) AS BIGINT) AS entered_ms,
+               CAST(trunc(TRY_CAST(trim(ingest_id) AS DECIMAL(38,18))) AS BIGINT) AS ingest_id
+        FROM waybills, params
+        WHERE partition BETWEEN strftime(as_of - 79, '%Y%m%d') AND strftime(as_of, '%Y%m%d'))
+    QUALIFY row_number() OVER (
+        PARTITION BY parcel_id
+        ORDER BY entered_ms DESC NULLS LAST, ingest_id DESC NULLS LAST, dest_office DESC NULLS LAST) = 1
+),
+directory AS (
+    SELECT office, min(branch) AS branch FROM (
+        SELECT office, branch FROM (SELECT DISTINCT office, branch, district, district_name FROM offices)
+        QUALIFY row_number() OVER (
+            PARTITION BY office
+            ORDER BY branch ASC NULLS LAST, district ASC NULLS LAST, district_name ASC NULLS LAST) = 1)
+    GROUP BY office
+)
+SELECT params.as_of AS report_date,
+       coalesce(cur.branch, 'CHUA_XAC_DINH') AS current_branch,
+       coalesce(c.current_office, 'CHUA_XAC_DINH') AS current_office,
+       CASE w.goods_code WHEN 'HH' THEN 'HANG' WHEN 'TH' THEN 'THU' WHEN 'KH' THEN 'KIEN'
+            ELSE 'CHUA_XAC_DINH' END AS goods_type,
+       count(*) AS parcel_count
+FROM candidates c
+JOIN latest_waybills w ON w.parcel_id = c.parcel_id AND c.current_office = w.dest_office
+CROSS JOIN params
+LEFT JOIN directory cur ON cur.office = c.current_office
+GROUP BY ALL

@@ -1,0 +1,23 @@
+import pytest
+
+from parcelscope.plans import backlog
+from tests.oracle import assert_matches_sql, read_sql
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_detail_matches_reference_sql(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    assert_matches_sql(backlog.backlog_detail(spark, root), read_sql("plans/backlog_detail.sql"), root)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_summary_matches_reference_sql(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    assert_matches_sql(backlog.backlog_summary(spark, root), read_sql("plans/backlog_summary.sql"), root)
+
+
+def test_summary_adds_up_to_detail(spark, sf001):
+    detail = backlog.backlog_detail(spark, sf001)
+    summary = backlog.backlog_summary(spark, sf001)
+    assert summary.agg({"parcel_count": "sum"}).first()[0] == detail.count()
+    assert detail.select("parcel_id").distinct().count() == detail.count()
