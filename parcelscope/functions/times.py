@@ -72,3 +72,22 @@ def minus_months(day: dt.date, months: int) -> dt.date:
     first_next = dt.date(y + (m == 12), m % 12 + 1, 1)
     return min(day.replace(year=y, month=m, day=1) + dt.timedelta(days=day.day - 1),
                first_next - dt.timedelta(days=1))
+
+
+def utc_text_of_ms(c: Column | str) -> Column:
+    """Epoch milliseconds as UTC text ``yyyy-MM-dd HH:mm:ss``, whatever the session zone."""
+    ms = _col(c)
+    secs_of_day = F.pmod(F.floor(ms / MS_PER_SECOND), 86400).cast("int")
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    clock = F.concat_ws(
+        ":", two(F.floor(secs_of_day / 3600)), two(F.floor(F.pmod(secs_of_day, 3600) / 60)), two(F.pmod(secs_of_day, 60))
+    )
+    return F.when(ms.isNotNull(), F.concat(F.date_format(utc_date_of_ms(ms), "yyyy-MM-dd"), F.lit(" "), clock))
+
+
+def floor_div(num: Column, den: int) -> Column:
+    """Whole-number division rounded down (toward minus infinity), as ``bigint``."""
+    return F.floor(num / F.lit(den)).cast("bigint")

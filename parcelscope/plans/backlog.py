@@ -79,15 +79,21 @@ def enrich_backlog(rows: DataFrame, directory: DataFrame) -> DataFrame:
     return out.withColumn("goods_type", goods_type_label("goods_code"))
 
 
-def detail_projection(df: DataFrame, report_date: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The published detail columns, with the report date and the unknown marker."""
+def detail_projection(
+    df: DataFrame, report_date: dt.date, policy: Policy = DEFAULT_POLICY, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The published detail columns, with the report date and the unknown marker.
+
+    ``keep`` names further input columns to carry after the detail columns.
+    """
     typed = df.select(
         *[F.col(c) for c in DETAIL_TEXT_COLUMNS if c in df.columns],
         F.col("status").cast("bigint").alias("status"),
         *[F.col(c).cast("bigint").alias(c) for c in ("last_event_ms", "sent_ms", "entered_ms", "cod", "fee", "weight")],
         F.lit(report_date).alias("report_date"),
+        *keep,
     )
-    return fill_unknown(typed.select(*DETAIL_COLUMNS, "report_date"), policy.unknown, DETAIL_TEXT_COLUMNS)
+    return fill_unknown(typed.select(*DETAIL_COLUMNS, "report_date", *keep), policy.unknown, DETAIL_TEXT_COLUMNS)
 
 
 def apply_documented_rules(joined: DataFrame, policy: Policy) -> DataFrame:
@@ -110,7 +116,10 @@ def backlog_rows(
 ) -> DataFrame:
     """Backlog parcels joined to their latest waybill, before enrichment (all waybill columns)."""
     candidates = backlog_candidates(scans, policy)
-    joined = candidates.join(latest_waybill(waybills), "parcel_id").where(
+    # The landing day and send date do not decide between otherwise equal
+    # waybill rows, so they are dropped before the shuffle.
+    latest = latest_waybill(waybills.drop("day", "send_date"))
+    joined = candidates.join(latest, "parcel_id").where(
         F.col("current_office") == F.col("dest_office")
     )
     if policy.documented:
@@ -124,10 +133,11 @@ def backlog_detail_of(
     directory: DataFrame,
     as_of: dt.date,
     policy: Policy = DEFAULT_POLICY,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Backlog detail from typed scans and waybills already cut to their look-backs."""
     rows = backlog_rows(scans, waybills, policy)
-    return detail_projection(enrich_backlog(rows, directory), as_of, policy)
+    return detail_projection(enrich_backlog(rows, directory), as_of, policy, keep)
 
 
 def backlog_summary_of(detail: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -137,13 +147,17 @@ def backlog_summary_of(detail: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 
 
 def detail_for_day(
-    lake: Lake, as_of: dt.date, policy: Policy = DEFAULT_POLICY, directory: DataFrame | None = None
+    lake: Lake,
+    as_of: dt.date,
+    policy: Policy = DEFAULT_POLICY,
+    directory: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Full backlog detail for ``as_of``, reading each table's rebuild look-back."""
     scans = lake.scans(as_of, policy.scan_days_rebuild)
     waybills = lake.waybills(as_of, policy.waybill_days_rebuild)
     directory = directory if directory is not None else bounded_broadcast(lake.offices())
-    return backlog_detail_of(scans, waybills, directory, as_of, policy)
+    return backlog_detail_of(scans, waybills, directory, as_of, policy, keep)
 
 
 # Jobs over a dataset root.  Each takes (spark, root) plus optional parameters.
