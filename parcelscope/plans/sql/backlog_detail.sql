@@ -1,22 +1,10 @@
--- Full backlog detail as of the newest landing day, written independently of
--- the Spark plan (windows and NOT EXISTS instead of one fused aggregate).
-WITH params AS (
-    SELECT CAST(strptime(max(partition), '%Y%m%d') AS DATE) AS as_of FROM scans
-),
-typed_scans AS (
-    SELECT parcel_id,
-           CAST(trunc(TRY_CAST(trim(status) AS DECIMAL(38,18))) AS INTEGER) AS status,
-           CAST(trunc(TRY_CAST(trim(event_ms) AS DECIMAL(38,18))) AS BIGINT) AS event_ms,
-           office,
-           CAST(trunc(TRY_CAST(trim(ingest_id) AS DECIMAL(38,18))) AS BIGINT) AS ingest_id
-    FROM scans, params
-    WHERE partition BETWEEN strftime(as_of - 59, '%Y%m%d') AND strftime(as_of, '%Y%m%d')
-),
-valid_scans AS (
-    SELECT * FROM typed_scans WHERE status IS NOT NULL
+WITH params AS ({{params}}),
+window_scans AS (
+    SELECT s.* FROM ({{typed_scans}}) s, params
+    WHERE s.day BETWEEN params.as_of - 59 AND params.as_of
 ),
 newest_copies AS (
-    SELECT * FROM valid_scans
+    SELECT * FROM window_scans
     QUALIFY ingest_id = max(ingest_id) OVER (PARTITION BY parcel_id, status, event_ms)
 ),
 latest_scan AS (
@@ -34,33 +22,20 @@ candidates AS (
           SELECT 1 FROM newest_copies x
           WHERE x.parcel_id = l.parcel_id AND (x.status >= 500 OR x.status IN (107, 201)))
 ),
-typed_waybills AS (
-    SELECT parcel_id, origin_office, dest_office,
-           CAST(trunc(TRY_CAST(trim(sent_ms) AS DECIMAL(38,18))) AS BIGINT) AS sent_ms,
-           CAST(trunc(TRY_CAST(trim(fee) AS DECIMAL(38,18))) AS BIGINT) AS fee,
-           CAST(trunc(TRY_CAST(trim(entered_ms) AS DECIMAL(38,18))) AS BIGINT) AS entered_ms,
-           CAST(trunc(TRY_CAST(trim(weight) AS DECIMAL(38,18))) AS BIGINT) AS weight,
-           CAST(trunc(TRY_CAST(trim(cod) AS DECIMAL(38,18))) AS BIGINT) AS cod,
-           goods_code,
-           CAST(trunc(TRY_CAST(trim(ingest_id) AS DECIMAL(38,18))) AS BIGINT) AS ingest_id
-    FROM waybills, params
-    WHERE partition BETWEEN strftime(as_of - 79, '%Y%m%d') AND strftime(as_of, '%Y%m%d')
+window_waybills AS (
+    SELECT w.* FROM ({{typed_waybills}}) w, params
+    WHERE w.day BETWEEN params.as_of - 79 AND params.as_of
 ),
 latest_waybills AS (
-    SELECT * FROM typed_waybills
+    SELECT * FROM window_waybills
     QUALIFY row_number() OVER (
         PARTITION BY parcel_id
         ORDER BY entered_ms DESC NULLS LAST, ingest_id DESC NULLS LAST, dest_office DESC NULLS LAST,
                  origin_office DESC NULLS LAST, sent_ms DESC NULLS LAST, fee DESC NULLS LAST,
-                 weight DESC NULLS LAST, cod DESC NULLS LAST, goods_code DESC NULLS LAST) = 1
+                 weight DESC NULLS LAST, cod DESC NULLS LAST, goods_code DESC NULLS LAST,
+                 service_code DESC NULLS LAST) = 1
 ),
-directory AS (
-    SELECT office, branch, district, district_name
-    FROM (SELECT DISTINCT office, branch, district, district_name FROM offices)
-    QUALIFY row_number() OVER (
-        PARTITION BY office
-        ORDER BY branch ASC NULLS LAST, district ASC NULLS LAST, district_name ASC NULLS LAST) = 1
-)
+directory AS ({{directory}})
 SELECT c.parcel_id,
        coalesce(w.origin_office, 'CHUA_XAC_DINH') AS origin_office,
        coalesce(o.branch, 'CHUA_XAC_DINH') AS origin_branch,
