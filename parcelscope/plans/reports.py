@@ -235,3 +235,47 @@ def backlog_day_changes(spark: SparkSession, root: str, as_of: str | None = None
         change.alias("change"),
         F.when(F.col("t"), F.col("t_office")).otherwise(F.col("y_office")).alias("current_office"),
     )
+
+
+def documented_backlog_summary(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Backlog counts per branch, office and goods type under the documented business rules."""
+    from parcelscope.policy import DOCUMENTED_POLICY
+
+    lake = Lake(spark, root)
+    return backlog_summary_of(detail_for_day(lake, lake.as_of(as_of), DOCUMENTED_POLICY), DOCUMENTED_POLICY)
+
+
+def office_backlog_cover(spark: SparkSession, root: str, as_of: str | None = None, days: int = 7) -> DataFrame:
+    """Days of work the backlog represents at each office.
+
+    The backlog count of an office divided by the parcels it sent out for
+    delivery per day over the ``days`` days ending ``as_of`` (distinct parcels
+    with a 500 scan there, by UTC event day).  Offices without dispatches get
+    a null cover.
+    """
+    from parcelscope.functions.times import utc_date_of_ms
+    from parcelscope.policy import STATUS_OUT_FOR_DELIVERY
+
+    lake = Lake(spark, root)
+    day = lake.as_of(as_of)
+    first = day - dt.timedelta(days=days - 1)
+    backlog = detail_for_day(lake, day).groupBy("current_office", "current_branch").agg(
+        F.count(F.lit(1)).alias("n_backlog")
+    )
+    event_day = utc_date_of_ms("event_ms")
+    # Re-landed copies share parcel and time, so they need no deduplication
+    # for a distinct count; every landing up to as_of may hold such events.
+    dispatched = (
+        lake.scans(day)
+        .where((F.col("status") == STATUS_OUT_FOR_DELIVERY) & event_day.between(F.lit(first), F.lit(day)))
+        .groupBy(F.col("office").alias("current_office"))
+        .agg(F.count_distinct("parcel_id", event_day).alias("n_dispatch_days"))
+    )
+    per_day = F.col("n_dispatch_days") / F.lit(float(days))
+    return backlog.join(dispatched, "current_office", "left").select(
+        "current_branch",
+        "current_office",
+        "n_backlog",
+        (F.coalesce("n_dispatch_days", F.lit(0)) / F.lit(float(days))).alias("dispatched_per_day"),
+        F.when(per_day > 0, F.col("n_backlog") / per_day).alias("cover_days"),
+    )
