@@ -17,13 +17,19 @@ _DECIMAL = "decimal(38,18)"
 
 # Fraction digits beyond the decimal's scale would be rounded, which could carry
 # into the integer part; cut them first so the result is a true truncation.
+# Only texts longer than 20 characters can have that many digits, so the
+# (comparatively slow) regular expression runs on those alone.
 _LONG_FRACTION = r"^([+-]?[0-9]*\.[0-9]{18})[0-9]+$"
+_SHORT_TEXT = 20
 
 
 def text_to_long(c: Column | str) -> Column:
     """Parse number text to ``bigint``: trim, read as decimal, truncate; else null."""
     col = F.col(c) if isinstance(c, str) else c
-    text = F.regexp_replace(F.trim(col), _LONG_FRACTION, "$1")
+    trimmed = F.trim(col)
+    text = F.when(F.length(trimmed) > _SHORT_TEXT, F.regexp_replace(trimmed, _LONG_FRACTION, "$1")).otherwise(
+        trimmed
+    )
     return text.try_cast(_DECIMAL).try_cast("bigint")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from parcelscope.functions.times import MS_PER_HOUR, as_date, day_key, minus_months, utc_date_of_ms
 from parcelscope.operators.geography import attach_office, bounded_broadcast, office_geography_enrich
 from parcelscope.operators.parcels import scan_replay_dedup
+from parcelscope.operators.quantiles import exact_median
 from parcelscope.operators.waybills import latest_waybill
 from parcelscope.plans.lake import Lake
 from parcelscope.policy import (
@@ -151,11 +152,11 @@ def lane_transit_times(spark: SparkSession, root: str) -> DataFrame:
     rows = lanes.join(delivered, "parcel_id").select("origin_branch", "dest_branch", hours.alias("h")).where(
         F.col("h") >= 0
     )
-    return rows.groupBy("origin_branch", "dest_branch").agg(
-        F.count(F.lit(1)).alias("n_parcels"),
-        F.median("h").cast("double").alias("median_hours"),
-        F.max("h").alias("max_hours"),
-    )
+    lanes_keys = ["origin_branch", "dest_branch"]
+    stats = rows.groupBy(*lanes_keys).agg(F.count(F.lit(1)).alias("n_parcels"), F.max("h").alias("max_hours"))
+    medians = exact_median(rows, lanes_keys, "h", "median_hours")
+    joined = stats.join(medians, [stats[k].eqNullSafe(medians[k]) for k in lanes_keys])
+    return joined.select(*[stats[k] for k in lanes_keys], "n_parcels", "median_hours", "max_hours")
 
 
 def office_dwell_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
