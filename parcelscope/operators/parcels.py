@@ -125,7 +125,9 @@ def ingest_date_derive(scans: DataFrame) -> DataFrame:
     )
 
 
-def backlog_candidates(scans: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def backlog_candidates(
+    scans: DataFrame, policy: Policy = DEFAULT_POLICY, extra_aggs: tuple = ()
+) -> DataFrame:
     """Open parcels whose latest scan is a timed handover received (status 400).
 
     One aggregate per parcel computes both the exclusion flag (any closing or
@@ -133,7 +135,8 @@ def backlog_candidates(scans: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     of re-landed copies needs no separate step: the newest copy is also the
     greatest by (time, status, batch), and copies share their status.  With a
     ``skip_status`` (the documented 202 rule) such scans are ignored when
-    choosing the latest scan.
+    choosing the latest scan.  ``extra_aggs`` are further per-parcel
+    aggregates computed in the same pass and kept as columns.
     """
     status = F.col("status")
     excluded = (status >= policy.closing_from) | status.isin(
@@ -143,8 +146,9 @@ def backlog_candidates(scans: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     if policy.skip_status is not None:
         scan = F.when(status != policy.skip_status, scan)
     out = scans.groupBy("parcel_id").agg(
-        F.bool_or(excluded).alias("_out"), F.max(scan).alias("_l")
+        F.bool_or(excluded).alias("_out"), F.max(scan).alias("_l"), *extra_aggs
     )
+    extra = [c for c in out.columns if c not in ("parcel_id", "_out", "_l")]
     return out.where(
         ~F.col("_out")
         & (F.col("_l.status") == policy.backlog_status)
@@ -154,4 +158,5 @@ def backlog_candidates(scans: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
         F.col("_l.status").alias("status"),
         F.col("_l.office").alias("current_office"),
         F.col("_l.event_ms").alias("last_event_ms"),
+        *extra,
     )

@@ -201,6 +201,5 @@ def status_202_fallback(spark: SparkSession, root: str, as_of: str | None = None
     day = lake.as_of(as_of)
     scans = lake.scans(day, DEFAULT_POLICY.scan_days_rebuild)
     policy = Policy(skip_status=DOCUMENTED_POLICY.skip_status)
-    cands = backlog_candidates(scans, policy)
-    had = scans.groupBy("parcel_id").agg(F.bool_or(F.col("status") == policy.skip_status).alias("had_202"))
-    return cands.join(had, "parcel_id").select("parcel_id", "status", "current_office", "last_event_ms", "had_202")
+    had = F.bool_or(F.col("status") == policy.skip_status).alias("had_202")
+    return backlog_candidates(scans, policy, (had,))

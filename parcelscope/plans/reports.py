@@ -221,11 +221,17 @@ def split_package_backlog(spark: SparkSession, root: str, as_of: str | None = No
 
 def backlog_day_changes(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Parcels that entered, stayed in or left the backlog since the day before."""
+    from parcelscope.plans.series import detail_by_day
+
     lake = Lake(spark, root)
     day = lake.as_of(as_of)
-    today = detail_for_day(lake, day).select("parcel_id", F.col("current_office").alias("t_office"),
-                                             F.lit(True).alias("t"))
-    before = detail_for_day(lake, day - dt.timedelta(days=1)).select(
+    yesterday = day - dt.timedelta(days=1)
+    # Both days come from one pass over the scans and waybills.
+    both_days = detail_by_day(lake, yesterday, day).select("parcel_id", "current_office", "report_date")
+    today = both_days.where(F.col("report_date") == F.lit(day)).select(
+        "parcel_id", F.col("current_office").alias("t_office"), F.lit(True).alias("t")
+    )
+    before = both_days.where(F.col("report_date") == F.lit(yesterday)).select(
         "parcel_id", F.col("current_office").alias("y_office"), F.lit(True).alias("y")
     )
     both = today.join(before, "parcel_id", "full")
