@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from parcelscope.functions.times import utc_date_of_ms
 from parcelscope.operators.parcels import scan_replay_dedup
 from parcelscope.operators.waybills import latest_waybill
 from parcelscope.plans.lake import Lake
@@ -33,21 +34,44 @@ def _allowed_step(prev: Column, cur: Column) -> Column:
 def journey_audit(spark: SparkSession, root: str) -> DataFrame:
     """Check each parcel's timed, deduplicated journey: start, transitions and returns.
 
-    Consecutive scans are paired with ``lag`` over the parcel's scans ordered
-    by (time, status); the per-parcel window spills to disk if a journey is long.
+    Consecutive scans are paired without a window over a parcel's whole
+    history: ``lag`` runs within (parcel, event day), and the first scan of a
+    day is paired with the last scan of the parcel's previous day through a
+    compact table of per-day first and last scans (one row per parcel and day,
+    built by partial aggregation).  No task has to hold more than one parcel's
+    scans of one day.
     """
-    rows = scan_replay_dedup(Lake(spark, root).scans()).where(F.col("event_ms").isNotNull())
-    w = Window.partitionBy("parcel_id").orderBy("event_ms", "status")
+    rows = (
+        scan_replay_dedup(Lake(spark, root).scans())
+        .where(F.col("event_ms").isNotNull())
+        .select("parcel_id", "event_ms", "status", utc_date_of_ms("event_ms").alias("d"))
+    )
+    in_day = Window.partitionBy("parcel_id", "d").orderBy("event_ms", "status")
     stepped = rows.select(
-        "parcel_id", "event_ms", "status", F.lag("status").over(w).alias("prev_status")
+        "parcel_id", "d", "event_ms", "status", F.lag("status").over(in_day).alias("prev_status")
+    )
+    edges = rows.groupBy("parcel_id", "d").agg(
+        F.min(F.struct("event_ms", "status")).alias("first"), F.max(F.struct("event_ms", "status")).alias("last")
+    )
+    by_day = Window.partitionBy("parcel_id").orderBy("d")
+    day_links = edges.select(
+        "parcel_id",
+        "d",
+        F.col("first.status").alias("status"),
+        F.lag(F.col("last.status")).over(by_day).alias("prev_status"),
+    ).where(F.col("prev_status").isNotNull())
+    allowed = _allowed_step(F.col("prev_status"), F.col("status"))
+    in_day_bad = stepped.where(F.col("prev_status").isNotNull() & ~allowed).groupBy("parcel_id").agg(
+        F.count(F.lit(1)).alias("bad_in_day")
     )
-    bad_step = F.col("prev_status").isNotNull() & ~_allowed_step(F.col("prev_status"), F.col("status"))
-    out = stepped.groupBy("parcel_id").agg(
+    across_bad = day_links.where(~allowed).groupBy("parcel_id").agg(F.count(F.lit(1)).alias("bad_across"))
+    per_parcel = rows.groupBy("parcel_id").agg(
         F.min(F.struct("event_ms", "status")).alias("_first"),
         F.count(F.lit(1)).alias("n_scans"),
-        F.count_if(bad_step).alias("n_bad_steps"),
         F.count_if(F.col("status").isin(STATUS_CANCELLED, STATUS_RETURNED)).alias("n_returns"),
     )
+    out = per_parcel.join(in_day_bad, "parcel_id", "left").join(across_bad, "parcel_id", "left")
+    n_bad = (F.coalesce("bad_in_day", F.lit(0)) + F.coalesce("bad_across", F.lit(0))).cast("bigint")
     first_status = F.col("_first.status")
     bad_start = ~first_status.isin(*JOURNEY_STARTS)
     return out.select(
@@ -55,9 +79,9 @@ def journey_audit(spark: SparkSession, root: str) -> DataFrame:
         first_status.alias("first_status"),
         "n_scans",
         bad_start.alias("bad_start"),
-        "n_bad_steps",
+        n_bad.alias("n_bad_steps"),
         "n_returns",
-        (~bad_start & (F.col("n_bad_steps") == 0) & (F.col("n_returns") <= JOURNEY_MAX_RETURNS)).alias("ok"),
+        (~bad_start & (n_bad == 0) & (F.col("n_returns") <= JOURNEY_MAX_RETURNS)).alias("ok"),
     )
 
 

@@ -22,6 +22,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
+    """Settings sized for a cluster reading about ``input_bytes`` of lake data.
+
+    Shuffle partitions target about 256 MB each before adaptive coalescing
+    (at least two per core), input splits 256 MB, and adaptive execution
+    splits skewed join partitions above 512 MB.
+    """
+    target = 256 * 1024 * 1024
+    partitions = max(2 * executor_cores * executors, input_bytes // target)
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "parcelscope", conf: dict | None = None) -> SparkSession:
     """Create or get a session with the recommended settings (plus ``conf``)."""
     builder = SparkSession.builder.appName(app_name)

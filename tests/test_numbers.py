@@ -32,3 +32,12 @@ def test_text_to_long(spark, text, expected):
 def test_int_out_of_range_is_null(spark):
     df = spark.createDataFrame([("99999999999",), ("201.0",)], "s string")
     assert [r[0] for r in df.select(text_to_int("s")).collect()] == [None, 201]
+
+
+def test_cluster_conf_scales_partitions():
+    from parcelscope.session import cluster_conf
+
+    small = cluster_conf(10 * 1024**3, 4, 2)
+    big = cluster_conf(100 * 1024**4, 8, 1000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 40
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
