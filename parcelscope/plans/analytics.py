@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from parcelscope.functions.times import MS_PER_HOUR, as_date, day_key, minus_months, utc_date_of_ms
+from parcelscope.functions.times import MS_PER_HOUR, day_key, minus_months, utc_date_of_ms
 from parcelscope.operators.geography import attach_office, bounded_broadcast, office_geography_enrich
 from parcelscope.operators.parcels import scan_replay_dedup
 from parcelscope.operators.quantiles import exact_median

@@ -7,7 +7,6 @@ them collects data to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelscope.operators import parcels, waybills
 from parcelscope.operators.geography import bounded_broadcast, office_geography_enrich as enrich

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.times import as_date
 from parcelscope.operators.typed import load_offices, type_scans, type_waybills
-from parcelscope.sources.lake import in_day_window, read_table, until_day
+from parcelscope.sources.files import glob
+from parcelscope.sources.lake import in_day_window, read_table, table_path, until_day
 
 
 @dataclass
@@ -28,18 +29,31 @@ class Lake:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def _landing_days(self) -> tuple[str | None, str | None]:
+        """Oldest and newest landing day of the scans.
+
+        For a folder of day folders this is a listing of folder names (no data
+        is read); for a single file it is an aggregate over ``partition``.
+        """
+        folders = glob(self.spark, f"{table_path(self.root, 'scans')}/partition=*")
+        days = sorted(f.rsplit("partition=", 1)[1] for f in folders)
+        if days:
+            return days[0], days[-1]
+        row = self.raw("scans").agg(F.min("partition"), F.max("partition")).first()
+        return row[0], row[1]
+
     def as_of(self, given: str | dt.date | None = None) -> dt.date:
         if given is not None:
             return as_date(given)
         if self._as_of is None:
-            newest = self.raw("scans").agg(F.max("partition")).first()[0]
+            newest = self._landing_days()[1]
             if newest is None:
                 raise ValueError(f"no scans under {self.root}; pass as_of explicitly")
             self._as_of = dt.datetime.strptime(newest, "%Y%m%d").date()
         return self._as_of
 
     def first_day(self) -> dt.date:
-        oldest = self.raw("scans").agg(F.min("partition")).first()[0]
+        oldest = self._landing_days()[0]
         if oldest is None:
             raise ValueError(f"no scans under {self.root}")
         return dt.datetime.strptime(oldest, "%Y%m%d").date()

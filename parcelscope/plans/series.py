@@ -48,7 +48,8 @@ def backlog_intervals(lake: Lake, first: dt.date, last: dt.date, policy: Policy
     A parcel is in the backlog on every day of an interval, exactly as the
     single-day backlog of that day would find it.
     """
-    spark = lake.spark
+    if policy.skip_status is not None or policy.documented:
+        raise ValueError("the day series supports status-based policies only")
     n_scan, n_wb = policy.scan_days_rebuild, policy.waybill_days_rebuild
     span = (last - first).days + 1
     status = F.col("status")
@@ -95,8 +96,6 @@ def backlog_intervals(lake: Lake, first: dt.date, last: dt.date, policy: Policy
         F.max("s").over(scan_frame).alias("s"),
         F.max("w").over(wb_frame).alias("w"),
     ).where("m")
-    if policy.skip_status is not None:
-        raise ValueError("the day series supports the default policy only")
     backlog = (
         ~F.coalesce(F.col("x"), F.lit(False))
         & (F.col("s.status") == policy.backlog_status)

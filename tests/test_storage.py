@@ -108,3 +108,19 @@ def test_typing_keeps_every_row_with_a_status(spark, odd):
     typed = scan_typing(spark, odd)
     assert typed.count() == raw.where(
         F.trim("status").try_cast("decimal(38,18)").isNotNull()).count()
+
+
+def test_run_day_of_a_folder_lake_comes_from_folder_names(spark, sf0001):
+    from parcelscope.plans.backlog import backlog_detail
+    from parcelscope.plans.lake import Lake
+
+    root = _scratch()
+    for name in ("scans", "waybills"):
+        read_table(spark, sf0001, name).write.partitionBy("partition").parquet(f"{root}/{name}.parquet")
+    read_table(spark, sf0001, "offices").write.parquet(f"{root}/offices.parquet")
+    lake = Lake(spark, root)
+    assert lake.as_of() == Lake(spark, sf0001).as_of()
+    assert lake.first_day() == Lake(spark, sf0001).first_day()
+    folder = backlog_detail(spark, root)
+    single = backlog_detail(spark, sf0001)
+    assert folder.exceptAll(single).count() == 0 and single.exceptAll(folder).count() == 0
