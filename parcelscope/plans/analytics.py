@@ -65,6 +65,7 @@ def period_over_period_scans(spark: SparkSession, root: str, as_of: str | None =
         .groupBy("period_date")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # At most five dates, so the counts are at most five rows.
     joined = period_df.join(F.broadcast(counts), "period_date", "left").select(
         "period", "period_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_scans")
     )
