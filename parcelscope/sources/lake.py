@@ -106,3 +106,8 @@ def partition_window_read(
 ) -> DataFrame:
     """Rows of the last ``n_days`` landing days of a raw table, today included."""
     return in_day_window(read_table(spark, root, name), as_of, n_days)
+
+
+def read_office_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an office directory kept as CSV with a header, with the fixed text schema."""
+    return spark.read.schema(OFFICE_SCHEMA).option("header", True).csv(path)

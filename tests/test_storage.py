@@ -124,3 +124,15 @@ def test_run_day_of_a_folder_lake_comes_from_folder_names(spark, sf0001):
     folder = backlog_detail(spark, root)
     single = backlog_detail(spark, sf0001)
     assert folder.exceptAll(single).count() == 0 and single.exceptAll(folder).count() == 0
+
+
+def test_office_csv_reads_like_the_parquet_directory(spark, sf0001):
+    from parcelscope.operators.typed import load_offices
+    from parcelscope.sources.lake import read_office_csv
+
+    folder = f"{_scratch()}/offices_csv"
+    raw = read_table(spark, sf0001, "offices")
+    raw.write.option("header", True).csv(folder)
+    a = load_offices(read_office_csv(spark, folder))
+    b = load_offices(raw)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
