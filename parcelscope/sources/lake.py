@@ -109,5 +109,14 @@ def partition_window_read(
 
 
 def read_office_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an office directory kept as CSV with a header, with the fixed text schema."""
-    return spark.read.schema(OFFICE_SCHEMA).option("header", True).csv(path)
+    """Read an office directory kept as CSV with a header, with the fixed text schema.
+
+    Surrounding spaces are kept: names are compared exactly.
+    """
+    return (
+        spark.read.schema(OFFICE_SCHEMA)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

@@ -132,7 +132,8 @@ def test_office_csv_reads_like_the_parquet_directory(spark, sf0001):
 
     folder = f"{_scratch()}/offices_csv"
     raw = read_table(spark, sf0001, "offices")
-    raw.write.option("header", True).csv(folder)
+    raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(folder)
     a = load_offices(read_office_csv(spark, folder))
     b = load_offices(raw)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
