@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,38 +30,49 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str = "median",
+    extra_aggs: Sequence[Column] = (),
+) -> DataFrame:
     """Per group of ``keys``: the exact median of ``value`` (mean of the two middle values
     for an even count), ignoring nulls; groups with only nulls are left out.
+
+    ``extra_aggs`` are further aggregates of the group's non-null rows, computed
+    in the same pass as the bracket and returned as columns.  The input is
+    read twice: once for the bracket, once to count inside it.
     """
     keys = list(keys)
-    rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    rows = df.where(F.col(value).isNotNull())
     bounds = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [0.5 - BRACKET, 0.5 + BRACKET], ACCURACY).alias("_b"),
-    ).select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    tagged = _join(rows, bounds, keys)
-    below = tagged.where(F.col("_v") < F.col("_lo")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_below"))
-    inside = (
-        tagged.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        .groupBy(*keys, "_v")
+        F.percentile_approx(value, [0.5 - BRACKET, 0.5 + BRACKET], ACCURACY).alias("_b"),
+        *extra_aggs,
+    )
+    extra = [c for c in bounds.columns if c not in keys and c not in ("_n", "_b")]
+    bounds = bounds.select(*keys, "_n", *extra, F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    v = F.col(value)
+    tagged = _join(rows.select(*keys, value), bounds, keys)
+    inside = v >= F.col("_lo")
+    # One count per distinct value inside the bracket, plus one row counting
+    # the values below it.
+    counted = (
+        tagged.where(v <= F.col("_hi"))
+        .groupBy(*keys, "_n", *extra, inside.alias("_in"), F.when(inside, v).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
+    ordered = Window.partitionBy(*keys).orderBy("_in", "_v")
+    ranked = counted.withColumn(
+        "_upto", F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_from", F.col("_upto") - F.col("_c") + 1)
     # Ranks (1-based) of the middle values: (n + 1) // 2 and n // 2 + 1.
-    ordered = Window.partitionBy(*keys).orderBy("_v")
-    ranked = (
-        _join(_join(inside, bounds.select(*keys, "_n"), keys), below, keys, "left")
-        .withColumn(
-            "_upto",
-            F.coalesce("_below", F.lit(0)) + F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
-        )
-        .withColumn("_from", F.col("_upto") - F.col("_c") + 1)
-    )
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
-    hit_lo = (F.col("_from") <= lo_rank) & (lo_rank <= F.col("_upto"))
-    hit_hi = (F.col("_from") <= hi_rank) & (hi_rank <= F.col("_upto"))
-    picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(hit_lo, F.col("_v"))).alias("_a"), F.max(F.when(hit_hi, F.col("_v"))).alias("_b")
-    )
-    return picked.select(*keys, ((F.col("_a") + F.col("_b")) / 2).cast("double").alias(name))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when(F.col("_in") & (F.col("_from") <= rank) & (rank <= F.col("_upto")), F.col("_v")))
+
+    picked = ranked.groupBy(*keys, *extra).agg(at(lo_rank).alias("_a"), at(hi_rank).alias("_b"))
+    return picked.select(*keys, ((F.col("_a") + F.col("_b")) / 2).cast("double").alias(name), *extra)

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from parcelscope.functions.times import MS_PER_HOUR, day_key, minus_months, utc_date_of_ms
-from parcelscope.operators.geography import attach_office, bounded_broadcast, office_geography_enrich
+from parcelscope.operators.geography import attach_office, bounded_broadcast
 from parcelscope.operators.parcels import scan_replay_dedup
 from parcelscope.operators.quantiles import exact_median
 from parcelscope.operators.waybills import latest_waybill
@@ -139,10 +139,14 @@ def return_reentry_parcels(spark: SparkSession, root: str) -> DataFrame:
 def lane_transit_times(spark: SparkSession, root: str) -> DataFrame:
     """Median and longest send-to-delivery hours per origin and destination branch pair."""
     lake = Lake(spark, root)
-    latest = latest_waybill(lake.waybills()).where(F.col("sent_ms").isNotNull())
-    lanes = office_geography_enrich(latest, bounded_broadcast(lake.offices())).join(
-        latest.select("parcel_id", "sent_ms"), "parcel_id"
+    directory = bounded_broadcast(lake.offices())
+    latest = (
+        latest_waybill(lake.waybills())
+        .where(F.col("sent_ms").isNotNull())
+        .select("parcel_id", "origin_office", "dest_office", "sent_ms")
     )
+    lanes = attach_office(latest, directory, "origin_office", {"branch": "origin_branch"})
+    lanes = attach_office(lanes, directory, "dest_office", {"branch": "dest_branch"})
     delivered = (
         lake.scans()
         .where((F.col("status") == STATUS_DELIVERED) & F.col("event_ms").isNotNull())
@@ -153,11 +157,14 @@ def lane_transit_times(spark: SparkSession, root: str) -> DataFrame:
     rows = lanes.join(delivered, "parcel_id").select("origin_branch", "dest_branch", hours.alias("h")).where(
         F.col("h") >= 0
     )
-    lanes_keys = ["origin_branch", "dest_branch"]
-    stats = rows.groupBy(*lanes_keys).agg(F.count(F.lit(1)).alias("n_parcels"), F.max("h").alias("max_hours"))
-    medians = exact_median(rows, lanes_keys, "h", "median_hours")
-    joined = stats.join(medians, [stats[k].eqNullSafe(medians[k]) for k in lanes_keys])
-    return joined.select(*[stats[k] for k in lanes_keys], "n_parcels", "median_hours", "max_hours")
+    out = exact_median(
+        rows,
+        ["origin_branch", "dest_branch"],
+        "h",
+        "median_hours",
+        [F.count(F.lit(1)).alias("n_parcels"), F.max("h").alias("max_hours")],
+    )
+    return out.select("origin_branch", "dest_branch", "n_parcels", "median_hours", "max_hours")
 
 
 def office_dwell_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:

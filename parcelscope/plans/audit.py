@@ -50,28 +50,28 @@ def journey_audit(spark: SparkSession, root: str) -> DataFrame:
     stepped = rows.select(
         "parcel_id", "d", "event_ms", "status", F.lag("status").over(in_day).alias("prev_status")
     )
-    edges = rows.groupBy("parcel_id", "d").agg(
-        F.min(F.struct("event_ms", "status")).alias("first"), F.max(F.struct("event_ms", "status")).alias("last")
+    allowed = _allowed_step(F.col("prev_status"), F.col("status"))
+    # Per parcel and day (already the window's partitioning, so no shuffle):
+    # first and last scan, scans, returns and bad steps inside the day.
+    edges = stepped.groupBy("parcel_id", "d").agg(
+        F.min(F.struct("event_ms", "status")).alias("first"),
+        F.max(F.struct("event_ms", "status")).alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("status").isin(STATUS_CANCELLED, STATUS_RETURNED)).alias("returns"),
+        F.count_if(F.col("prev_status").isNotNull() & ~allowed).alias("bad"),
     )
     by_day = Window.partitionBy("parcel_id").orderBy("d")
-    day_links = edges.select(
-        "parcel_id",
-        "d",
-        F.col("first.status").alias("status"),
-        F.lag(F.col("last.status")).over(by_day).alias("prev_status"),
-    ).where(F.col("prev_status").isNotNull())
-    allowed = _allowed_step(F.col("prev_status"), F.col("status"))
-    in_day_bad = stepped.where(F.col("prev_status").isNotNull() & ~allowed).groupBy("parcel_id").agg(
-        F.count(F.lit(1)).alias("bad_in_day")
+    linked = edges.withColumn("prev_status", F.lag(F.col("last.status")).over(by_day)).withColumn(
+        "status", F.col("first.status")
     )
-    across_bad = day_links.where(~allowed).groupBy("parcel_id").agg(F.count(F.lit(1)).alias("bad_across"))
-    per_parcel = rows.groupBy("parcel_id").agg(
-        F.min(F.struct("event_ms", "status")).alias("_first"),
-        F.count(F.lit(1)).alias("n_scans"),
-        F.count_if(F.col("status").isin(STATUS_CANCELLED, STATUS_RETURNED)).alias("n_returns"),
+    across = F.col("prev_status").isNotNull() & ~allowed
+    out = linked.groupBy("parcel_id").agg(
+        F.min("first").alias("_first"),
+        F.sum("n").cast("bigint").alias("n_scans"),
+        F.sum("returns").cast("bigint").alias("n_returns"),
+        (F.sum("bad") + F.count_if(across)).cast("bigint").alias("n_bad_steps"),
     )
-    out = per_parcel.join(in_day_bad, "parcel_id", "left").join(across_bad, "parcel_id", "left")
-    n_bad = (F.coalesce("bad_in_day", F.lit(0)) + F.coalesce("bad_across", F.lit(0))).cast("bigint")
+    n_bad = F.col("n_bad_steps")
     first_status = F.col("_first.status")
     bad_start = ~first_status.isin(*JOURNEY_STARTS)
     return out.select(
@@ -79,7 +79,7 @@ def journey_audit(spark: SparkSession, root: str) -> DataFrame:
         first_status.alias("first_status"),
         "n_scans",
         bad_start.alias("bad_start"),
-        n_bad.alias("n_bad_steps"),
+        "n_bad_steps",
         "n_returns",
         (~bad_start & (n_bad == 0) & (F.col("n_returns") <= JOURNEY_MAX_RETURNS)).alias("ok"),
     )
@@ -93,13 +93,10 @@ def _outside(c: Column, lo: int, hi: int) -> Column:
 def waybill_audit(spark: SparkSession, root: str) -> DataFrame:
     """Six waybill checks with the number of failing ids or latest waybills each."""
     lake = Lake(spark, root)
-    typed = lake.waybills()
-    duplicate = (
-        typed.groupBy("parcel_id").count().where(F.col("count") > 1)
-        .agg(F.count(F.lit(1)).alias("duplicate_id"))
-    )
     scanned = lake.raw("scans").select("parcel_id").distinct().withColumn("_scanned", F.lit(True))
-    latest = latest_waybill(typed).join(scanned, "parcel_id", "left")
+    # One pass over the waybills: the latest row per parcel carries the
+    # parcel's row count, which also answers the repeated-id check.
+    latest = latest_waybill(lake.waybills(), with_versions=True).join(scanned, "parcel_id", "left")
     goods = F.col("goods_code")
     weight = F.col("weight")
     weight_fail = reduce(
@@ -108,13 +105,12 @@ def waybill_audit(spark: SparkSession, root: str) -> DataFrame:
     )
     cod = F.col("cod")
     checks = latest.agg(
+        F.count_if(F.col("n_versions") > 1).alias("duplicate_id"),
         F.count_if(F.col("_scanned").isNull()).alias("no_scan"),
         F.count_if(_outside(F.col("entered_ms") - F.col("sent_ms"), 0, MAX_ENTRY_LAG_MS)).alias("slow_entry"),
         F.count_if(weight_fail).alias("weight_band"),
         F.count_if(_outside(F.col("fee"), *MONEY_RANGE)).alias("fee_range"),
         F.count_if(cod.isNull() | ((cod != 0) & ~cod.between(*MONEY_RANGE))).alias("cod_range"),
     )
-    names = ["no_scan", "slow_entry", "weight_band", "fee_range", "cod_range"]
-    one = duplicate.unpivot([], ["duplicate_id"], "check", "n_failed")
-    rest = checks.unpivot([], names, "check", "n_failed")
-    return one.unionByName(rest).select("check", F.col("n_failed").cast("bigint"))
+    names = ["duplicate_id", "no_scan", "slow_entry", "weight_band", "fee_range", "cod_range"]
+    return checks.unpivot([], names, "check", "n_failed").select("check", F.col("n_failed").cast("bigint"))

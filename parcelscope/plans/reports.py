@@ -226,21 +226,17 @@ def backlog_day_changes(spark: SparkSession, root: str, as_of: str | None = None
     lake = Lake(spark, root)
     day = lake.as_of(as_of)
     yesterday = day - dt.timedelta(days=1)
-    # Both days come from one pass over the scans and waybills.
+    # Both days come from one pass over the scans and waybills, and one
+    # aggregate per parcel compares them.
     both_days = detail_by_day(lake, yesterday, day).select("parcel_id", "current_office", "report_date")
-    today = both_days.where(F.col("report_date") == F.lit(day)).select(
-        "parcel_id", F.col("current_office").alias("t_office"), F.lit(True).alias("t")
+    today = F.col("report_date") == F.lit(day)
+    per_parcel = both_days.groupBy("parcel_id").agg(
+        F.bool_or(today).alias("t"),
+        F.bool_or(~today).alias("y"),
+        F.max_by("current_office", "report_date").alias("current_office"),
     )
-    before = both_days.where(F.col("report_date") == F.lit(yesterday)).select(
-        "parcel_id", F.col("current_office").alias("y_office"), F.lit(True).alias("y")
-    )
-    both = today.join(before, "parcel_id", "full")
     change = F.when(F.col("t") & F.col("y"), "stayed").when(F.col("t"), "entered").otherwise("left")
-    return both.select(
-        "parcel_id",
-        change.alias("change"),
-        F.when(F.col("t"), F.col("t_office")).otherwise(F.col("y_office")).alias("current_office"),
-    )
+    return per_parcel.select("parcel_id", change.alias("change"), "current_office")
 
 
 def documented_backlog_summary(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

@@ -68,34 +68,45 @@ def backlog_intervals(lake: Lake, first: dt.date, last: dt.date, policy: Policy
     )
     data = scan_days.join(wb_days, ["parcel_id", "day"], "full").withColumn("d", _day_number("day"))
     lo, hi = (first - dt.date(1970, 1, 1)).days, (last - dt.date(1970, 1, 1)).days
-    # Days on which a parcel's state can change: landing days, the days they
-    # leave each look-back, and the first day of the span.
-    changes = data.select(
+    # One pass emits each landing-day row plus markers for the days on which
+    # the parcel's state can change: the landing day, the days it leaves each
+    # look-back, and the first day of the span.
+    no_x = F.lit(None).cast("boolean")
+    no_s = F.lit(None).cast(data.schema["s"].dataType)
+    no_w = F.lit(None).cast(data.schema["w"].dataType)
+
+    def marker(day: F.Column) -> F.Column:
+        return F.struct(day.alias("d"), no_x.alias("x"), no_s.alias("s"), no_w.alias("w"), F.lit(True).alias("m"))
+
+    rows = data.select(
         "parcel_id",
         F.explode(
             F.array(
-                F.col("d"),
-                F.when(F.col("s").isNotNull(), F.col("d") + n_scan),
-                F.when(F.col("w").isNotNull(), F.col("d") + n_wb),
-                F.lit(lo),
+                F.struct("d", "x", "s", "w", F.lit(False).alias("m")),
+                marker(F.col("d")),
+                marker(F.when(F.col("s").isNotNull(), F.col("d") + n_scan)),
+                marker(F.when(F.col("w").isNotNull(), F.col("d") + n_wb)),
+                marker(F.lit(lo)),
             )
-        ).alias("d"),
-    ).where(F.col("d").between(lo, hi))
-    markers = changes.distinct().withColumn("x", F.lit(None).cast("boolean")).withColumn(
-        "s", F.lit(None).cast(data.schema["s"].dataType)
-    ).withColumn("w", F.lit(None).cast(data.schema["w"].dataType)).withColumn("m", F.lit(True))
-    rows = data.select("parcel_id", "d", "x", "s", "w", F.lit(False).alias("m")).unionByName(markers)
+        ).alias("r"),
+    ).select("parcel_id", "r.*").where(~F.col("m") | F.col("d").between(lo, hi))
     by_day = Window.partitionBy("parcel_id").orderBy("d")
     scan_frame = by_day.rangeBetween(-(n_scan - 1), 0)
     wb_frame = by_day.rangeBetween(-(n_wb - 1), 0)
-    states = rows.select(
-        "parcel_id",
-        "d",
-        "m",
-        F.bool_or("x").over(scan_frame).alias("x"),
-        F.max("s").over(scan_frame).alias("s"),
-        F.max("w").over(wb_frame).alias("w"),
-    ).where("m")
+    # Markers repeat (several rows can name the same day); keep one per day.
+    # The rows are already partitioned by parcel, so this adds no shuffle.
+    states = (
+        rows.select(
+            "parcel_id",
+            "d",
+            "m",
+            F.bool_or("x").over(scan_frame).alias("x"),
+            F.max("s").over(scan_frame).alias("s"),
+            F.max("w").over(wb_frame).alias("w"),
+        )
+        .where("m")
+        .dropDuplicates(["parcel_id", "d"])
+    )
     backlog = (
         ~F.coalesce(F.col("x"), F.lit(False))
         & (F.col("s.status") == policy.backlog_status)
