@@ -281,3 +281,14 @@ def office_backlog_cover(spark: SparkSession, root: str, as_of: str | None = Non
         (F.coalesce("n_dispatch_days", F.lit(0)) / F.lit(float(days))).alias("dispatched_per_day"),
         F.when(per_day > 0, F.col("n_backlog") / per_day).alias("cover_days"),
     )
+
+
+def backlog_by_destination_district(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Backlog parcels, cash on delivery and weight per destination branch and district."""
+    lake = Lake(spark, root)
+    detail = detail_for_day(lake, lake.as_of(as_of))
+    return detail.groupBy("dest_branch", "dest_district", "dest_district_name").agg(
+        F.count(F.lit(1)).alias("n_parcels"),
+        F.coalesce(F.sum("cod"), F.lit(0)).cast("bigint").alias("cod_total"),
+        F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("weight_total"),
+    )

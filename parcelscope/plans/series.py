@@ -141,45 +141,59 @@ def detail_by_day(lake: Lake, first: dt.date, last: dt.date, policy: Policy = DE
     return out.drop("report_date").withColumnRenamed("day", "report_date")
 
 
-def daily_backlog_series(
-    spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None
-) -> DataFrame:
-    """Backlog count per branch for every day of the span, each day seeing only data landed by then.
+def backlog_counts_by_day(lake: Lake, first: dt.date, last: dt.date, by_office: bool = False) -> DataFrame:
+    """Backlog count per day and current branch (and office) from interval boundaries.
 
-    Counts come from interval boundaries: +1 on the first day of an interval,
-    -1 after its last, summed per branch and accumulated over days, so no
-    per-parcel rows are expanded.
+    +1 on the first day of an interval and -1 after its last are summed per
+    group and accumulated over days, so no per-parcel rows are expanded; each
+    group's level is then spread over the days until its next change.
     """
-    lake = Lake(spark, root)
-    first = as_date(first_day) if first_day else lake.first_day()
-    last = lake.as_of(last_day)
+    keys = ["current_branch", "current_office"] if by_office else ["current_branch"]
     intervals = attach_office(
-        backlog_intervals(lake, first, last), bounded_broadcast(lake.offices()), "current_office",
+        backlog_intervals(lake, first, last),
+        bounded_broadcast(lake.offices()),
+        "current_office",
         {"branch": "current_branch"},
-    ).withColumn("current_branch", F.coalesce("current_branch", F.lit(UNKNOWN)))
+    ).select(
+        F.coalesce("current_branch", F.lit(UNKNOWN)).alias("current_branch"),
+        F.coalesce("current_office", F.lit(UNKNOWN)).alias("current_office"),
+        "from_day",
+        "to_day",
+    )
     deltas = intervals.select(
-        "current_branch",
+        *keys,
         F.explode(
             F.array(
                 F.struct(F.col("from_day").alias("day"), F.lit(1).alias("delta")),
                 F.struct(F.date_add("to_day", 1).alias("day"), F.lit(-1).alias("delta")),
             )
         ).alias("e"),
-    ).groupBy("current_branch", F.col("e.day").alias("day")).agg(F.sum("e.delta").alias("delta"))
-    by_branch = Window.partitionBy("current_branch").orderBy("day")
+    ).groupBy(*keys, F.col("e.day").alias("day")).agg(F.sum("e.delta").alias("delta"))
+    by_group = Window.partitionBy(*keys).orderBy("day")
     level = deltas.select(
-        "current_branch",
+        *keys,
         "day",
-        F.sum("delta").over(by_branch.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
-        F.lead("day").over(by_branch).alias("next_day"),
+        F.sum("delta").over(by_group.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
+        F.lead("day").over(by_group).alias("next_day"),
     ).where((F.col("n") != 0) & (F.col("day") <= F.lit(last)))
-    days = level.select(
-        "current_branch",
-        "n",
-        F.explode(
-            F.sequence("day", F.least(F.date_sub(F.coalesce("next_day", F.lit(last + dt.timedelta(days=1))), 1),
-                                      F.lit(last)))
-        ).alias("report_date"),
-    )
-    return days.select("report_date", "current_branch", F.col("n").cast("bigint").alias("parcel_count"))
+    until = F.least(F.date_sub(F.coalesce("next_day", F.lit(last + dt.timedelta(days=1))), 1), F.lit(last))
+    days = level.select(*keys, "n", F.explode(F.sequence("day", until)).alias("report_date"))
+    return days.select("report_date", *keys, F.col("n").cast("bigint").alias("parcel_count"))
+
+
+def daily_backlog_series(
+    spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """Backlog count per branch for every day of the span, each day seeing only data landed by then."""
+    lake = Lake(spark, root)
+    first = as_date(first_day) if first_day else lake.first_day()
+    return backlog_counts_by_day(lake, first, lake.as_of(last_day))
 
+
+def office_backlog_series(
+    spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """Backlog count per branch and office for every day of the span, each day seeing only data landed by then."""
+    lake = Lake(spark, root)
+    first = as_date(first_day) if first_day else lake.first_day()
+    return backlog_counts_by_day(lake, first, lake.as_of(last_day), by_office=True)
