@@ -274,3 +274,34 @@ def orphan_scans(spark: SparkSession, root: str) -> DataFrame:
     )
     known = lake.raw("waybills").select("parcel_id")
     return per_parcel.join(known, "parcel_id", "left_anti")
+
+
+def courier_dispatch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per courier and UTC day: parcels taken out, and how many were later delivered,
+    cancelled or returned (any such scan after the dispatch scan).
+
+    A dispatch has a later outcome exactly when the parcel's latest scan of that
+    outcome is after it, so one per-parcel aggregate of outcome times serves
+    every dispatch of the parcel.
+    """
+    rows = _timed_dedup(Lake(spark, root))
+    status = F.col("status")
+    latest = rows.groupBy("parcel_id").agg(
+        F.max(F.when(status == STATUS_DELIVERED, F.col("event_ms"))).alias("delivered_ms"),
+        F.max(F.when(status == STATUS_CANCELLED, F.col("event_ms"))).alias("cancelled_ms"),
+        F.max(F.when(status == STATUS_RETURNED, F.col("event_ms"))).alias("returned_ms"),
+    )
+    dispatches = rows.where((status == STATUS_OUT_FOR_DELIVERY) & F.col("courier").isNotNull()).select(
+        "parcel_id", "courier", "event_ms", utc_date_of_ms("event_ms").alias("day")
+    )
+    joined = dispatches.join(latest, "parcel_id")
+
+    def later(c: str):
+        return F.count_distinct(F.when(F.col(c) > F.col("event_ms"), F.col("parcel_id")))
+
+    return joined.groupBy("courier", "day").agg(
+        F.count_distinct("parcel_id").alias("n_parcels"),
+        later("delivered_ms").alias("n_delivered"),
+        later("cancelled_ms").alias("n_cancelled"),
+        later("returned_ms").alias("n_returned"),
+    )
