@@ -23,7 +23,7 @@ from parcelscope.plans.incremental import DETAIL_SCHEMA
 from parcelscope.plans.series import WAYBILL_FIELDS
 from parcelscope.policy import DEFAULT_POLICY, Policy
 from parcelscope.sources.lake import SCAN_SCHEMA, WAYBILL_SCHEMA
-from parcelscope.streaming.changelog import append_batches, resolve
+from parcelscope.streaming.changelog import append_batches, compact, resolve
 
 LOG_SCHEMA = StructType(list(DETAIL_SCHEMA.fields) + [StructField("in_backlog", BooleanType())])
 
@@ -112,3 +112,8 @@ def read_backlog_stream(spark: SparkSession, sink: str) -> DataFrame:
 def read_backlog_stream_summary(spark: SparkSession, sink: str) -> DataFrame:
     """Backlog summary of the stream's current detail: one row per group."""
     return backlog_summary_of(read_backlog_stream(spark, sink))
+
+
+def compact_backlog_stream(spark: SparkSession, sink: str) -> str | None:
+    """Compact the backlog change log so later reads skip the batches it covers."""
+    return compact(spark, sink, ("parcel_id",), LOG_SCHEMA)

@@ -1,40 +1,99 @@
-"""Change logs written by streaming micro-batches and their resolution."""
+"""Change logs written by streaming micro-batches, their resolution and compaction.
+
+Each micro-batch appends the keys it changed under ``<sink>/batch_id=<n>/``.
+The current table is, per key, the entry of the newest batch.  Compaction
+writes that resolution once as ``<sink>_compacted/upto=<n>/``; later reads
+take the newest compaction plus only the batch folders after it (partition
+pruning), so reading cost follows the changes since the last compaction, not
+the stream's whole history.  Nothing is deleted.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelscope.operators.latest import latest_by
-from parcelscope.sources.files import exists
+from parcelscope.sources.files import exists, glob
 
 
 def append_batches(
     sink: str, transform: Callable[[DataFrame], DataFrame] | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch, tagged with its id, to ``sink``."""
+    """A ``foreachBatch`` function appending each batch to its own ``batch_id`` folder.
+
+    A batch re-run after a failure appends identical entries, which the
+    resolution collapses.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform is not None else batch
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(sink)
 
     return write
 
 
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+
+
+def _newest_compaction(spark: SparkSession, sink: str) -> tuple[str, int] | None:
+    marks = glob(spark, f"{sink.rstrip('/')}_compacted/upto=*/_SUCCESS")
+    found = []
+    for m in marks:
+        hit = re.search(r"/upto=(\d+)/_SUCCESS$", m)
+        if hit:
+            found.append((int(hit.group(1)), m[: -len("/_SUCCESS")]))
+    if not found:
+        return None
+    upto, folder = max(found)
+    return folder, upto
+
+
+def _entries(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """Entries still needed for resolution: the newest compaction plus later batches."""
+    full = _with_batch(schema)
+    log = (
+        spark.read.schema(full).parquet(sink)
+        if exists(spark, sink)
+        else spark.createDataFrame([], full)
+    )
+    compaction = _newest_compaction(spark, sink)
+    if compaction is None:
+        return log
+    folder, upto = compaction
+    return spark.read.schema(full).parquet(folder).unionByName(log.where(F.col("batch_id") > upto))
+
+
 def resolve(spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType) -> DataFrame:
     """Current rows of a change log: per key, the entry of the newest batch."""
-    if not exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(sink)
     cols = [f.name for f in schema.fields]
-    newest = latest_by(log.select(*cols, "batch_id"), keys, ("batch_id",))
+    newest = latest_by(_entries(spark, sink, schema).select(*cols, "batch_id"), keys, ("batch_id",))
     return newest.select(*cols)
 
 
+def compact(spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType) -> str | None:
+    """Write the current resolution (with each key's batch id) as a compaction; returns its folder."""
+    entries = _entries(spark, sink, schema)
+    top = entries.agg(F.max("batch_id")).first()[0]
+    if top is None:
+        return None
+    cols = [f.name for f in schema.fields]
+    resolved = latest_by(entries.select(*cols, "batch_id"), keys, ("batch_id",))
+    folder = f"{sink.rstrip('/')}_compacted/upto={top}"
+    if exists(spark, f"{folder}/_SUCCESS"):
+        return folder
+    resolved.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input, surfacing failures."""
     query.awaitTermination()
