@@ -5,6 +5,12 @@ state store: whether any scan excludes it, its latest scan and its latest
 waybill (look-backs are unbounded here).  Each micro-batch decides, for the
 parcels it touched, whether they are backlog and appends that decision with
 the enriched detail to a change log.  A parcel closed once stays closed.
+
+With a summary sink, each micro-batch also updates the per-group counts in
+place: it reads the touched parcels' previous decisions (from earlier batches
+only), and appends one net change per (branch, office, goods type) group.  A
+group's count is the sum of its changes; a re-run batch writes the same one
+row per group again, which the reader collapses.
 """
 
 from __future__ import annotations
@@ -73,6 +79,41 @@ def decide(updates: DataFrame, directory: DataFrame, as_of: dt.date, policy: Pol
     return detail_projection(enrich_backlog(flat, directory), as_of, policy, keep=("in_backlog",))
 
 
+SUMMARY_KEYS = ("current_branch", "current_office", "goods_type")
+
+
+def _batch_writer(spark: SparkSession, directory: DataFrame, as_of: dt.date, sink: str, summary_sink: str | None):
+    detail_log = append_batches(sink, lambda batch: decide(batch, directory, as_of))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if summary_sink is None:
+            detail_log(batch, batch_id)
+            return
+        decided = decide(batch, directory, as_of).persist()
+        try:
+            touched = decided.select("parcel_id")
+            before = resolve(spark, sink, ("parcel_id",), LOG_SCHEMA, before=batch_id)
+            old = before.join(touched, "parcel_id", "left_semi").where("in_backlog")
+            new = decided.where("in_backlog")
+            changes = (
+                old.select(*SUMMARY_KEYS, F.lit(-1).alias("delta"))
+                .unionByName(new.select(*SUMMARY_KEYS, F.lit(1).alias("delta")))
+                .groupBy(*SUMMARY_KEYS)
+                .agg(F.sum("delta").cast("bigint").alias("delta"))
+                .where(F.col("delta") != 0)
+            )
+            changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+                "batch_id"
+            ).parquet(summary_sink)
+            decided.drop("batch_id").withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
+                "append"
+            ).partitionBy("batch_id").parquet(sink)
+        finally:
+            decided.unpersist()
+
+    return write
+
+
 def start_backlog_stream(
     spark: SparkSession,
     scans_source: str,
@@ -82,8 +123,12 @@ def start_backlog_stream(
     checkpoint: str,
     as_of: dt.date,
     max_files_per_trigger: int | None = None,
+    summary_sink: str | None = None,
 ) -> StreamingQuery:
-    """Start the backlog stream over landing files (drains what is there, then stops)."""
+    """Start the backlog stream over landing files (drains what is there, then stops).
+
+    With ``summary_sink``, group counts are maintained there as well.
+    """
 
     def stream(path, schema):
         reader = spark.readStream.schema(schema)
@@ -97,7 +142,7 @@ def start_backlog_stream(
     return (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_batches(sink, lambda batch: decide(batch, directory, as_of)))
+        .foreachBatch(_batch_writer(spark, directory, as_of, sink, summary_sink))
         .trigger(availableNow=True)
         .start()
     )
@@ -110,10 +155,19 @@ def read_backlog_stream(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_backlog_stream_summary(spark: SparkSession, sink: str) -> DataFrame:
-    """Backlog summary of the stream's current detail: one row per group."""
+    """Backlog summary recomputed from the stream's current detail: one row per group."""
     return backlog_summary_of(read_backlog_stream(spark, sink))
 
 
+def read_summary_counts(spark: SparkSession, summary_sink: str, report_date: dt.date) -> DataFrame:
+    """Group counts maintained in place by the stream: one row per non-empty group."""
+    changes = spark.read.parquet(summary_sink).dropDuplicates(["batch_id", *SUMMARY_KEYS])
+    counts = changes.groupBy(*SUMMARY_KEYS).agg(F.sum("delta").cast("bigint").alias("parcel_count"))
+    return counts.where(F.col("parcel_count") > 0).select(
+        F.lit(report_date).alias("report_date"), *SUMMARY_KEYS, "parcel_count"
+    )
+
+
 def compact_backlog_stream(spark: SparkSession, sink: str) -> str | None:
     """Compact the backlog change log so later reads skip the batches it covers."""
     return compact(spark, sink, ("parcel_id",), LOG_SCHEMA)

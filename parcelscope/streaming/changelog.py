@@ -72,10 +72,18 @@ def _entries(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     return spark.read.schema(full).parquet(folder).unionByName(log.where(F.col("batch_id") > upto))
 
 
-def resolve(spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType) -> DataFrame:
-    """Current rows of a change log: per key, the entry of the newest batch."""
+def resolve(
+    spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType, before: int | None = None
+) -> DataFrame:
+    """Current rows of a change log: per key, the entry of the newest batch.
+
+    With ``before``, only batches before that id count (the state a batch started from).
+    """
     cols = [f.name for f in schema.fields]
-    newest = latest_by(_entries(spark, sink, schema).select(*cols, "batch_id"), keys, ("batch_id",))
+    entries = _entries(spark, sink, schema)
+    if before is not None:
+        entries = entries.where(F.col("batch_id") < before)
+    newest = latest_by(entries.select(*cols, "batch_id"), keys, ("batch_id",))
     return newest.select(*cols)
 
 

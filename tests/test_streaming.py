@@ -50,3 +50,25 @@ def test_backlog_stream_equals_batch_with_unbounded_lookback(spark, sf0001):
             compact_backlog_stream(spark, f"{folder}/sink")
     full = backlog_detail_of(lake.scans(), lake.waybills(), directory, lake.as_of())
     assert _same(read_backlog_stream(spark, f"{folder}/sink"), full)
+
+
+def test_summary_counts_kept_in_place_equal_the_recomputed_summary(spark, sf0001):
+    from parcelscope.plans.backlog import backlog_summary_of
+    from parcelscope.streaming.backlog import read_summary_counts
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lake = Lake(spark, sf0001)
+    directory = bounded_broadcast(lake.offices())
+    days = _days(spark, sf0001)
+    for part in (days[:30], days[30:60], days[60:]):
+        _land(spark, sf0001, "scans", folder, part)
+        _land(spark, sf0001, "waybills", folder, part)
+        run_available(start_backlog_stream(spark, f"{folder}/scans", f"{folder}/waybills", directory,
+                                           f"{folder}/sink", f"{folder}/progress", lake.as_of(), 9,
+                                           f"{folder}/summary"))
+        compact_backlog_stream(spark, f"{folder}/sink")
+    counts = read_summary_counts(spark, f"{folder}/summary", lake.as_of())
+    expected = backlog_summary_of(read_backlog_stream(spark, f"{folder}/sink"))
+    assert _same(counts, expected)
+    rows = counts.collect()
+    assert len(rows) == len({(r.current_branch, r.current_office, r.goods_type) for r in rows})
