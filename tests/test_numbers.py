@@ -41,3 +41,11 @@ def test_cluster_conf_scales_partitions():
     big = cluster_conf(100 * 1024**4, 8, 1000)
     assert int(small["spark.sql.shuffle.partitions"]) == 40
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+
+
+def test_command_line_lists_the_jobs():
+    from parcelscope.__main__ import jobs
+
+    found = jobs()
+    for name in ("backlog_detail", "backlog_summary", "daily_backlog_run", "journey_audit", "office_backlog_series"):
+        assert name in found
