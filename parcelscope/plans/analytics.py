@@ -305,3 +305,16 @@ def courier_dispatch_outcomes(spark: SparkSession, root: str) -> DataFrame:
         later("cancelled_ms").alias("n_cancelled"),
         later("returned_ms").alias("n_returned"),
     )
+
+
+def hub_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated timed scans per office, UTC hour of day and status, with distinct parcels.
+
+    A time-of-day load profile for shift planning; the busiest office (the
+    sorting hub) is aggregated map-side like any other.
+    """
+    rows = _timed_dedup(Lake(spark, root)).where(F.col("office").isNotNull())
+    hour = F.floor(F.pmod(F.col("event_ms"), F.lit(86_400_000)) / F.lit(3_600_000)).cast("int")
+    return rows.groupBy("office", hour.alias("hour"), "status").agg(
+        F.count(F.lit(1)).alias("n_scans"), F.count_distinct("parcel_id").alias("n_parcels")
+    )

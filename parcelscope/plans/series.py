@@ -197,3 +197,71 @@ def office_backlog_series(
     lake = Lake(spark, root)
     first = as_date(first_day) if first_day else lake.first_day()
     return backlog_counts_by_day(lake, first, lake.as_of(last_day), by_office=True)
+
+
+def backlog_overdue_trend(
+    spark: SparkSession,
+    root: str,
+    first_day: str | None = None,
+    last_day: str | None = None,
+    deadline_hours: int = 24,
+) -> DataFrame:
+    """Per day and current office: backlog parcels and those past their dispatch deadline.
+
+    A backlog parcel is overdue on day d when its handover time plus
+    ``deadline_hours`` is before the end of d (midnight UTC after d).  Within a
+    backlog interval the handover time is fixed, so a parcel turns overdue at
+    most once: both counts come from +1/-1 interval boundaries accumulated
+    over days, without expanding per-parcel rows.
+    """
+    lake = Lake(spark, root)
+    first = as_date(first_day) if first_day else lake.first_day()
+    last = lake.as_of(last_day)
+    epoch = dt.date(1970, 1, 1)
+    shift_ms = deadline_hours * 3_600_000
+    intervals = attach_office(
+        backlog_intervals(lake, first, last),
+        bounded_broadcast(lake.offices()),
+        "current_office",
+        {"branch": "current_branch"},
+    )
+    overdue_from = F.greatest(
+        F.col("from_day"),
+        F.date_add(F.lit(epoch), F.floor((F.col("last_event_ms") + F.lit(shift_ms)) / F.lit(86_400_000)).cast("int")),
+    )
+    keys = ["current_branch", "current_office"]
+    events = intervals.select(
+        F.coalesce("current_branch", F.lit(UNKNOWN)).alias("current_branch"),
+        F.coalesce("current_office", F.lit(UNKNOWN)).alias("current_office"),
+        F.explode(
+            F.array(
+                F.struct(F.col("from_day").alias("day"), F.lit(1).alias("b"), F.lit(0).alias("o")),
+                F.struct(F.date_add("to_day", 1).alias("day"), F.lit(-1).alias("b"), F.lit(0).alias("o")),
+                F.struct(overdue_from.alias("day"), F.lit(0).alias("b"),
+                         F.when(overdue_from <= F.col("to_day"), 1).otherwise(0).alias("o")),
+                F.struct(F.date_add("to_day", 1).alias("day"), F.lit(0).alias("b"),
+                         F.when(overdue_from <= F.col("to_day"), -1).otherwise(0).alias("o")),
+            )
+        ).alias("e"),
+    )
+    deltas = events.groupBy(*keys, F.col("e.day").alias("day")).agg(
+        F.sum("e.b").alias("db"), F.sum("e.o").alias("do")
+    )
+    by_group = Window.partitionBy(*keys).orderBy("day")
+    running = by_group.rowsBetween(Window.unboundedPreceding, 0)
+    level = deltas.select(
+        *keys,
+        "day",
+        F.sum("db").over(running).alias("n_backlog"),
+        F.sum("do").over(running).alias("n_overdue"),
+        F.lead("day").over(by_group).alias("next_day"),
+    ).where((F.col("n_backlog") != 0) & (F.col("day") <= F.lit(last)))
+    until = F.least(F.date_sub(F.coalesce("next_day", F.lit(last + dt.timedelta(days=1))), 1), F.lit(last))
+    days = level.select(*keys, "n_backlog", "n_overdue", F.explode(F.sequence("day", until)).alias("report_date"))
+    return days.select(
+        "report_date",
+        *keys,
+        F.col("n_backlog").cast("bigint").alias("n_backlog"),
+        F.col("n_overdue").cast("bigint").alias("n_overdue"),
+        (F.col("n_overdue") / F.col("n_backlog")).cast("double").alias("overdue_share"),
+    )
