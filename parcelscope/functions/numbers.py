@@ -23,6 +23,33 @@ _LONG_FRACTION = r"^([+-]?[0-9]*\.[0-9]{18})[0-9]+$"
 _SHORT_TEXT = 20
 
 
+# Scientific notation: sign, integer digits, fraction digits, exponent.
+_SCIENTIFIC = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)$"
+
+
+def _scientific_to_long(text: Column) -> Column:
+    """Integer part of scientific-notation text, by moving the decimal point in the digits.
+
+    Exact for any mantissa length, where a decimal cast would first round the
+    mantissa to the decimal's scale.
+    """
+    sign = F.regexp_extract(text, _SCIENTIFIC, 1)
+    whole = F.regexp_extract(text, _SCIENTIFIC, 2)
+    fraction = F.regexp_extract(text, _SCIENTIFIC, 3)
+    exponent = F.regexp_extract(text, _SCIENTIFIC, 4).try_cast("int")
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + exponent
+    has_digits = (F.length(digits) > 0) & text.rlike(_SCIENTIFIC)
+    significant = F.regexp_replace(digits, "^0+", "")
+    zero = F.length(significant) == 0
+    # Integer digits beyond the leading zeros; more than 19 cannot fit a
+    # bigint.  The check also bounds the padding below by the text's length.
+    fits = (point - (F.length(digits) - F.length(significant))) <= 19
+    integer_digits = F.when(point <= 0, F.lit("0")).otherwise(F.rpad(digits, point, "0"))
+    value = F.concat(sign, integer_digits).try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(has_digits & zero, F.lit(0).cast("bigint")).when(has_digits & fits, value)
+
+
 def text_to_long(c: Column | str) -> Column:
     """Parse number text to ``bigint``: trim, read as decimal, truncate; else null."""
     col = F.col(c) if isinstance(c, str) else c
@@ -30,7 +57,9 @@ def text_to_long(c: Column | str) -> Column:
     text = F.when(F.length(trimmed) > _SHORT_TEXT, F.regexp_replace(trimmed, _LONG_FRACTION, "$1")).otherwise(
         trimmed
     )
-    return text.try_cast(_DECIMAL).try_cast("bigint")
+    plain = text.try_cast(_DECIMAL).try_cast("bigint")
+    # Only texts with an exponent take the (slower) exact scientific path.
+    return F.when(F.lower(trimmed).contains("e"), _scientific_to_long(trimmed)).otherwise(plain)
 
 
 def text_to_int(c: Column | str) -> Column:

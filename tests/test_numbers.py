@@ -13,6 +13,17 @@ CASES = [
     ("-12.9", -12),
     ("1e3", 1000),
     ("1.9999999999999999999999", 1),
+    ("5.99999999999999999999e1", 59),
+    ("-5.99999999999999999999e1", -59),
+    ("9.99999999999999999999e-1", 0),
+    ("1.5e-3", 0),
+    ("-1.5e0", -1),
+    (".5e1", 5),
+    ("5.e1", 50),
+    ("1E+2", 100),
+    ("1e19", None),
+    ("e5", None),
+    ("1e", None),
     ("-1.9999999999999999999999", -1),
     ("nan", None),
     ("None", None),
