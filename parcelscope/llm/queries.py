@@ -10,12 +10,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import decision_list, mixing, simhash, string_kernel, word_bpe
+from parcelscope.llm import (
+    decision_list, hilbert_search, host_paths, mixing, ordinal_grades, page_archive, simhash, string_kernel, token_counts, word_bpe,
+)
+from parcelscope.session import run_folder
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
+MAX_TOKENS = 2048
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -64,3 +68,43 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return string_kernel.with_toxicity(documents, model).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_quality_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's expected grade and the chance of each grade or better; kept if grade 1 is likely.
+
+    Grades come from the labels: 0 for bad texts, 1 for good but toxic ones, 2 for the rest.
+    """
+    documents = _table(spark, root, "documents")
+    ratings = _table(spark, root, "labels").where(~is_held_out()).select(
+        "doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade")
+    )
+    graded = ordinal_grades.with_grades(documents, ordinal_grades.fit_on(documents, ratings))
+    chance = [F.coalesce(F.get("at_least", i), F.lit(0.0)) for i in (0, 1)]
+    return graded.select(
+        "doc_id", "expected_grade", chance[0].alias("p_usable"), chance[1].alias("p_good"), (chance[0] >= 0.5).alias("kept")
+    )
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's article text and its length."""
+    texts = host_paths.extract_main_text(_table(spark, root, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds the context length."""
+    counts = token_counts.count_tokens(_table(spark, root, "documents"), tokenizer_path(WORD_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def page_archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from WARC archives written in the shared folder."""
+    folder = run_folder(spark, "archives")
+    page_archive.write_archives(_table(spark, root, "pages"), folder)
+    return page_archive.read_archives(spark, folder).drop("target_uri", "payload")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors by cosine of every embedding whose vec_id is divisible by 50."""
+    return hilbert_search.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)

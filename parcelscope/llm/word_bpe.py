@@ -21,10 +21,9 @@ import regex
 from pyspark.sql import DataFrame
 
 from parcelscope.llm.long_texts import in_parts
+from parcelscope.llm.recent import Recent
 
 NONE = np.iinfo(np.int64).max
-# Chunks of text whose encodings a task keeps, of those seen once lately and of those seen again.
-REMEMBERED = 200_000
 
 
 def byte_characters() -> list[str]:
@@ -80,8 +79,7 @@ class WordBpe:
         np.minimum.at(first_use, left, ranks)
         np.minimum.at(first_use, right, ranks)
         self.at_once = first_use[made] > ranks
-        self.once: dict[str, Encoded] = {}
-        self.again: dict[str, Encoded] = {}
+        self.recent = Recent(self._encode_chunks)
 
     def _ranks(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The rank of each symbol with the next one of its word; NONE if they don't merge."""
@@ -94,6 +92,8 @@ class WordBpe:
 
     def merge(self, words: list[bytes]) -> list[tuple[list[int], bytes]]:
         """The token ids of each word (not empty), also packed as 32-bit numbers, by merge rounds over all words."""
+        if not words:
+            return []
         sizes = np.array([len(w) for w in words])
         symbols = self.inner[np.frombuffer(b"".join(words), np.uint8)]
         ends = np.cumsum(sizes) - 1
@@ -158,15 +158,6 @@ class WordBpe:
             for chunk, parts in zip(chunks, split)
         }
 
-    def _look_up(self, chunks: set[str]) -> dict[str, Encoded]:
-        """The encoding of each chunk."""
-        found = {c: self.again[c] for c in chunks & self.again.keys()}
-        second = {c: self.once.pop(c) for c in chunks & self.once.keys()}
-        new = self._encode_chunks(list(chunks - found.keys() - second.keys()))
-        self.again = self.again | second if len(self.again) < REMEMBERED else second
-        self.once = self.once | new if len(self.once) < REMEMBERED else new
-        return found | second | new
-
     def encode_parts(self, texts: list[str]) -> list[Encoded]:
         """The encoding of each text.
 
@@ -174,7 +165,7 @@ class WordBpe:
         chunk between them, and only chunks not seen lately are encoded.
         """
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self._look_up(set().union(*split))
+        known = self.recent.look_up(set().union(*split))
         return [joined([f for f in map(known.__getitem__, chunks) if f[0]]) for chunks in split]
 
 
