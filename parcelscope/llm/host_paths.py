@@ -102,6 +102,8 @@ def blocks(page: str) -> list[Block]:
         add(html.unescape(page[at : match.start()]))
         at = match.end()
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3] or ""
+        if tag == "br":
+            add(" ")
         if not tag:
             continue
         if closing:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import regex
 
-PART_CHARS = 2_000_000
+PART_CHARS = 1_000_000
 _SPACE = regex.compile(r"[ \t\n\r]")
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.llm.long_texts import in_parts
@@ -124,11 +124,12 @@ def fit_on(documents: DataFrame, ratings: DataFrame, each: int = 700, max_chars:
     ``ratings`` has doc_id and grade (from 0; nulls are ignored).  Texts above
     ``max_chars`` characters are left out of training, so the sample's size is bounded.
     """
-    rated = ratings.where("grade IS NOT NULL").groupBy("doc_id").agg(F.min("grade").alias("grade"))
-    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars).join(rated, "doc_id")
-    rows = []
-    for grade in sorted(r.grade for r in rated.select("grade").distinct().collect()):
-        rows += texts.where(F.col("grade") == grade).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(each).collect()
+    rated = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id").agg(F.min("grade").alias("grade"))
+    place = F.row_number().over(Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = rated.withColumn("place", place).where(F.col("place") <= each).drop("place")
+    # The chosen ids are few, so texts are looked up without moving the documents.
+    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
+    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").distinct().collect())
     return fit([r.text for r in rows], [r.grade for r in rows])
 
 

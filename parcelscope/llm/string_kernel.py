@@ -1,8 +1,8 @@
 """Toxicity scores from a subsequence string-kernel support vector machine.
 
 Two words are alike if they share runs of three to six letters, also with another
-letter in between (which counts less).  So ``id*iot`` and ``idioot`` stay close
-to an insult seen in training, and so do new endings of a known stem.
+letter in between (which counts less).  So ``idioot`` stays close to an insult seen
+in training, and so do new endings of a known stem; in ``id*iot`` the sign is ignored.
 
 A document is toxic if one of its words is, but labels are on documents.
 Training therefore alternates between picking the worst word of each toxic
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from parcelscope.llm.long_texts import in_parts
 
 # Places of a run's letters after its first; one letter may be skipped.  A skip has the weight DECAY.
-DECAY = 0.6
+DECAY = 0.9
 RUNS = [
     [k for k in range(1, size + (skip > 0)) if k != skip]
     for size, skips in ((3, (0, 1, 2)), (4, (0, 1, 2, 3)), (5, (0, 1, 2, 3, 4)), (6, (0,)))
@@ -38,12 +38,17 @@ SPREAD = np.uint32(2654435761)
 
 
 def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case code points with a space before each text, and where each text begins."""
+    """Lower-case code points with a space before each text, and where each text begins.
+
+    ASCII punctuation and symbols are left out, so that they disguise no word.
+    """
     joined = " " + " ".join([t.lower() for t in texts])
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
     codes[codes < 32] = 32
     sizes = np.array([len(t.lower()) + 1 for t in texts])
-    return codes, np.cumsum(sizes) - sizes
+    sign = (codes < 127) & (codes != 32) & ~((codes >= 48) & (codes < 58)) & ~((codes >= 97) & (codes < 123))
+    place = np.cumsum(~sign) - 1
+    return codes[~sign], place[np.cumsum(sizes) - sizes]
 
 
 def _runs(codes: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.float32]]:
@@ -199,12 +204,12 @@ def fit_on(documents: DataFrame, labels: DataFrame, each: int = 600, max_chars:
     ``labels`` has doc_id and toxic (1 or 0; others are ignored).  Texts above
     ``max_chars`` characters are left out of training, so the sample's size is bounded.
     """
-    marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars).join(marked, "doc_id")
-    order = [F.xxhash64("doc_id"), "doc_id", "text"]
-    rows = []
-    for label, most in ((1, each), (0, 2 * each)):
-        rows += texts.where(F.col("toxic") == label).orderBy(*order).limit(most).collect()
+    marked = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    chosen = [marked.where(F.col("toxic") == label).orderBy(*order).limit(most) for label, most in ((1, each), (0, 2 * each))]
+    # The chosen ids are few, so texts are looked up without moving the documents.
+    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
+    rows = sorted(texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").distinct().collect())
     return fit([r.text for r in rows], [r.toxic == 1 for r in rows])
 
 
