@@ -3,7 +3,6 @@
 from parcelscope.functions.labels import goods_type_label, fill_unknown
 from parcelscope.functions.numbers import text_to_int, text_to_long
 from parcelscope.functions.times import (
-    add_shift_ms,
     day_key,
     ms_to_timestamp,
     parse_day_key,
@@ -11,7 +10,6 @@ from parcelscope.functions.times import (
 )
 
 __all__ = [
-    "add_shift_ms",
     "day_key",
     "fill_unknown",
     "goods_type_label",

@@ -17,10 +17,11 @@ _DECIMAL = "decimal(38,18)"
 
 # Fraction digits beyond the decimal's scale would be rounded, which could carry
 # into the integer part; cut them first so the result is a true truncation.
-# Only texts longer than 20 characters can have that many digits, so the
+# Only texts longer than 19 characters can have that many digits, so the
 # (comparatively slow) regular expression runs on those alone.
 _LONG_FRACTION = r"^([+-]?[0-9]*\.[0-9]{18})[0-9]+$"
-_SHORT_TEXT = 20
+_SHORT_TEXT = 19
+_WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 # Scientific notation: sign, integer digits, fraction digits, exponent.
@@ -36,7 +37,7 @@ def _scientific_to_long(text: Column) -> Column:
     sign = F.regexp_extract(text, _SCIENTIFIC, 1)
     whole = F.regexp_extract(text, _SCIENTIFIC, 2)
     fraction = F.regexp_extract(text, _SCIENTIFIC, 3)
-    exponent = F.regexp_extract(text, _SCIENTIFIC, 4).try_cast("int")
+    exponent = F.regexp_extract(text, _SCIENTIFIC, 4).try_cast("int").cast("bigint")
     digits = F.concat(whole, fraction)
     point = F.length(whole) + exponent
     has_digits = (F.length(digits) > 0) & text.rlike(_SCIENTIFIC)
@@ -45,7 +46,7 @@ def _scientific_to_long(text: Column) -> Column:
     # Integer digits beyond the leading zeros; more than 19 cannot fit a
     # bigint.  The check also bounds the padding below by the text's length.
     fits = (point - (F.length(digits) - F.length(significant))) <= 19
-    integer_digits = F.when(point <= 0, F.lit("0")).otherwise(F.rpad(digits, point, "0"))
+    integer_digits = F.when(point <= 0, F.lit("0")).otherwise(F.rpad(digits, point.try_cast("int"), "0"))
     value = F.concat(sign, integer_digits).try_cast("decimal(38,0)").try_cast("bigint")
     return F.when(has_digits & zero, F.lit(0).cast("bigint")).when(has_digits & fits, value)
 
@@ -53,7 +54,7 @@ def _scientific_to_long(text: Column) -> Column:
 def text_to_long(c: Column | str) -> Column:
     """Parse number text to ``bigint``: trim, read as decimal, truncate; else null."""
     col = F.col(c) if isinstance(c, str) else c
-    trimmed = F.trim(col)
+    trimmed = F.btrim(col, F.lit(_WHITE_SPACE))
     text = F.when(F.length(trimmed) > _SHORT_TEXT, F.regexp_replace(trimmed, _LONG_FRACTION, "$1")).otherwise(
         trimmed
     )

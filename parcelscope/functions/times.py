@@ -23,8 +23,12 @@ def ms_to_timestamp(c: Column | str) -> Column:
 
 
 def utc_date_of_ms(c: Column | str) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session zone."""
-    return F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(_col(c) / MS_PER_DAY).cast("int"))
+    """UTC calendar date of epoch milliseconds, independent of the session zone.
+
+    Null beyond the years that a date can hold (1 to 9999), such as for times in nanoseconds.
+    """
+    days = F.floor(_col(c) / MS_PER_DAY)
+    return F.when(days.between(-719162, 2932896), F.date_add(F.lit(dt.date(1970, 1, 1)), days.try_cast("int")))
 
 
 def day_key(c: Column | str) -> Column:
@@ -51,12 +55,6 @@ def window_keys(as_of: str | dt.date, n_days: int) -> tuple[str, str]:
     return key_of(end - dt.timedelta(days=n_days - 1)), key_of(end)
 
 
-def add_shift_ms(c: Column | str, days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
-    """Shift epoch milliseconds by days, hours and minutes in 64-bit arithmetic."""
-    shift = days * MS_PER_DAY + hours * MS_PER_HOUR + minutes * MS_PER_MINUTE
-    return _col(c) + F.lit(shift).cast("bigint")
-
-
 def ms_of(value: str | dt.datetime) -> int:
     """Epoch milliseconds of a UTC time given as ISO text or a datetime."""
     t = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)

@@ -1,8 +1,7 @@
 """Office directory lookups: branch and district of offices.
 
-The directory is a small dimension (one row per office), so lookups broadcast
-it, but only after checking its row count against a bound; above the bound
-the lookup falls back to an ordinary shuffled join.
+The directory has one row per office.  Spark broadcasts it where its own size
+estimate allows, and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -10,16 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest directory (rows) that lookups broadcast to every task.
-DIRECTORY_BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIRECTORY_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it as is."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def attach_office(
     df: DataFrame, directory: DataFrame, office_col: str, fields: dict[str, str]
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from parcelscope.operators.latest import latest_by
 # Order that decides a parcel's latest waybill: entry time, batch, destination.
 LATEST_WAYBILL_ORDER = ("entered_ms", "ingest_id", "dest_office")
 
-_SENT_AT_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_SENT_AT_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def latest_waybill(waybills: DataFrame, with_versions: bool = False) -> DataFrame:
@@ -46,7 +46,7 @@ def time_text_normalise(waybills: DataFrame) -> DataFrame:
         matches,
         F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC")),
     )
-    digits = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    digits = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
     ms = F.coalesce(F.unix_millis(ts), digits, F.lit(0).cast("bigint"))
     return waybills.select("parcel_id", "sent_at", ms.alias("sent_at_ms"), ts.alias("sent_at_ts"))
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from parcelscope.functions.times import MS_PER_HOUR, day_key, minus_months, utc_date_of_ms
-from parcelscope.operators.geography import attach_office, bounded_broadcast
+from parcelscope.operators.geography import attach_office
 from parcelscope.operators.parcels import scan_replay_dedup
 from parcelscope.operators.quantiles import exact_median
 from parcelscope.operators.waybills import latest_waybill
@@ -98,7 +98,7 @@ def delivery_outcome_rates(spark: SparkSession, root: str) -> DataFrame:
         F.bool_or(status == STATUS_RETURNED).alias("returned"),
     ).where("dispatched")
     dest = latest_waybill(lake.waybills()).select("parcel_id", "dest_office")
-    rows = attach_office(outcomes.join(dest, "parcel_id"), bounded_broadcast(lake.offices()),
+    rows = attach_office(outcomes.join(dest, "parcel_id"), lake.offices(),
                          "dest_office", {"branch": "dest_branch"})
     out = rows.groupBy("dest_branch").agg(
         F.count(F.lit(1)).alias("n_dispatched"),
@@ -139,7 +139,7 @@ def return_reentry_parcels(spark: SparkSession, root: str) -> DataFrame:
 def lane_transit_times(spark: SparkSession, root: str) -> DataFrame:
     """Median and longest send-to-delivery hours per origin and destination branch pair."""
     lake = Lake(spark, root)
-    directory = bounded_broadcast(lake.offices())
+    directory = lake.offices()
     latest = (
         latest_waybill(lake.waybills())
         .where(F.col("sent_ms").isNotNull())
@@ -257,7 +257,7 @@ def month_to_date_daily_average(
     delivered = lake.scans().where(
         (F.col("status") == STATUS_DELIVERED) & event_date.between(F.lit(first), F.lit(day))
     )
-    rows = attach_office(delivered, bounded_broadcast(lake.offices()), "office", {"branch": "branch"})
+    rows = attach_office(delivered, lake.offices(), "office", {"branch": "branch"})
     out = rows.groupBy("branch").agg(F.count_distinct("parcel_id").alias("n_delivered"))
     avg = F.col("n_delivered") / F.lit(divisor) if divisor else F.lit(None)
     return out.select("branch", "n_delivered", F.lit(divisor).cast("double").alias("divisor"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.functions.labels import fill_unknown, goods_type_label
-from parcelscope.operators.geography import attach_office, bounded_broadcast
+from parcelscope.operators.geography import attach_office
 from parcelscope.operators.parcels import backlog_candidates
 from parcelscope.operators.waybills import latest_waybill
 from parcelscope.plans.lake import Lake
@@ -156,7 +156,7 @@ def detail_for_day(
     """Full backlog detail for ``as_of``, reading each table's rebuild look-back."""
     scans = lake.scans(as_of, policy.scan_days_rebuild)
     waybills = lake.waybills(as_of, policy.waybill_days_rebuild)
-    directory = directory if directory is not None else bounded_broadcast(lake.offices())
+    directory = directory if directory is not None else lake.offices()
     return backlog_detail_of(scans, waybills, directory, as_of, policy, keep)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.operators import parcels, waybills
-from parcelscope.operators.geography import bounded_broadcast, office_geography_enrich as enrich
+from parcelscope.operators.geography import office_geography_enrich as enrich
 from parcelscope.operators.typed import load_offices, type_scans, type_waybills
 from parcelscope.plans.lake import Lake
 from parcelscope.sources.lake import partition_window_read as read_window
@@ -90,7 +90,7 @@ def office_geography_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Origin and destination branch and district of each parcel's latest waybill."""
     lake = Lake(spark, root)
     latest = waybills.latest_waybill(lake.waybills())
-    return enrich(latest, bounded_broadcast(lake.offices()))
+    return enrich(latest, lake.offices())
 
 
 def waybill_readdress_history(spark: SparkSession, root: str) -> DataFrame:

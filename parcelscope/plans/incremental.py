@@ -29,7 +29,6 @@ from pyspark.sql.types import (
 )
 
 from parcelscope.functions.labels import fill_unknown
-from parcelscope.operators.geography import bounded_broadcast
 from parcelscope.operators.latest import latest_by
 from parcelscope.operators.parcels import backlog_candidates, closed_parcel_removal
 from parcelscope.operators.waybills import latest_waybill
@@ -97,7 +96,7 @@ def rebuild_checkpoints(
     scans = lake.scans(as_of, policy.scan_days_rebuild)
     history = open_history_compaction_of(scans, policy)
     detail = backlog_detail_of(
-        scans, lake.waybills(as_of, policy.waybill_days_rebuild), bounded_broadcast(lake.offices()), as_of, policy
+        scans, lake.waybills(as_of, policy.waybill_days_rebuild), lake.offices(), as_of, policy
     )
     write_day_snapshot(history, history_root(store), as_of)
     write_day_snapshot(detail, detail_root(store), as_of)
@@ -172,7 +171,7 @@ def refresh_detail(
     )
     recent_waybills = latest_waybill(lake.waybills(as_of, policy.waybill_days_refresh).drop("day", "send_date"))
     new = state.join(recent_waybills, "parcel_id").where(F.col("current_office") == F.col("dest_office"))
-    new = detail_projection(enrich_backlog(new, bounded_broadcast(lake.offices())), as_of, policy)
+    new = detail_projection(enrich_backlog(new, lake.offices()), as_of, policy)
     merged = carried.join(new.select("parcel_id"), "parcel_id", "left_anti").unionByName(new)
     return fill_unknown(merged, policy.unknown, DETAIL_TEXT_COLUMNS)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parcelscope.functions.times import as_date
-from parcelscope.operators.geography import attach_office, bounded_broadcast
+from parcelscope.operators.geography import attach_office
 from parcelscope.operators.parcels import LATEST_SCAN_ORDER
 from parcelscope.operators.waybills import LATEST_WAYBILL_ORDER
 from parcelscope.plans.backlog import detail_projection, enrich_backlog
@@ -135,7 +135,7 @@ def backlog_intervals(lake: Lake, first: dt.date, last: dt.date, policy: Policy
 
 def detail_by_day(lake: Lake, first: dt.date, last: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Backlog detail rows of every day from ``first`` to ``last``, ``report_date`` per row."""
-    intervals = enrich_backlog(backlog_intervals(lake, first, last, policy), bounded_broadcast(lake.offices()))
+    intervals = enrich_backlog(backlog_intervals(lake, first, last, policy), lake.offices())
     days = intervals.withColumn("day", F.explode(F.sequence("from_day", "to_day")))
     out = detail_projection(days, first, policy, keep=("day",))
     return out.drop("report_date").withColumnRenamed("day", "report_date")
@@ -151,7 +151,7 @@ def backlog_counts_by_day(lake: Lake, first: dt.date, last: dt.date, by_office:
     keys = ["current_branch", "current_office"] if by_office else ["current_branch"]
     intervals = attach_office(
         backlog_intervals(lake, first, last),
-        bounded_broadcast(lake.offices()),
+        lake.offices(),
         "current_office",
         {"branch": "current_branch"},
     ).select(
@@ -221,7 +221,7 @@ def backlog_overdue_trend(
     shift_ms = deadline_hours * 3_600_000
     intervals = attach_office(
         backlog_intervals(lake, first, last),
-        bounded_broadcast(lake.offices()),
+        lake.offices(),
         "current_office",
         {"branch": "current_branch"},
     )

@@ -22,19 +22,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def cluster_conf(input_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
-    """Settings sized for a cluster reading about ``input_bytes`` of lake data.
+def cluster_conf(shuffled_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
+    """Settings sized for a cluster that shuffles about ``shuffled_bytes`` in its largest exchange.
 
-    Shuffle partitions target about 256 MB each before adaptive coalescing
-    (at least two per core), input splits 256 MB, and adaptive execution
-    splits skewed join partitions above 512 MB.
+    That is what is left of the input after pruning and map-side aggregation,
+    not the lake's size.  Shuffle partitions target about 256 MB each before
+    adaptive coalescing (at least two per core).  Input splits are 1 GB, so
+    that few map tasks meet few partitions, and adaptive execution splits
+    skewed join partitions above 512 MB.
     """
     target = 256 * 1024 * 1024
-    partitions = max(2 * executor_cores * executors, input_bytes // target)
+    partitions = max(2 * executor_cores * executors, shuffled_bytes // target)
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(int(partitions)),
-        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.files.maxPartitionBytes": str(4 * target),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target),
         "spark.sql.streaming.stateStore.providerClass":

@@ -2,7 +2,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from parcelscope.operators.geography import bounded_broadcast
 from parcelscope.plans import history
 from parcelscope.plans.backlog import backlog_detail_of
 from parcelscope.plans.lake import Lake
@@ -39,7 +38,7 @@ def test_scan_dedup_stream_in_three_landings_with_compaction(spark, sf0001):
 def test_backlog_stream_equals_batch_with_unbounded_lookback(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lake = Lake(spark, sf0001)
-    directory = bounded_broadcast(lake.offices())
+    directory = lake.offices()
     days = _days(spark, sf0001)
     for i, part in enumerate((days[:45], days[45:])):
         _land(spark, sf0001, "scans", folder, part)
@@ -58,7 +57,7 @@ def test_summary_counts_kept_in_place_equal_the_recomputed_summary(spark, sf0001
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lake = Lake(spark, sf0001)
-    directory = bounded_broadcast(lake.offices())
+    directory = lake.offices()
     days = _days(spark, sf0001)
     for part in (days[:30], days[30:60], days[60:]):
         _land(spark, sf0001, "scans", folder, part)
