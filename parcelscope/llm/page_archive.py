@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelscope.llm.storage import stored
 from parcelscope.llm.warc import COLUMNS, WarcDataSource
 
 ID_PREFIX = "urn:page:"
@@ -21,10 +22,11 @@ def archive_records(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload")).select(
         "*", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("bigint").alias("payload_length")
     )
-    # Only payloads that occur under several ids are looked up.
-    firsts = rows.where(F.col("payload_length") >= min_bytes).groupBy("digest").agg(
+    # Only payloads that occur under several ids are looked up.  Stored, their size is known, and if
+    # they are few the pages need not be moved.
+    firsts = stored(rows.where(F.col("payload_length") >= min_bytes).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.max("page_id").alias("last"), F.count_if(F.col("page_id").isNull()).alias("unnamed")
-    ).where("first < last OR (first IS NOT NULL AND unnamed > 0)").select("digest", "first")
+    ).where("first < last OR (first IS NOT NULL AND unnamed > 0)").select("digest", "first"), "payloads")
     again = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     return rows.join(firsts, "digest", "left").select(
         F.concat(F.lit(ID_PREFIX), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
