@@ -7,7 +7,7 @@ combines rows map-side and never needs a parcel's whole history in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.times import utc_date_of_ms
@@ -125,6 +125,14 @@ def ingest_date_derive(scans: DataFrame) -> DataFrame:
     )
 
 
+def excludes(policy: Policy = DEFAULT_POLICY) -> Column:
+    """Whether a scan keeps its parcel out of the backlog: a closing or disqualifying status."""
+    status = F.col("status")
+    return (status >= policy.closing_from) | status.isin(
+        *policy.disqualifying_statuses, *policy.extra_excluded_statuses
+    )
+
+
 def backlog_candidates(
     scans: DataFrame, policy: Policy = DEFAULT_POLICY, extra_aggs: tuple = ()
 ) -> DataFrame:
@@ -138,15 +146,11 @@ def backlog_candidates(
     choosing the latest scan.  ``extra_aggs`` are further per-parcel
     aggregates computed in the same pass and kept as columns.
     """
-    status = F.col("status")
-    excluded = (status >= policy.closing_from) | status.isin(
-        *policy.disqualifying_statuses, *policy.extra_excluded_statuses
-    )
     scan = F.struct(*[F.col(c) for c in LATEST_SCAN_ORDER])
     if policy.skip_status is not None:
-        scan = F.when(status != policy.skip_status, scan)
+        scan = F.when(F.col("status") != policy.skip_status, scan)
     out = scans.groupBy("parcel_id").agg(
-        F.bool_or(excluded).alias("_out"), F.max(scan).alias("_l"), *extra_aggs
+        F.bool_or(excludes(policy)).alias("_out"), F.max(scan).alias("_l"), *extra_aggs
     )
     extra = [c for c in out.columns if c not in ("parcel_id", "_out", "_l")]
     return out.where(

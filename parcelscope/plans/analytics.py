@@ -28,6 +28,7 @@ from parcelscope.policy import (
     STATUS_OUT_FOR_DELIVERY,
     STATUS_RETURNED,
 )
+from parcelscope.session import run_folder
 
 
 def _timed_dedup(lake: Lake) -> DataFrame:
@@ -157,8 +158,11 @@ def lane_transit_times(spark: SparkSession, root: str) -> DataFrame:
     rows = lanes.join(delivered, "parcel_id").select("origin_branch", "dest_branch", hours.alias("h")).where(
         F.col("h") >= 0
     )
+    # The median takes two passes over these few columns; stored, they are computed once.
+    folder = run_folder(spark, "lane_hours")
+    rows.write.parquet(folder)
     out = exact_median(
-        rows,
+        spark.read.schema(rows.schema).parquet(folder),
         ["origin_branch", "dest_branch"],
         "h",
         "median_hours",
@@ -196,11 +200,16 @@ def office_dwell_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
     return out.select("office", "n_pairs", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
 
 
-def office_daily_distinct_parcels_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Scans and approximate distinct parcels per office and UTC day (HyperLogLog++)."""
+def office_daily_distinct_parcels_approx(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Scans and approximate distinct parcels per office and UTC day.
+
+    The sketches have up to 2 ** ``lg_k`` registers but start small, which suits
+    the many offices with a few scans a day.
+    """
     rows = Lake(spark, root).scans().where(F.col("event_ms").isNotNull() & F.col("office").isNotNull())
     return rows.groupBy("office", utc_date_of_ms("event_ms").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_scans"), F.approx_count_distinct("parcel_id", rsd).alias("approx_parcels")
+        F.count(F.lit(1)).alias("n_scans"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("parcel_id", lg_k)).alias("approx_parcels"),
     )
 
 
@@ -284,23 +293,27 @@ def courier_dispatch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     outcome is after it, so one per-parcel aggregate of outcome times serves
     every dispatch of the parcel.
     """
-    rows = _timed_dedup(Lake(spark, root))
+    lake = Lake(spark, root)
     status = F.col("status")
-    latest = rows.groupBy("parcel_id").agg(
+    # Copies of a scan share its time, so the latest times need no deduplication.
+    latest = lake.scans().groupBy("parcel_id").agg(
         F.max(F.when(status == STATUS_DELIVERED, F.col("event_ms"))).alias("delivered_ms"),
         F.max(F.when(status == STATUS_CANCELLED, F.col("event_ms"))).alias("cancelled_ms"),
         F.max(F.when(status == STATUS_RETURNED, F.col("event_ms"))).alias("returned_ms"),
     )
-    dispatches = rows.where((status == STATUS_OUT_FOR_DELIVERY) & F.col("courier").isNotNull()).select(
-        "parcel_id", "courier", "event_ms", utc_date_of_ms("event_ms").alias("day")
+    # The earliest dispatch of a parcel that day has a later outcome if any of them has.
+    dispatches = (
+        _timed_dedup(lake)
+        .where((status == STATUS_OUT_FOR_DELIVERY) & F.col("courier").isNotNull())
+        .groupBy("parcel_id", "courier", utc_date_of_ms("event_ms").alias("day"))
+        .agg(F.min("event_ms").alias("event_ms"))
     )
-    joined = dispatches.join(latest, "parcel_id")
 
     def later(c: str):
-        return F.count_distinct(F.when(F.col(c) > F.col("event_ms"), F.col("parcel_id")))
+        return F.count_if(F.col(c) > F.col("event_ms"))
 
-    return joined.groupBy("courier", "day").agg(
-        F.count_distinct("parcel_id").alias("n_parcels"),
+    return dispatches.join(latest, "parcel_id").groupBy("courier", "day").agg(
+        F.count(F.lit(1)).alias("n_parcels"),
         later("delivered_ms").alias("n_delivered"),
         later("cancelled_ms").alias("n_cancelled"),
         later("returned_ms").alias("n_returned"),

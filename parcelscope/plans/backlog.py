@@ -97,14 +97,17 @@ def detail_projection(
 
 
 def apply_documented_rules(joined: DataFrame, policy: Policy) -> DataFrame:
-    """Id-pattern, main-service and holding-office exclusions (documented rules)."""
+    """Id-pattern, main-service and holding-office exclusions (documented rules).
+
+    Rows without a ``service_code`` column had their service judged earlier.
+    """
     pid = F.col("parcel_id")
     keep = F.lit(True)
     for p in policy.excluded_id_prefixes:
         keep = keep & ~pid.startswith(p)
     for s in policy.excluded_id_suffixes:
         keep = keep & ~pid.endswith(s)
-    if policy.excluded_services:
+    if policy.excluded_services and "service_code" in joined.columns:
         keep = keep & ~F.coalesce(F.col("service_code").isin(*policy.excluded_services), F.lit(False))
     if policy.holding_offices:
         keep = keep & ~F.col("current_office").isin(*policy.holding_offices)

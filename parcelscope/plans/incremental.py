@@ -35,6 +35,7 @@ from parcelscope.operators.waybills import latest_waybill
 from parcelscope.plans.backlog import (
     DETAIL_COLUMNS,
     DETAIL_TEXT_COLUMNS,
+    apply_documented_rules,
     backlog_detail_of,
     detail_projection,
     enrich_backlog,
@@ -160,7 +161,8 @@ def refresh_detail(
     """Today's backlog from checkpoints plus recent scans and waybills.
 
     New rows (state joined to the latest recent waybill, at its destination)
-    win over carried rows of the same parcel.
+    win over carried rows of the same parcel, also where the documented rules
+    then leave the parcel out.
     """
     state = refresh_state(history, lake.scans(as_of, policy.scan_days_refresh), policy)
     carried = (
@@ -171,8 +173,10 @@ def refresh_detail(
     )
     recent_waybills = latest_waybill(lake.waybills(as_of, policy.waybill_days_refresh).drop("day", "send_date"))
     new = state.join(recent_waybills, "parcel_id").where(F.col("current_office") == F.col("dest_office"))
-    new = detail_projection(enrich_backlog(new, lake.offices()), as_of, policy)
-    merged = carried.join(new.select("parcel_id"), "parcel_id", "left_anti").unionByName(new)
+    carried = carried.join(new.select("parcel_id"), "parcel_id", "left_anti")
+    if policy.documented:
+        carried, new = (apply_documented_rules(rows, policy) for rows in (carried, new))
+    merged = carried.unionByName(detail_projection(enrich_backlog(new, lake.offices()), as_of, policy))
     return fill_unknown(merged, policy.unknown, DETAIL_TEXT_COLUMNS)
 
 

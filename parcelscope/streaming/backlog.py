@@ -20,14 +20,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from parcelscope.operators.parcels import LATEST_SCAN_ORDER
+from parcelscope.operators.parcels import LATEST_SCAN_ORDER, excludes
 from parcelscope.operators.typed import type_scans, type_waybills
 from parcelscope.plans.backlog import backlog_summary_of, detail_projection, enrich_backlog
 from parcelscope.plans.incremental import DETAIL_SCHEMA
 from parcelscope.plans.series import WAYBILL_FIELDS
 from parcelscope.policy import DEFAULT_POLICY, Policy
+from parcelscope.sources.files import exists
 from parcelscope.sources.lake import SCAN_SCHEMA, WAYBILL_SCHEMA
 from parcelscope.streaming.changelog import append_batches, compact, resolve
 
@@ -36,15 +37,11 @@ LOG_SCHEMA = StructType(list(DETAIL_SCHEMA.fields) + [StructField("in_backlog",
 
 def parcel_updates(scans: DataFrame, waybills: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per-parcel running state from typed scan and waybill streams (or tables)."""
-    status = F.col("status")
-    excluded = (status >= policy.closing_from) | status.isin(
-        *policy.disqualifying_statuses, *policy.extra_excluded_statuses
-    )
     scan_struct = F.struct(*LATEST_SCAN_ORDER)
     wb_struct = F.struct(*WAYBILL_FIELDS)
     s = scans.select(
         "parcel_id",
-        excluded.alias("x"),
+        excludes(policy).alias("x"),
         scan_struct.alias("s"),
         F.lit(None).cast(waybills.select(wb_struct).schema[0].dataType).alias("w"),
     )
@@ -80,20 +77,38 @@ def decide(updates: DataFrame, directory: DataFrame, as_of: dt.date, policy: Pol
 
 
 SUMMARY_KEYS = ("current_branch", "current_office", "goods_type")
+CHANGES_SCHEMA = StructType(
+    [StructField(k, StringType()) for k in SUMMARY_KEYS]
+    + [StructField("delta", LongType()), StructField("batch_id", LongType())]
+)
+
 
+def batch_writer(
+    spark: SparkSession,
+    directory: DataFrame,
+    as_of: dt.date,
+    sink: str,
+    summary_sink: str | None = None,
+    compact_every: int = 100,
+):
+    """The ``foreachBatch`` function of the stream: (updated parcels, batch id).
 
-def _batch_writer(spark: SparkSession, directory: DataFrame, as_of: dt.date, sink: str, summary_sink: str | None):
+    Before every ``compact_every``-th batch it compacts the batches before it,
+    all of which the stream has committed by then.
+    """
     detail_log = append_batches(sink, lambda batch: decide(batch, directory, as_of))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            compact(spark, sink, ("parcel_id",), LOG_SCHEMA, before=batch_id)
         if summary_sink is None:
             detail_log(batch, batch_id)
             return
         decided = decide(batch, directory, as_of).persist()
         try:
             touched = decided.select("parcel_id")
-            before = resolve(spark, sink, ("parcel_id",), LOG_SCHEMA, before=batch_id)
-            old = before.join(touched, "parcel_id", "left_semi").where("in_backlog")
+            before = resolve(spark, sink, ("parcel_id",), LOG_SCHEMA, before=batch_id, only=touched)
+            old = before.where("in_backlog")
             new = decided.where("in_backlog")
             changes = (
                 old.select(*SUMMARY_KEYS, F.lit(-1).alias("delta"))
@@ -142,7 +157,7 @@ def start_backlog_stream(
     return (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(spark, directory, as_of, sink, summary_sink))
+        .foreachBatch(batch_writer(spark, directory, as_of, sink, summary_sink))
         .trigger(availableNow=True)
         .start()
     )
@@ -161,7 +176,11 @@ def read_backlog_stream_summary(spark: SparkSession, sink: str) -> DataFrame:
 
 def read_summary_counts(spark: SparkSession, summary_sink: str, report_date: dt.date) -> DataFrame:
     """Group counts maintained in place by the stream: one row per non-empty group."""
-    changes = spark.read.parquet(summary_sink).dropDuplicates(["batch_id", *SUMMARY_KEYS])
+    changes = (
+        spark.read.schema(CHANGES_SCHEMA).parquet(summary_sink)
+        if exists(spark, summary_sink)
+        else spark.createDataFrame([], CHANGES_SCHEMA)
+    ).dropDuplicates(["batch_id", *SUMMARY_KEYS])
     counts = changes.groupBy(*SUMMARY_KEYS).agg(F.sum("delta").cast("bigint").alias("parcel_count"))
     return counts.where(F.col("parcel_count") > 0).select(
         F.lit(report_date).alias("report_date"), *SUMMARY_KEYS, "parcel_count"

@@ -2,7 +2,8 @@
 
 Each micro-batch appends the keys it changed under ``<sink>/batch_id=<n>/``.
 The current table is, per key, the entry of the newest batch.  Compaction
-writes that resolution once as ``<sink>_compacted/upto=<n>/``; later reads
+writes that resolution once as ``<sink>_compacted/upto=<n>/attempt=<id>/``, a
+fresh folder for each attempt, so that one that stopped is never in the way.  Later reads
 take the newest compaction plus only the batch folders after it (partition
 pruning), so reading cost follows the changes since the last compaction, not
 the stream's whole history.  Nothing is deleted.
@@ -20,6 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelscope.operators.latest import latest_by
 from parcelscope.sources.files import exists, glob
+from parcelscope.sources.snapshots import new_attempt_id
 
 
 def append_batches(
@@ -44,28 +46,32 @@ def _with_batch(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
 
 
-def _newest_compaction(spark: SparkSession, sink: str) -> tuple[str, int] | None:
-    marks = glob(spark, f"{sink.rstrip('/')}_compacted/upto=*/_SUCCESS")
+def _newest_compaction(spark: SparkSession, sink: str, before: int | None = None) -> tuple[str, int] | None:
     found = []
-    for m in marks:
-        hit = re.search(r"/upto=(\d+)/_SUCCESS$", m)
-        if hit:
-            found.append((int(hit.group(1)), m[: -len("/_SUCCESS")]))
+    for mark in glob(spark, f"{sink.rstrip('/')}_compacted/upto=*/attempt=*/_SUCCESS"):
+        hit = re.search(r"/upto=(\d+)/attempt=[^/]+/_SUCCESS$", mark)
+        if hit and (before is None or int(hit.group(1)) < before):
+            found.append((int(hit.group(1)), mark[: -len("/_SUCCESS")]))
     if not found:
         return None
     upto, folder = max(found)
     return folder, upto
 
 
-def _entries(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
-    """Entries still needed for resolution: the newest compaction plus later batches."""
+def _entries(spark: SparkSession, sink: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """Entries still needed for resolution: the newest compaction plus later batches.
+
+    With ``before``, only batches before that id count, and only compactions of such batches.
+    """
     full = _with_batch(schema)
     log = (
         spark.read.schema(full).parquet(sink)
         if exists(spark, sink)
         else spark.createDataFrame([], full)
     )
-    compaction = _newest_compaction(spark, sink)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    compaction = _newest_compaction(spark, sink, before)
     if compaction is None:
         return log
     folder, upto = compaction
@@ -73,31 +79,43 @@ def _entries(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
 
 
 def resolve(
-    spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType, before: int | None = None
+    spark: SparkSession,
+    sink: str,
+    keys: tuple[str, ...],
+    schema: StructType,
+    before: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Current rows of a change log: per key, the entry of the newest batch.
 
     With ``before``, only batches before that id count (the state a batch started from).
+    With ``only``, a table of keys, other keys are left out before anything is aggregated.
     """
     cols = [f.name for f in schema.fields]
-    entries = _entries(spark, sink, schema)
-    if before is not None:
-        entries = entries.where(F.col("batch_id") < before)
+    entries = _entries(spark, sink, schema, before)
+    if only is not None:
+        entries = entries.join(only, list(keys), "left_semi")
     newest = latest_by(entries.select(*cols, "batch_id"), keys, ("batch_id",))
     return newest.select(*cols)
 
 
-def compact(spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType) -> str | None:
-    """Write the current resolution (with each key's batch id) as a compaction; returns its folder."""
-    entries = _entries(spark, sink, schema)
+def compact(
+    spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType, before: int | None = None
+) -> str | None:
+    """Write the current resolution (with each key's batch id) as a compaction; returns its folder.
+
+    With ``before``, only batches before that id are compacted.
+    """
+    entries = _entries(spark, sink, schema, before)
     top = entries.agg(F.max("batch_id")).first()[0]
     if top is None:
         return None
+    newest = _newest_compaction(spark, sink, before)
+    if newest is not None and newest[1] >= top:
+        return newest[0]
     cols = [f.name for f in schema.fields]
     resolved = latest_by(entries.select(*cols, "batch_id"), keys, ("batch_id",))
-    folder = f"{sink.rstrip('/')}_compacted/upto={top}"
-    if exists(spark, f"{folder}/_SUCCESS"):
-        return folder
+    folder = f"{sink.rstrip('/')}_compacted/upto={top}/attempt={new_attempt_id()}"
     resolved.write.mode("errorifexists").parquet(folder)
     return folder
 

@@ -55,6 +55,7 @@ FULL = {"G01", "G07", "G08", "G10", "G11", "G15", "CH17", "G18BP", "G19", "G20",
 # days -60..-1: G21's day -60 scan is still inside that look-back.
 REFRESH = (FULL - {"G11"}) | {"G12", "G13", "G14", "G21"}
 DOCUMENTED = {"G01", "G07", "G08", "G10", "G11", "G16", "G20", "G22", "G23"}
+DOCUMENTED_REFRESH = (DOCUMENTED - {"G11"}) | {"G12", "G13", "G14", "G21"}
 
 FULL_SUMMARY = {
     ("CHUA_XAC_DINH", "Z", "CHUA_XAC_DINH"): 1,
@@ -68,7 +69,7 @@ FULL_SUMMARY = {
 
 def write_tables(spark, root: str) -> None:
     """Write the golden parcels as raw text tables under ``root``."""
-    from parcelscope.sources.lake import OFFICE_SCHEMA, SCAN_SCHEMA, WAYBILL_SCHEMA
+    from parcelscope.sources.lake import LEDGER_SCHEMA, OFFICE_SCHEMA, SCAN_SCHEMA, WAYBILL_SCHEMA
 
     waybills, scans = [], []
     for pid, (wbs, scs) in PARCELS.items():
@@ -83,3 +84,4 @@ def write_tables(spark, root: str) -> None:
     spark.createDataFrame(waybills, WAYBILL_SCHEMA).write.parquet(f"{root}/waybills.parquet")
     spark.createDataFrame(scans, SCAN_SCHEMA).write.parquet(f"{root}/scans.parquet")
     spark.createDataFrame(offices, OFFICE_SCHEMA).write.parquet(f"{root}/offices.parquet")
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{root}/version_ledger.parquet")

@@ -5,9 +5,12 @@ import tempfile
 import pytest
 
 from parcelscope.plans import backlog
+from parcelscope.plans.daily import publisher, run_day
+from parcelscope.plans.exact_refresh import refresh_exactly, store_for_next_day
 from parcelscope.plans.incremental import rebuild_checkpoints, refresh_from_store
 from parcelscope.plans.lake import Lake
 from parcelscope.plans.series import detail_by_day
+from parcelscope.policy import DEFAULT_POLICY, DOCUMENTED_POLICY
 from tests import golden
 
 
@@ -46,6 +49,27 @@ def test_refresh_from_yesterdays_checkpoints(spark, golden_root):
     assert refreshed.count() == len(golden.REFRESH)
 
 
+def test_daily_run_keeps_the_documented_rules_on_rebuild_and_refresh(spark, golden_root):
+    lake = Lake(spark, golden_root)
+    rebuilt, refreshed = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    run_day(lake, rebuilt, golden.AS_OF, 1, policy=DOCUMENTED_POLICY)
+    assert _ids(publisher(lake, rebuilt).newest_detail()) == golden.DOCUMENTED
+    for i, day in enumerate((golden.AS_OF - dt.timedelta(days=1), golden.AS_OF)):
+        run_day(lake, refreshed, day, i, policy=DOCUMENTED_POLICY)
+    assert _ids(publisher(lake, refreshed).newest_detail()) == golden.DOCUMENTED_REFRESH
+
+
+@pytest.mark.parametrize("policy", [DEFAULT_POLICY, DOCUMENTED_POLICY], ids=["default", "documented"])
+def test_exact_refresh_equals_the_full_backlog(spark, golden_root, policy):
+    lake = Lake(spark, golden_root)
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(LookupError):
+        refresh_exactly(lake, store, golden.AS_OF, policy)
+    store_for_next_day(lake, store, golden.AS_OF - dt.timedelta(days=1), policy)
+    got = refresh_exactly(lake, store, golden.AS_OF, policy).collect()
+    assert sorted(got) == sorted(backlog.detail_for_day(lake, golden.AS_OF, policy).collect())
+
+
 def test_tie_goes_to_higher_status_and_newest_batch(spark, golden_root):
     detail = backlog.backlog_detail(spark, golden_root, golden.AS_OF.isoformat())
     rows = {r.parcel_id: r for r in detail.collect()}

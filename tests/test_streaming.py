@@ -1,12 +1,20 @@
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from parcelscope.plans import history
-from parcelscope.plans.backlog import backlog_detail_of
+from parcelscope.plans.backlog import backlog_detail_of, backlog_summary_of
 from parcelscope.plans.lake import Lake
 from parcelscope.sources.lake import read_table
-from parcelscope.streaming.backlog import compact_backlog_stream, read_backlog_stream, start_backlog_stream
+from parcelscope.streaming.backlog import (
+    batch_writer,
+    compact_backlog_stream,
+    parcel_updates,
+    read_backlog_stream,
+    read_summary_counts,
+    start_backlog_stream,
+)
 from parcelscope.streaming.changelog import run_available
 from parcelscope.streaming.scan_dedup import compact_scan_dedup, read_scan_dedup, start_scan_dedup
 
@@ -52,9 +60,6 @@ def test_backlog_stream_equals_batch_with_unbounded_lookback(spark, sf0001):
 
 
 def test_summary_counts_kept_in_place_equal_the_recomputed_summary(spark, sf0001):
-    from parcelscope.plans.backlog import backlog_summary_of
-    from parcelscope.streaming.backlog import read_summary_counts
-
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lake = Lake(spark, sf0001)
     directory = lake.offices()
@@ -71,3 +76,23 @@ def test_summary_counts_kept_in_place_equal_the_recomputed_summary(spark, sf0001
     assert _same(counts, expected)
     rows = counts.collect()
     assert len(rows) == len({(r.current_branch, r.current_office, r.goods_type) for r in rows})
+
+
+def test_a_batch_run_again_after_a_compaction_changes_no_count(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink, summary = f"{folder}/sink", f"{folder}/summary"
+    lake = Lake(spark, sf0001)
+    assert read_summary_counts(spark, summary, lake.as_of()).count() == 0
+    updates = parcel_updates(lake.scans(), lake.waybills())
+    write = batch_writer(spark, lake.offices(), lake.as_of(), sink, summary, compact_every=2)
+    write(updates.where("x is null"), 0)
+    write(updates, 1)
+    expected = backlog_summary_of(read_backlog_stream(spark, sink))
+    # A compaction that stopped half way leaves a folder without its completion mark.
+    os.makedirs(f"{sink}_compacted/upto=1/attempt=0")
+    compact_backlog_stream(spark, sink)
+    write(updates, 1)
+    write(updates, 2)
+    assert expected.count() > 0
+    assert _same(read_summary_counts(spark, summary, lake.as_of()), expected)
+    assert _same(backlog_summary_of(read_backlog_stream(spark, sink)), expected)
