@@ -125,8 +125,12 @@ def fit_on(documents: DataFrame, ratings: DataFrame, each: int = 700, max_chars:
     ``max_chars`` characters are left out of training, so the sample's size is bounded.
     """
     rated = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id").agg(F.min("grade").alias("grade"))
+    # Only low hashes, about twice as many as wanted, are ordered: a common grade never fills a task.
+    sizes = F.broadcast(rated.groupBy("grade").agg(F.count("*").alias("size")))
+    highest = (2 * each / F.col("size") - 0.5) * 2.0**64
+    low = rated.join(sizes, "grade").where(F.xxhash64("doc_id").cast("double") <= highest).drop("size")
     place = F.row_number().over(Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = rated.withColumn("place", place).where(F.col("place") <= each).drop("place")
+    chosen = low.withColumn("place", place).where(F.col("place") <= each).drop("place")
     # The chosen ids are few, so texts are looked up without moving the documents.
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     rows = sorted(texts.join(F.broadcast(chosen), "doc_id").distinct().collect())
