@@ -20,10 +20,14 @@ class Lake:
 
     ``as_of`` is the run day.  When not given it is the newest landing day of
     the scans, which is the day a daily run normally reports on.
+
+    With ``landed_until_ms`` the typed scans and waybills leave out batches that
+    landed later: what a run at that time could see.
     """
 
     spark: SparkSession
     root: str
+    landed_until_ms: int | None = None
     _as_of: dt.date | None = field(default=None, repr=False)
 
     def raw(self, name: str) -> DataFrame:
@@ -63,14 +67,20 @@ class Lake:
         raw = self.raw("scans")
         if as_of is not None:
             raw = in_day_window(raw, as_of, n_days) if n_days else until_day(raw, as_of)
-        return type_scans(raw)
+        return self._landed(type_scans(raw))
 
     def waybills(self, as_of: dt.date | None = None, n_days: int | None = None) -> DataFrame:
         """Typed waybills of the ``n_days`` landing days ending on ``as_of`` (all when None)."""
         raw = self.raw("waybills")
         if as_of is not None:
             raw = in_day_window(raw, as_of, n_days) if n_days else until_day(raw, as_of)
-        return type_waybills(raw)
+        return self._landed(type_waybills(raw))
+
+    def _landed(self, typed: DataFrame) -> DataFrame:
+        """Rows of batches landed by ``landed_until_ms``; a batch without a time counts as landed."""
+        if self.landed_until_ms is None:
+            return typed
+        return typed.where(F.col("ingest_id").isNull() | (F.col("ingest_id") <= self.landed_until_ms))
 
     def offices(self) -> DataFrame:
         """The office directory, one row per office."""

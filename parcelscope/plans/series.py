@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from parcelscope.functions.times import as_date
+from parcelscope.functions.times import as_date, utc_date_of_ms
 from parcelscope.operators.geography import attach_office
 from parcelscope.operators.parcels import LATEST_SCAN_ORDER
 from parcelscope.operators.waybills import LATEST_WAYBILL_ORDER
@@ -48,24 +48,34 @@ def backlog_intervals(lake: Lake, first: dt.date, last: dt.date, policy: Policy
     A parcel is in the backlog on every day of an interval, exactly as the
     single-day backlog of that day would find it.
     """
+    span = (last - first).days + 1
+    return intervals_of(
+        lake.scans(last, span + policy.scan_days_rebuild - 1),
+        lake.waybills(last, span + policy.waybill_days_rebuild - 1),
+        first,
+        last,
+        policy,
+    )
+
+
+def intervals_of(
+    scans: DataFrame, waybills: DataFrame, first: dt.date, last: dt.date, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """``backlog_intervals`` over typed rows that a run sees from their ``day`` on.
+
+    The rows must reach back by the policy's look-backs from ``first`` and end on ``last``.
+    """
     if policy.skip_status is not None or policy.documented:
         raise ValueError("the day series supports status-based policies only")
     n_scan, n_wb = policy.scan_days_rebuild, policy.waybill_days_rebuild
-    span = (last - first).days + 1
     status = F.col("status")
     excluded = (status >= policy.closing_from) | status.isin(
         *policy.disqualifying_statuses, *policy.extra_excluded_statuses
     )
-    scan_days = (
-        lake.scans(last, span + n_scan - 1)
-        .groupBy("parcel_id", "day")
-        .agg(F.bool_or(excluded).alias("x"), F.max(F.struct(*LATEST_SCAN_ORDER)).alias("s"))
-    )
-    wb_days = (
-        lake.waybills(last, span + n_wb - 1)
-        .groupBy("parcel_id", "day")
-        .agg(F.max(F.struct(*WAYBILL_FIELDS)).alias("w"))
+    scan_days = scans.groupBy("parcel_id", "day").agg(
+        F.bool_or(excluded).alias("x"), F.max(F.struct(*LATEST_SCAN_ORDER)).alias("s")
     )
+    wb_days = waybills.groupBy("parcel_id", "day").agg(F.max(F.struct(*WAYBILL_FIELDS)).alias("w"))
     data = scan_days.join(wb_days, ["parcel_id", "day"], "full").withColumn("d", _day_number("day"))
     lo, hi = (first - dt.date(1970, 1, 1)).days, (last - dt.date(1970, 1, 1)).days
     # One pass emits each landing-day row plus markers for the days on which
@@ -142,6 +152,11 @@ def detail_by_day(lake: Lake, first: dt.date, last: dt.date, policy: Policy = DE
 
 
 def backlog_counts_by_day(lake: Lake, first: dt.date, last: dt.date, by_office: bool = False) -> DataFrame:
+    """Backlog count per day and current branch (and office), each day seeing only data landed by then."""
+    return counts_of_intervals(backlog_intervals(lake, first, last), lake.offices(), last, by_office)
+
+
+def counts_of_intervals(intervals: DataFrame, offices: DataFrame, last: dt.date, by_office: bool = False) -> DataFrame:
     """Backlog count per day and current branch (and office) from interval boundaries.
 
     +1 on the first day of an interval and -1 after its last are summed per
@@ -149,12 +164,7 @@ def backlog_counts_by_day(lake: Lake, first: dt.date, last: dt.date, by_office:
     group's level is then spread over the days until its next change.
     """
     keys = ["current_branch", "current_office"] if by_office else ["current_branch"]
-    intervals = attach_office(
-        backlog_intervals(lake, first, last),
-        lake.offices(),
-        "current_office",
-        {"branch": "current_branch"},
-    ).select(
+    intervals = attach_office(intervals, offices, "current_office", {"branch": "current_branch"}).select(
         F.coalesce("current_branch", F.lit(UNKNOWN)).alias("current_branch"),
         F.coalesce("current_office", F.lit(UNKNOWN)).alias("current_office"),
         "from_day",
@@ -199,6 +209,40 @@ def office_backlog_series(
     return backlog_counts_by_day(lake, first, lake.as_of(last_day), by_office=True)
 
 
+def _on_the_day_it_happened(rows: DataFrame, time: str, first: dt.date, last: dt.date, look_back: int) -> DataFrame:
+    """Rows placed on the UTC day of ``time`` (the landing day where it gives none), within reach of the span."""
+    placed = rows.withColumn("day", F.coalesce(utc_date_of_ms(time), F.col("day")))
+    return placed.where(F.col("day").between(first - dt.timedelta(days=look_back - 1), last))
+
+
+def backlog_restatement(
+    spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """Each day's backlog per branch as reported then and as known now, and the correction.
+
+    The restated count places scans and waybills on the day they happened, so
+    a late landing or a corrected copy counts from that day on.  It reads every
+    landing day, since a row of any of them may belong to the span.
+    """
+    lake = Lake(spark, root)
+    first = as_date(first_day) if first_day else lake.first_day()
+    last = lake.as_of(last_day)
+    restated = intervals_of(
+        _on_the_day_it_happened(lake.scans(), "event_ms", first, last, DEFAULT_POLICY.scan_days_rebuild),
+        _on_the_day_it_happened(lake.waybills(), "entered_ms", first, last, DEFAULT_POLICY.waybill_days_rebuild),
+        first,
+        last,
+    )
+    counts = [
+        backlog_counts_by_day(lake, first, last).withColumnRenamed("parcel_count", "reported_count"),
+        counts_of_intervals(restated, lake.offices(), last).withColumnRenamed("parcel_count", "restated_count"),
+    ]
+    both = counts[0].join(counts[1], ["report_date", "current_branch"], "full").fillna(
+        0, ["reported_count", "restated_count"]
+    )
+    return both.withColumn("correction", F.col("restated_count") - F.col("reported_count"))
+
+
 def backlog_overdue_trend(
     spark: SparkSession,
     root: str,

@@ -5,11 +5,11 @@ import tempfile
 import pytest
 
 from parcelscope.plans import backlog
-from parcelscope.plans.daily import publisher, run_day
+from parcelscope.plans.daily import publisher, run_day, scheduled_daily_runs
 from parcelscope.plans.exact_refresh import refresh_exactly, store_for_next_day
 from parcelscope.plans.incremental import rebuild_checkpoints, refresh_from_store
 from parcelscope.plans.lake import Lake
-from parcelscope.plans.series import detail_by_day
+from parcelscope.plans.series import backlog_restatement, detail_by_day
 from parcelscope.policy import DEFAULT_POLICY, DOCUMENTED_POLICY
 from tests import golden
 
@@ -86,3 +86,26 @@ def test_every_day_in_one_pass_matches_single_days(spark, golden_root):
         day = first + dt.timedelta(days=i)
         single = backlog.backlog_detail(spark, golden_root, day.isoformat()).collect()
         assert sorted(r for r in multi if r.report_date == day) == sorted(single), day
+
+
+def test_later_batches_are_not_seen(spark, golden_root):
+    lake = Lake(spark, golden_root, landed_until_ms=1)
+    assert _ids(backlog.detail_for_day(lake, golden.AS_OF)) == golden.FULL - {"G07"}
+
+
+@pytest.mark.parametrize("force", [False, True])
+def test_scheduled_runs_rebuild_at_night_or_without_checkpoints(spark, golden_root, force):
+    runs = scheduled_daily_runs(spark, golden_root, force_rebuild=force).collect()
+    assert [r.rebuilt for r in runs] == [True, force, force, True, True]
+    assert [r.version for r in runs] == [1, 2, 3, 4, 5]
+    next_day = golden.AS_OF + dt.timedelta(days=1)
+    assert [r.report_date for r in runs] == [golden.AS_OF] * 4 + [next_day]
+    # A refresh from the day's own checkpoints forgets G12's old closing and G14's scan without an office.
+    full, refreshed = len(golden.FULL), len(golden.FULL) + (0 if force else 2)
+    last = backlog.backlog_detail(spark, golden_root, next_day.isoformat()).count()
+    assert [r.n_parcels for r in runs] == [full, refreshed, refreshed, full, last]
+
+
+def test_nothing_to_restate_when_all_landed_on_time(spark, golden_root):
+    rows = backlog_restatement(spark, golden_root).collect()
+    assert rows and all(r.correction == 0 and r.reported_count > 0 for r in rows)
