@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataFram
     """Documents with a toxicity score under one half."""
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~is_held_out())
     model = string_kernel.fit_on(documents, labels)
-    return string_kernel.with_toxicity(documents, model).where("score < 0.5").drop("score")
+    return string_kernel.with_toxicity(documents, model, "toxicity__").where("toxicity__ < 0.5").drop("toxicity__")
 
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

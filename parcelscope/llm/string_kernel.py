@@ -213,10 +213,11 @@ def fit_on(documents: DataFrame, labels: DataFrame, each: int = 600, max_chars:
     return fit([r.text for r in rows], [r.toxic == 1 for r in rows])
 
 
-def with_toxicity(documents: DataFrame, model: ToxicWords) -> DataFrame:
-    """Add ``score`` (0 to 1) for the whole text; a null text counts as empty."""
+def with_toxicity(documents: DataFrame, model: ToxicWords, column: str = "score") -> DataFrame:
+    """Add ``column`` (0 to 1) for the whole text, in place of any such column; a null text counts as empty."""
     sent = documents.sparkSession.sparkContext.broadcast(model)
-    names = [*documents.columns, "score"]
+    documents = documents.drop(column)
+    names = [*documents.columns, column]
     at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,4 +229,4 @@ def with_toxicity(documents: DataFrame, model: ToxicWords) -> DataFrame:
             columns = [*batch.columns, pa.array(sent.value.scores(worst).astype(np.float64))]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return documents.mapInArrow(run, documents.withColumn("score", F.lit(0.0)).schema)
+    return documents.mapInArrow(run, documents.withColumn(column, F.lit(0.0)).schema)
