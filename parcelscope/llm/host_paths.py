@@ -3,7 +3,8 @@
 Pages of one host share a template.  Every page scores its containers by the text
 that stands directly in them; scores are added up for each host and generalised
 path (tags and classes, digits as #).  Pages are then extracted from the path that
-won on their host, which also holds where a single page would mislead.
+won on their host, which also holds where a single page would mislead.  The
+path only says where the article is: what is kept is the whole article around it.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ SURROUNDINGS = re.compile(
     re.I,
 )
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Words in a class, id or role that mark what holds a whole article.
+CONTENT = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story)(?:$|[\s_-]|\d)", re.I)
 CONTAINERS = set("html body main article section div td blockquote center".split())
 BLOCKS = CONTAINERS | set(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption pre hr figure figcaption address details summary fieldset".split()
@@ -48,22 +51,26 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
+# The host's path misses a page's article if it leads to less than one part in so many of the text.
+SMALL_PART = 4
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     path: str
     left_out: bool
+    content: bool = False
 
 
 @dataclass
 class Block:
-    """A piece of text between block borders, with the paths of the containers around it, innermost last."""
+    """A piece of text between block borders, with the containers around it, innermost last."""
 
-    containers: list[str]
+    containers: list[Element]
     text: list[str] = field(default_factory=list)
     linked: int = 0
+    heading: bool = False
 
 
 def _general(tag: str, classes: str) -> str:
@@ -90,9 +97,10 @@ def blocks(page: str) -> list[Block]:
             found[-1].text.append(text)
             if any(e.tag == "a" for e in stack):
                 found[-1].linked += len(text)
+            found[-1].heading |= any(e.tag == "h1" for e in stack)
 
     def begin_block() -> None:
-        containers = [e.path for e in stack if e.tag in CONTAINERS]
+        containers = [e for e in stack if e.tag in CONTAINERS]
         if found[-1].text:
             found.append(Block(containers))
         else:
@@ -124,7 +132,8 @@ def blocks(page: str) -> list[Block]:
             if tag in CONTAINERS:
                 path = f"{path}>{_general(tag, named.get('class', ''))}"
             if not attributes.endswith("/") or tag in BLOCKS:
-                stack.append(Element(tag, path, out))
+                content = tag in ("article", "main") or (tag in ("div", "section", "td") and bool(CONTENT.search(signs)))
+                stack.append(Element(tag, path, out, content))
         if tag in RAW:
             end = RAW[tag].search(page, at)
             at = end.start() if end else len(page)
@@ -143,20 +152,53 @@ def container_scores(page: list[Block]) -> dict[str, float]:
     scores: dict[str, float] = defaultdict(float)
     for block in page:
         weight = max(len(block.text) - block.linked, 0)
-        for path in reversed(block.containers):
-            scores[path] += weight
+        for container in reversed(block.containers):
+            scores[container.path] += weight
             weight /= 2
     total = sum(scores.values())
     return {path: score / total for path, score in scores.items()} if total else {}
 
 
+def _article_around(page: list[Block], path: str) -> set[int]:
+    """Places in ``page`` of the blocks of the articles around the containers at ``path``.
+
+    An article element is kept whole.  Of the outermost content container around
+    it, all is kept but other articles and parts that are mostly links.
+    """
+    cores, frames, around = set(), set(), set()
+    for block in page:
+        at = next((i for i, e in enumerate(block.containers) if e.path == path), None)
+        if at is not None:
+            outer = block.containers[: at + 1]
+            core = next((i for i, e in enumerate(outer) if e.tag == "article"), at)
+            cores.add(outer[core])
+            around.update(outer[:core])
+            frames.add(next((e for e in outer if e.content), outer[core]))
+    kept, parts = set(), defaultdict(list)
+    for i, block in enumerate(page):
+        if not cores.isdisjoint(block.containers):
+            kept.add(i)
+        elif not frames.isdisjoint(block.containers):
+            parts[next((e for e in block.containers if e not in around), i)].append(i)
+    for part, places in parts.items():
+        linked, size = sum(page[i].linked for i in places), sum(len(page[i].text) for i in places)
+        other = isinstance(part, Element) and part.tag == "article"
+        if not other and (2 * linked <= size or any(page[i].heading for i in places)):
+            kept.update(places)
+    return kept
+
+
 def main_text(page: list[Block], path: str | None) -> str:
-    """The text inside the containers at ``path``, or inside the page's own best one if it has none there."""
-    inside = [b for b in page if path in b.containers]
-    if not inside and (scores := container_scores(page)):
-        best = max(sorted(scores), key=scores.__getitem__)
-        inside = [b for b in page if best in b.containers]
-    return "\n".join(b.text for b in inside)
+    """The text of the article around the containers at ``path``.
+
+    If that is only a small part of the page's text, the article around the page's
+    own best container is kept as well.
+    """
+    kept = _article_around(page, path) if path else set()
+    sizes = [max(len(b.text) - b.linked, 0) for b in page]
+    if SMALL_PART * sum(sizes[i] for i in kept) <= sum(sizes) and (scores := container_scores(page)):
+        kept |= _article_around(page, max(sorted(scores), key=scores.__getitem__))
+    return "\n".join(b.text for i, b in enumerate(page) if i in kept)
 
 
 def _host(url: str = "url"):

@@ -30,6 +30,31 @@ def test_main_text(spark):
     assert host_paths.extract_main_text(pages(spark).limit(0)).count() == 0
 
 
+def article_texts(spark, *pages):
+    rows = [(i, f"http://h.example.com/{i}", page) for i, page in enumerate(pages)]
+    found = host_paths.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    return [r.text.split("\n") for r in found.orderBy("page_id").collect()]
+
+
+def test_whole_article_around_the_common_container(spark):
+    long, short = "Long text goes on. " * 50, "Short text."
+    body = f"<div class=body><p>{long}</p></div>"
+    links = "<div class=more><a href=/1>Another story</a> <a href=/2>And another</a></div>"
+    found = article_texts(
+        spark,
+        f"<body><p>Top<article><h1>Title</h1><p>Lead</p>{body}</article>",
+        f"<body><p>Top<article><div class=a>{short}</div>{body}<div class=b>{short}</div></article><article class=card>Card</article>",
+        f"<body><p>Top<article><p>{long}</p><div class=body>{short}</div></article>",
+        f"<body><p>Top<main><h1>Title</h1><article>{body}</article>{links}</main>",
+        f"<body><p>Top<div class=post><h1><a href=/>Title</a></h1><p>Lead</p>{body}{links}</div>",
+        f"<body><p>Top<article><div class=body>{short}</div></article><div class=other><p>{long}</p></div>",
+    )
+    long = long.strip()
+    assert found == [
+        ["Title", "Lead", long], [short, long, short], [long, short], ["Title", long], ["Title", "Lead", long], [short, long]
+    ]
+
+
 def test_archives_round_trip(spark):
     folder = run_folder(spark, "archives")
     page_archive.write_archives(pages(spark), folder)
