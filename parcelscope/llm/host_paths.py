@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,9 +30,11 @@ RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
 LEFT_OUT = set(
-    "nav header footer aside form script style noscript template title head button select option textarea input "
+    "script style noscript template title head button select option textarea input "
     "iframe svg canvas object menu dialog video audio".split()
 )
+# Elements that surround an article, unless they hold it.
+AROUND = set("nav header footer aside form".split())
 # Words in a class, id or role that mark what surrounds an article.
 SURROUNDINGS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|widget|header|masthead|"
@@ -39,6 +42,8 @@ SURROUNDINGS = re.compile(
     r"related|recommended|comments?|replies|disqus|pagination|pager|toolbar|contentinfo|complementary|navigation)(?:$|[\s_-]|\d)",
     re.I,
 )
+# Names such as has-sidebar or fixed-header tell how an element is laid out, not what it is.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without|fixed)[_-][\w-]*", re.I)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Words in a class, id or role that mark what holds a whole article.
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story)(?:$|[\s_-]|\d)", re.I)
@@ -53,22 +58,31 @@ CLOSES = {
 }
 # The host's path misses a page's article if it leads to less than one part in so many of the text.
 SMALL_PART = 4
+# An element with more than this share of a page's text holds nearly all of it.
+NEARLY_ALL = 0.9
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     tag: str
     path: str
     left_out: bool
     content: bool = False
+    linked: bool = False
+    heading: bool = False
+    # The containers around its text, itself included, innermost last.
+    containers: tuple[Element, ...] = ()
+    # Those of the elements around it, and itself, that look like surroundings.
+    doubtful: tuple[Element, ...] = ()
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     """A piece of text between block borders, with the containers around it, innermost last."""
 
-    containers: list[Element]
-    text: list[str] = field(default_factory=list)
+    containers: tuple[Element, ...]
+    pieces: list[tuple[str, Element]] = field(default_factory=list)
+    text: str = ""
     linked: int = 0
     heading: bool = False
 
@@ -77,6 +91,17 @@ def _general(tag: str, classes: str) -> str:
     return ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in classes.split())])
 
 
+@lru_cache(1000)
+def _traits(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """A start tag's name in paths (empty if no container), and whether it is left out, named like surroundings or like content."""
+    named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
+    signs = " ".join(named.get(k, "") for k in ("class", "id", "role"))
+    hidden = named.get("aria-hidden") == "true" or re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes) or HIDDEN.search(named.get("style", ""))
+    content = tag in ("article", "main") or (tag in ("div", "section", "td") and bool(CONTENT.search(signs)))
+    name = _general(tag, named.get("class", "")) if tag in CONTAINERS else ""
+    return name, tag in LEFT_OUT or bool(hidden), bool(SURROUNDINGS.search(LAYOUT.sub("", signs))), content
+
+
 def _close(stack: list[Element], tags: set[str], within: set[str]) -> None:
     for i in range(len(stack) - 1, 0, -1):
         if stack[i].tag in tags:
@@ -86,25 +111,47 @@ def _close(stack: list[Element], tags: set[str], within: set[str]) -> None:
             return
 
 
+def _surroundings(found: list[Block], landmarks: list[Element]) -> set[Element]:
+    """The doubtful elements that do not hold the page's article.
+
+    One that does holds a main element or the first heading, or more text than
+    stands outside all doubtful ones: then together with an article or heading, or
+    on a page that has neither, if nearly all the text is in it.
+    """
+    sizes: dict[Element, int] = defaultdict(int)
+    clear = total = 0
+    for block in found:
+        for text, element in block.pieces:
+            size = 0 if element.linked else len(text)
+            total += size
+            clear += 0 if element.doubtful else size
+            for e in element.doubtful:
+                sizes[e] += size
+    headings = [e for e in landmarks if e.tag == "h1"]
+    holding = {d for e in [*headings[:1], *(e for e in landmarks if e.tag == "main")] for d in e.doubtful}
+    near = {d for e in landmarks for d in e.doubtful}
+    for e, size in sizes.items():
+        if (e in near and size > clear) or (not landmarks and size > NEARLY_ALL * total):
+            holding.add(e)
+    return sizes.keys() - holding
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks outside menus, adverts and the like, in page order, white space joined."""
     stack = [Element("", "", False)]
-    found = [Block([])]
+    found = [Block(())]
+    landmarks: list[Element] = []
     at = 0
 
     def add(text: str) -> None:
         if text and not stack[-1].left_out:
-            found[-1].text.append(text)
-            if any(e.tag == "a" for e in stack):
-                found[-1].linked += len(text)
-            found[-1].heading |= any(e.tag == "h1" for e in stack)
+            found[-1].pieces.append((text, stack[-1]))
 
     def begin_block() -> None:
-        containers = [e for e in stack if e.tag in CONTAINERS]
-        if found[-1].text:
-            found.append(Block(containers))
+        if found[-1].pieces:
+            found.append(Block(stack[-1].containers))
         else:
-            found[-1].containers = containers
+            found[-1].containers = stack[-1].containers
 
     while match := MARKUP.search(page, at):
         add(html.unescape(page[at : match.start()]))
@@ -123,17 +170,21 @@ def blocks(page: str) -> list[Block]:
         if tag in BLOCKS:
             _close(stack, *CLOSES.get(tag, ({"p"}, CONTAINERS)))
         if tag not in VOID:
-            named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-            signs = " ".join(named.get(k, "") for k in ("class", "id", "role"))
-            hidden = named.get("aria-hidden") == "true" or re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes) or HIDDEN.search(named.get("style", ""))
-            out = stack[-1].left_out or tag in LEFT_OUT or bool(hidden)
-            out = out or (tag not in ("html", "body", "main", "article") and bool(SURROUNDINGS.search(signs)))
-            path = stack[-1].path
-            if tag in CONTAINERS:
-                path = f"{path}>{_general(tag, named.get('class', ''))}"
+            name, hidden, around, content = _traits(tag, attributes)
             if not attributes.endswith("/") or tag in BLOCKS:
-                content = tag in ("article", "main") or (tag in ("div", "section", "td") and bool(CONTENT.search(signs)))
-                stack.append(Element(tag, path, out, content))
+                above = stack[-1]
+                element = Element(
+                    tag, f"{above.path}>{name}" if name else above.path, above.left_out or hidden, content,
+                    above.linked or tag == "a", above.heading or tag == "h1", above.containers, above.doubtful,
+                )
+                if name:
+                    element.containers += (element,)
+                if tag in AROUND or (around and tag not in ("html", "body", "main", "article")):
+                    element.doubtful += (element,)
+                # A reader's remark can be an article element too, but is not the page's article.
+                if tag in ("main", "h1", "article") and not element.left_out and not (around and tag == "article"):
+                    landmarks.append(element)
+                stack.append(element)
         if tag in RAW:
             end = RAW[tag].search(page, at)
             at = end.start() if end else len(page)
@@ -142,8 +193,12 @@ def blocks(page: str) -> list[Block]:
     # An unfinished tag at the end of a cut page is no text.
     rest = page[at:]
     add(html.unescape(re.sub(r"<[!/a-zA-Z][^<]*\Z", "", rest)))
+    dropped = _surroundings(found, landmarks)
     for block in found:
-        block.text = " ".join("".join(block.text).split())
+        kept = [(text, e) for text, e in block.pieces if not e.doubtful or dropped.isdisjoint(e.doubtful)]
+        block.text = " ".join("".join([text for text, _ in kept]).split())
+        block.linked = sum([len(text) for text, e in kept if e.linked])
+        block.heading = any([e.heading for _, e in kept])
     return [b for b in found if b.text]
 
 

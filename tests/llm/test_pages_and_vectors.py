@@ -55,6 +55,21 @@ def test_whole_article_around_the_common_container(spark):
     ]
 
 
+def test_layout_wrappers_keep_their_article(spark):
+    long = "Long text goes on. " * 50
+    remarks = f"<div class=comments><article class=comment>{long * 2}</article></div>"
+    found = article_texts(
+        spark,
+        f"<body><div class='content has-sidebar'><p>{long}</p><div class=sidebar>Side</div></div>",
+        f"<body><div class='layout no-sidebar'><h2>Part</h2><p>{long}</p></div>",
+        f"<body><div class='page header-2'><article><p>{long}</p><p class=share>Share</p></article></div>{remarks}",
+        f"<body><form id=search><nav>Menu</nav><div class=x><p>{long}</p></div></form><footer>End</footer>",
+        f"<body><article><header><h1>Title</h1></header><p>{long}</p></article>{remarks}<header>Top</header>",
+    )
+    long = long.strip()
+    assert found == [[long], ["Part", long], [long], [long], ["Title", long]]
+
+
 def test_archives_round_trip(spark):
     folder = run_folder(spark, "archives")
     page_archive.write_archives(pages(spark), folder)
