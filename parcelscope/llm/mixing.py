@@ -6,9 +6,11 @@ to the others by weight, again and again, until none is above its cap.  A source
 whose target is 1.4 times its size then gives each document once and a seeded
 choice of documents a second time.
 
-The choice is an order by seeded hash, cut where the sizes reach the target.  To
-find the cut no source is gathered or sorted as a whole: sizes are summed for
-ranges of the hash first, and only the range that holds the cut is sorted.
+The choice follows an order by seeded hash and passes over only what no longer
+fits.  It is made of spans: documents that fit are taken up to the first one that
+does not, then those behind it that fit what is still open, until none does.  To
+find the end of a span no source is gathered or sorted as a whole: sizes are summed
+for ranges of the hash first, and only the range that holds the end is sorted.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from parcelscope.llm.text_statistics import word_count
 
 # Places are 63-bit; their upper 12 bits name a range.
 RANGE_SHIFT = 51
-# Documents looked up one by one to fill what the cut leaves open.
-FILLERS = 3
+# Documents placed between the first two, both excluded, with sizes between the last two.
+SPANS = "array<struct<after: bigint, before: bigint, least: bigint, most: double>>"
 
 
 def cycled_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
@@ -61,48 +63,59 @@ def plan_mix(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """How each source's documents are repeated to come near its target.
 
     ``sized`` has (source, size, place); ``sources`` has a ``target`` for each
-    source.  Adds ``whole`` (repetitions of every document), ``cut`` (documents
-    placed before it get one more) and ``extra`` (places that also do).
+    source.  Adds ``whole`` (repetitions of every document) and ``spans`` (of the
+    documents that get one more).
     """
     plan = sources.withColumnRenamed("source", "s").withColumn(
         "whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     ).withColumn("open", F.col("target") - F.col("whole") * F.col("source_size"))
-    same = F.col("source").eqNullSafe(F.col("s"))
-
-    ranged = sized.withColumn("range", F.shiftright("place", RANGE_SHIFT))
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    summed = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
-    summed = summed.withColumn("before", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
-    at = summed.join(plan.select("s", "open"), same).where("open > 0 AND before <= open AND open < before + range_size")
-    at = stored(at.select("s", F.col("range").alias("at"), "before", "open"), "mix")
-
-    # Only the range that holds the cut is sorted; rows at one place go together.
-    inside = ranged.join(at, same & (F.col("range") == F.col("at")))
-    inside = inside.withColumn("upto", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("place")))
+    plan = plan.withColumns({
+        "after": F.lit(-1).cast("bigint"), "least": F.lit(0).cast("bigint"),
+        "spans": F.array().cast(SPANS), "done": ~F.coalesce(F.col("open") > 0, F.lit(False)),
+    })
+    plan = stored(plan, "mix")
+    while not plan.where("NOT done").isEmpty():
+        plan = stored(_with_next_span(sized, plan), "mix")
+    return plan.drop("open", "after", "least", "done").withColumnRenamed("s", "source")
+
+
+def _with_next_span(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """The plan with one more span for each source that is not done."""
+    searched = plan.where("NOT done").select("s", "open", "after", "least")
+    fitting = sized.join(F.broadcast(searched), F.col("source").eqNullSafe(F.col("s"))).where(
+        "place > after AND size BETWEEN least AND open"
+    ).select("source", "size", "place", F.shiftright("place", RANGE_SHIFT).alias("range"), "open")
+
+    upto = F.sum("range_size").over(Window.partitionBy("source").orderBy("range"))
+    summed = fitting.groupBy("source", "range", "open").agg(F.sum("size").alias("range_size")).withColumn("upto", upto)
+    at = summed.withColumn("start", F.col("upto") - F.col("range_size")).where("start <= open AND open < upto")
+    at = stored(at.select(F.col("source").alias("t"), F.col("range").alias("at"), "start"), "mix")
+
+    # Only the range that holds the end is sorted; rows at one place go together.
+    inside = fitting.join(F.broadcast(at), F.col("source").eqNullSafe(F.col("t")) & (F.col("range") == F.col("at")))
+    inside = inside.withColumn("upto", F.col("start") + F.sum("size").over(Window.partitionBy("source").orderBy("place")))
     over = F.col("upto") > F.col("open")
-    cut = inside.groupBy(F.col("s").alias("t")).agg(
-        F.min(F.when(over, F.col("place"))).alias("cut"),
-        F.coalesce(F.max(F.when(~over, F.col("upto"))), F.first("before")).alias("taken"),
+    ends = inside.groupBy("t").agg(
+        F.min(F.when(over, F.col("place"))).alias("end"),
+        F.coalesce(F.max(F.when(~over, F.col("upto"))), F.first("start")).alias("taken"),
     )
-    plan = plan.join(cut, F.col("s").eqNullSafe(F.col("t")), "left").select(
-        *plan.drop("open").columns, "cut", (F.col("open") - F.col("taken")).alias("open"),
-        F.array().cast("array<bigint>").alias("extra"),
-    )
-    for _ in range(FILLERS):
-        plan = stored(plan, "mix")
-        # The largest document not chosen so far that still fits.
-        fits = sized.join(plan.select("s", "cut", "open", "extra"), same).where(
-            "place >= cut AND size > 0 AND size <= open AND NOT array_contains(extra, place)"
-        )
-        best = fits.groupBy(F.col("s").alias("t")).agg(F.max(F.struct("size", "place")).alias("best"))
-        plan = plan.join(best, F.col("s").eqNullSafe(F.col("t")), "left").select(
-            *plan.drop("open", "extra").columns,
-            (F.col("open") - F.coalesce("best.size", F.lit(0))).alias("open"),
-            F.when(F.col("best").isNull(), F.col("extra")).otherwise(
-                F.array_append("extra", F.col("best.place"))
-            ).alias("extra"),
-        )
-    return stored(plan.drop("open").withColumnRenamed("s", "source"), "mix")
+    span = F.struct("after", F.col("end").alias("before"), "least", F.col("open").alias("most"))
+    left = F.col("open") - F.col("taken")
+    return plan.join(ends, F.col("s").eqNullSafe(F.col("t")), "left").withColumns({
+        "spans": F.when(F.col("done"), F.col("spans")).otherwise(F.concat("spans", F.array(span).cast(SPANS))),
+        # Without an end, all that fits is taken.
+        "done": F.col("done") | F.col("end").isNull() | (left < 1),
+        "open": left, "after": F.col("end"), "least": F.lit(1).cast("bigint"),
+    }).select(*plan.columns)
+
+
+def _times(whole: Column, spans: Column, place: Column, size: Column) -> Column:
+    """Repetitions of a document."""
+
+    def holds(span: Column) -> Column:
+        return (place > span["after"]) & (span["before"].isNull() | (place < span["before"])) & size.between(span["least"], span["most"])
+
+    return whole + F.exists(spans, holds).cast("int")
 
 
 def _placed(documents: DataFrame, size: Column, seed: int) -> DataFrame:
@@ -114,9 +127,8 @@ def _placed(documents: DataFrame, size: Column, seed: int) -> DataFrame:
 def _repetitions(placed: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``times`` and the plan's columns to each document."""
     plan = plan.withColumnRenamed("source", "s")
-    chosen = (F.col("place") < F.col("cut")) | F.array_contains("extra", F.col("place"))
     return placed.join(plan, placed["source"].eqNullSafe(plan["s"])).withColumn(
-        "times", F.col("whole") + F.coalesce(chosen.cast("int"), F.lit(0))
+        "times", _times(*map(F.col, ("whole", "spans", "place", "size")))
     )
 
 
@@ -152,10 +164,10 @@ def mix(
     names = documents.columns
     narrow = _placed(documents.select("doc_id", "text", "source"), word_count(F.col("text")), seed).drop("text")
     plan = _plan(stored(narrow, "sizes"), weights, share, max_epochs).select(
-        F.col("source").alias("source__"), *[F.col(c).alias(f"{c}__") for c in ("whole", "cut", "extra")]
+        F.col("source").alias("source__"), *[F.col(c).alias(f"{c}__") for c in ("whole", "spans")]
     )
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
-    chosen = (place < F.col("cut__")) | F.array_contains("extra__", place)
-    times = F.col("whole__") + F.coalesce(chosen.cast("int"), F.lit(0))
-    rows = documents.join(plan, documents["source"].eqNullSafe(plan["source__"])).withColumn("times__", times)
+    sized = documents.withColumns({"place__": place, "size__": F.coalesce(word_count(F.col("text")), F.lit(0))})
+    times = _times(*map(F.col, ("whole__", "spans__", "place__", "size__")))
+    rows = sized.join(plan, sized["source"].eqNullSafe(plan["source__"])).withColumn("times__", times)
     return rows.withColumn("copy__", F.explode(F.array_repeat(F.lit(0), F.col("times__")))).select(*names)

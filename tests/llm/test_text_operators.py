@@ -144,6 +144,22 @@ def test_mix_reaches_targets(spark):
     assert mixing.mixed_sizes(documents.limit(0), (1.0,), 1.5).count() == 0
 
 
+def test_mix_passes_over_only_what_does_not_fit(spark):
+    draw = random.Random(3)
+    sizes = {"a": [40] * 300 + [20_000], None: [draw.randrange(400) for _ in range(300)] + [30_000]}
+    rows = [(source, size, draw.randrange(2**63)) for source, listed in sizes.items() for size in listed]
+    sized = spark.createDataFrame(rows, "source string, size bigint, place bigint")
+    targets = {source: 1.5 * sum(listed) for source, listed in sizes.items()}
+    sources = [(source, sum(listed), targets[source]) for source, listed in sizes.items()]
+    plan = mixing.plan_mix(sized, spark.createDataFrame(sources, "source string, source_size bigint, target double"))
+    found = {r.place: r.times for r in mixing._repetitions(sized, plan).collect()}
+    left = {source: targets[source] - sum(listed) for source, listed in sizes.items()}
+    for source, size, place in sorted(rows, key=lambda r: r[2]):
+        fits = size <= left[source]
+        left[source] -= size * fits
+        assert size == 0 or found[place] == 1 + fits
+
+
 def test_toxicity_tolerates_inserted_letters():
     # Made-up insults in made-up prose.
     texts = [prose(i) + (f" {('blorgh', 'snarkle')[i % 2]} " + prose(i + 999) if i % 4 < 2 else "") for i in range(200)]
