@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm import (
-    decision_list, hilbert_search, host_paths, mixing, ordinal_grades, page_archive, simhash, string_kernel, token_counts, word_bpe,
+    context_tree, decision_list, hilbert_search, host_paths, mixing, ordinal_grades, page_archive, simhash, string_kernel, token_counts, word_bpe,
 )
 from parcelscope.session import run_folder
 
@@ -32,9 +32,13 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _checksum(doc_id: str = "doc_id"):
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary"))
+
+
 def is_held_out(doc_id: str = "doc_id"):
     """A fifth of the documents, by checksum of the id, whose labels no model learns from."""
-    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    return _checksum(doc_id) % 5 == 0
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -108,3 +112,11 @@ def page_archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors by cosine of every embedding whose vec_id is divisible by 50."""
     return hilbert_search.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under a byte model and a word model of six sevenths of the corpus."""
+    held_out = _checksum() % 7 == 2
+    documents = _table(spark, root, "documents")
+    scores = context_tree.with_scores(documents, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
