@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm import (
-    context_tree, decision_list, hilbert_search, host_paths, mixing, ordinal_grades, page_archive, simhash, string_kernel, token_counts, word_bpe,
+    context_tree, decision_list, hilbert_search, host_paths, mixing, ordinal_grades, page_archive, simhash, string_kernel, token_counts, whitening, word_bpe,
 )
 from parcelscope.session import run_folder
 
@@ -120,3 +120,28 @@ def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     scores = context_tree.with_scores(documents, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight directions in which all embeddings differ most, each with variance one.
+
+    Entries are rounded to whole numbers first, so that sums and deviations are exact;
+    a deviation beyond 64 bits is null.
+    """
+    finite = _table(spark, root, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    whole = finite.select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")) + 100_000).alias("embedding")
+    )
+    model = whitening.fit(whole)
+    dimensions = len(model.mean) if model else 0
+    count, *sums = whole.agg(F.count("*"), *[F.sum(F.get("embedding", i)) for i in range(dimensions)]).first()
+    apart = F.zip_with(
+        "embedding", F.array(*[F.lit(s).cast("bigint") for s in sums]), lambda x, s: (count * x - s).cast("decimal(19,0)")
+    )
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    error = whitening.identity_error(whole, model, 8) if model else 0.0
+    rows = whole.withColumn("deviation", deviation.try_cast("bigint"))
+    return whitening.whiten(rows, model).select(
+        "vec_id", "component", F.lit(count).cast("bigint").alias("n"), "deviation", "whitened", "explained",
+        F.lit(error).alias("identity_error"),
+    )
