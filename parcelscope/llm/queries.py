@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm import (
-    context_tree, decision_list, hilbert_search, host_paths, mixing, ordinal_grades, page_archive, simhash, string_kernel, token_counts, whitening, word_bpe,
+    context_tree, decision_list, hilbert_search, host_paths, mixing, ordinal_grades, page_archive, phrases, simhash, string_kernel, token_counts, whitening, word_bpe,
 )
 from parcelscope.session import run_folder
 
@@ -145,3 +145,8 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
         "vec_id", "component", F.lit(count).cast("bigint").alias("n"), "deviation", "whitened", "explained",
         F.lit(error).alias("identity_error"),
     )
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The best 2,000 phrases of each language among those that occur at least 100 times."""
+    return phrases.mine_phrases(_table(spark, root, "documents"))
