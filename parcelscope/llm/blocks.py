@@ -50,7 +50,7 @@ def in_blocks(
     spark = texts.sparkSession
     layout = f"block bigint, {own}, {keys}"
     schema = spark.createDataFrame([], layout).toArrow().schema
-    told = stored(texts.mapInArrow(cut, layout), "blocks")
+    told = stored(texts.mapInArrow(cut, layout), "blocks", "zstd")
     names = [f for f in told.columns if f not in ("block", *columns)]
     # The new name lets a caller group both by block and bring them together.
     asked = told.where("text IS NULL").select(F.col("block").alias("block"), *names)

@@ -6,14 +6,17 @@ the contexts of all lengths are mixed with the weights that their success on the
 training texts earned.  The score is the log10 probability of a text; divided by
 its bytes it is a code length.
 
-The tree is a set of tables, one for each context length, made by grouping: a
-node's key is the context's bytes (nearest lowest) above the bits told so far.
-Texts then meet just the predictions that they need, block by block.
+The tree is a set of tables, one for each context length: a node's key is the
+context's bytes (nearest lowest) above the bits told so far.  The longest contexts,
+by far the most, stay in bytes and are split into bits only inside tasks, which
+hold all contexts that share all but their last byte.  Texts then meet just the
+predictions that they need, block by block.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from math import log, pi
 
 import numpy as np
@@ -27,6 +30,9 @@ from parcelscope.llm.storage import stored
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 END = b"\n"
+# More words and contexts recur within a large block; the texts in it are worked through in slices.
+BLOCK_BYTES = 32_000_000
+LOG_PI, HALF_LOG_TWO_PI = log(pi), 0.5 * log(2 * pi)
 
 
 def spelled(text: bytes) -> bytes:
@@ -47,59 +53,81 @@ def contexts(texts: list[bytes], depth: int) -> np.ndarray:
     return keys[is_text[depth:]]
 
 
-def log_gamma(z: Column) -> Column:
-    """The natural logarithm of the gamma function for ``z`` above zero."""
-    steps = F.lit(1.0)
-    for i in range(8):
+def slices(texts: list[bytes], limit: int = 4_000_000) -> Iterator[list[bytes]]:
+    """The texts in runs of about ``limit`` bytes; a longer text is a run of its own."""
+    runs = np.cumsum([len(text) for text in texts]) // limit
+    starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
+    return (texts[start:end] for start, end in zip(starts, [*starts[1:], len(texts)]))
+
+
+def summed(keys: np.ndarray, *numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct keys with the sums of their numbers."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[new], *[np.add.reduceat(x[order], new) if len(new) else x for x in numbers]
+
+
+def log_gamma(z, log):
+    """The natural logarithm of the gamma function for ``z`` above zero (a column or an array)."""
+    steps, far = z, z + 8
+    for i in range(1, 8):
         steps = steps * (z + i)
-    far = z + 8
-    series = 1 / (12 * far) - 1 / (360 * far**3) + 1 / (1260 * far**5)
-    # Without the shift, large counts keep the product above finite.
-    shifted = (far - 0.5) * F.log(far) - far + 0.5 * log(2 * pi) + series - F.log(steps)
-    return F.when(z < 1e6, shifted).otherwise((z - 0.5) * F.log(z) - z + 0.5 * log(2 * pi) + 1 / (12 * z))
+    series = 1 / (12 * far) - 1 / (360 * far * far * far) + 1 / (1260 * far * far * far * far * far)
+    return (far - 0.5) * log(far) - far + HALF_LOG_TWO_PI + series - log(steps)
 
 
-def estimate(zeros: Column, ones: Column) -> Column:
+def estimate(zeros, ones, log):
     """The log probability that a Krichevsky-Trofimov estimator gives to so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - log(pi)
-
-
-def _told_bits(contexts_seen: DataFrame) -> DataFrame:
-    """Eight rows for each context: the node before each bit of its byte, and the bit."""
-    byte = F.col("context").bitwiseAND(255)
-    step = F.explode(F.array(*[
-        F.struct(F.shiftright(byte + 256, i + 1).alias("told"), F.shiftright(byte, i).bitwiseAND(1).alias("bit"))
-        for i in range(8)
-    ]))
-    return contexts_seen.select("*", step.alias("step")).select(
-        *contexts_seen.columns, (F.col("context") - byte + F.col("step.told")).alias("node"), F.col("step.bit").alias("bit")
-    )
+    return log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log) - log_gamma(zeros + ones + 1.0, log) - LOG_PI
+
+
+def _bits(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each context and each of its byte's eight bits: the node before the bit, and the bit."""
+    byte, steps = (seen & 255)[:, None], np.arange(8)
+    return seen[:, None] - byte + (byte + 256 >> steps + 1), byte >> steps & 1
+
 
+def _longest(seen: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes of the longest contexts with their zeros and ones."""
+    nodes, bits = _bits(seen)
+    times = np.repeat(times, 8)
+    return summed(nodes.ravel(), times * (1 - bits.ravel()), times * bits.ravel())
 
-def predictions(counted: DataFrame, depth: int) -> DataFrame:
-    """The log10 chance of each byte in its context.
+
+def predictions(counted: DataFrame, depth: int, task_contexts: int = 500_000) -> DataFrame:
+    """The log10 chance of each byte in its context of one byte or more.
 
     ``counted`` has ``context`` (as ``contexts`` makes it) and ``n``, how often
     the training texts hold it.  Contexts with n = 0 get predictions too: they
     change no other.
     """
-    ones = F.sum(F.col("n") * F.col("bit")).alias("ones")
-    zeros = F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros")
-    nodes = _told_bits(counted).groupBy("node").agg(zeros, ones, F.lit(None).cast("double").alias("below"))
+    shared = (1 << 8 * depth) - 1
+    groups = counted.count() // task_contexts + 1
+
+    def group(context: str) -> Column:
+        """Contexts that differ in their farthest byte or the byte told are in one group."""
+        return F.pmod(F.xxhash64(F.shiftright(F.col(context).bitwiseAND(shared), 8)), F.lit(groups)).alias("share")
+
+    def fold(part: pa.Table) -> pa.Table:
+        nodes, zeros, ones = _longest(part["context"].to_numpy(), part["n"].to_numpy())
+        node, zeros, ones, below = summed(nodes & shared, zeros, ones, estimate(zeros, ones, np.log))
+        return pa.table({"node": node, "zeros": zeros, "ones": ones, "below": below})
+
+    counted = counted.select(group("context"), "context", "n")
+    nodes = counted.groupBy("share").applyInArrow(fold, "node bigint, zeros bigint, ones bigint, below double")
     levels = []
-    for length in range(depth, -1, -1):
+    for length in range(depth - 1, -1, -1):
         # Half the weight is the node's own estimate, half is its longer contexts'.
-        nodes = stored(nodes.withColumn("own", estimate(F.col("zeros"), F.col("ones"))), "contexts")
+        nodes = stored(nodes.withColumn("own", estimate(F.col("zeros"), F.col("ones"), F.log)), "contexts")
         levels.append(nodes)
-        gap = F.abs(F.col("own") - F.col("below"))
-        weighted = F.greatest("own", "below") + F.log1p(F.exp(-gap)) - log(2)
-        shorter = F.col("node").bitwiseAND((1 << 8 * length) - 1)
-        nodes = nodes.groupBy(shorter.alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum(F.coalesce(weighted, "own")).alias("below")
+        weighted = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below")))) - log(2)
+        nodes = nodes.groupBy(F.col("node").bitwiseAND((1 << 8 * length) - 1).alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum(weighted).alias("below")
         )
 
     one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    share = F.when(F.col("below").isNull(), 1.0).otherwise(1 / (1 + F.exp(F.col("below") - F.col("own"))))
+    share = 1 / (1 + F.exp(F.col("below") - F.col("own")))
     mixed = levels[-1].select("node", (share * one).alias("chance"), (1 - share).alias("left"))
     for length, level in enumerate(reversed(levels[:-1]), 1):
         above = mixed.select(F.col("node").alias("shorter"), F.col("chance").alias("so_far"), F.col("left").alias("open"))
@@ -107,9 +135,19 @@ def predictions(counted: DataFrame, depth: int) -> DataFrame:
         mixed = level.withColumn("shorter", shorter).join(above, "shorter").select(
             "node", (F.col("so_far") + F.col("open") * share * one).alias("chance"), (F.col("open") * (1 - share)).alias("left")
         )
-    told = _told_bits(counted.select("context")).join(mixed, "node")
-    chance = F.when(F.col("bit") == 1, F.col("chance")).otherwise(1 - F.col("chance"))
-    return told.groupBy("context").agg(F.sum(F.log10(chance)).alias("log_chance"))
+
+    def finish(part: pa.Table, above: pa.Table) -> pa.Table:
+        seen = part["context"].to_numpy()
+        nodes, zeros, ones = _longest(seen, part["n"].to_numpy())
+        places = pd.Index(above["node"].to_numpy()).get_indexer(nodes & shared)
+        chance = above["chance"].to_numpy()[places] + above["left"].to_numpy()[places] * (ones + 0.5) / (zeros + ones + 1)
+        told, bits = _bits(seen)
+        found = chance[np.searchsorted(nodes, told)]
+        return pa.table({"context": seen, "log_chance": np.log10(np.where(bits == 1, found, 1 - found)).sum(1)})
+
+    return counted.groupBy("share").cogroup(mixed.select(group("node"), "*").groupBy("share")).applyInArrow(
+        finish, "context bigint, log_chance double"
+    )
 
 
 def with_scores(documents: DataFrame, learns: Column, depth: int = 5) -> DataFrame:
@@ -121,35 +159,41 @@ def with_scores(documents: DataFrame, learns: Column, depth: int = 5) -> DataFra
     Returns doc_id, n_tokens (words and the end), n_known (tokens that the
     training texts hold), train_tokens, base_score (by word counts, one added to
     each), score, and bits_per_byte, the code length.  Without training texts
-    every bit has the chance one half.
+    every bit has the chance one half.  ``depth`` is 1 to 6 bytes.
     """
     texts = documents.select(
         "doc_id", F.coalesce(learns, F.lit(False)).alias("learns"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
 
     def list_keys(block: pa.RecordBatch) -> dict[str, pa.Array]:
-        spelled_out = [spelled(text) for text in block["text"].to_pylist()]
-        learned = [text for text, learn in zip(spelled_out, block["learns"].to_pylist()) if learn]
-        known: Counter[bytes] = Counter({END: len(learned)})
-        for text in learned:
-            known.update(text.split())
-        new = set().union(*(text.split() for text in spelled_out)) - known.keys()
-        seen = np.sort(contexts(spelled_out, depth))
-        seen = seen[np.diff(seen, prepend=-1) != 0]
-        taught = np.sort(contexts(learned, depth)) if learned else np.zeros(0, np.int64)
-        times = np.searchsorted(taught, seen, "right") - np.searchsorted(taught, seen, "left")
+        known: Counter[bytes] = Counter()
+        new: set[bytes] = set()
+        parts = [(np.zeros(0, np.int64),) * 2]
+        for learn in (True, False):
+            chosen = [spelled(text) for text, own in zip(block["text"].to_pylist(), block["learns"].to_pylist()) if own == learn]
+            for texts in slices(chosen):
+                for text in texts:
+                    known.update(text.split()) if learn else new.update(text.split())
+                seen = contexts(texts, depth)
+                seen.sort()
+                starts = np.flatnonzero(np.diff(seen, prepend=-1))
+                parts.append((seen[starts], np.diff(starts, append=len(seen)) * learn))
+            if learn:
+                known[END] = len(chosen)
+        new -= known.keys()
+        seen, times = summed(*[np.concatenate(x) for x in zip(*parts)])
         return {
             "word": pa.array([*known, *new, *[None] * len(seen)], pa.binary()),
             "context": pa.concat_arrays([pa.nulls(len(known) + len(new), pa.int64()), pa.array(seen)]),
             "n": pa.array([*known.values(), *[0] * len(new), *times.tolist()], pa.int64()),
         }
 
-    blocks, keys = in_blocks(texts, list_keys, "word binary, context bigint, n bigint")
+    blocks, keys = in_blocks(texts, list_keys, "word binary, context bigint, n bigint", BLOCK_BYTES)
     times = F.sum("n").alias("n")
     words = stored(keys.where("n > 0 AND word IS NOT NULL").groupBy("word").agg(times), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     chances = predictions(stored(keys.where("word IS NULL").groupBy("context").agg(times), "contexts"), depth)
-    found = keys.join(words.withColumnRenamed("n", "value"), "word").select(
+    found = keys.where("word IS NOT NULL").join(words.withColumnRenamed("n", "value"), "word").select(
         "block", "word", F.lit(None).cast("bigint").alias("context"), F.col("value").cast("double")
     ).unionByName(keys.where("word IS NULL").join(chances, "context").select(
         "block", F.lit(None).cast("binary").alias("word"), "context", F.col("log_chance").alias("value")
@@ -162,7 +206,8 @@ def with_scores(documents: DataFrame, learns: Column, depth: int = 5) -> DataFra
         places = pd.Index(entries["context"].filter(pa.array(~is_word)).to_numpy())
         spelled_out = [spelled(text) for text in block["text"].to_pylist()]
         lengths = np.array([len(text) for text in spelled_out])
-        log_chances = values[~is_word][places.get_indexer(contexts(spelled_out, depth))]
+        chances = values[~is_word]
+        log_chances = np.concatenate([chances[places.get_indexer(contexts(texts, depth))] for texts in slices(spelled_out)])
         tokens = [[*text.split(), END] for text in spelled_out]
         sizes = np.array([len(words) for words in tokens])
         counts = np.array([known.get(word, 0.0) for words in tokens for word in words])

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from parcelscope.session import run_folder
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
+def stored(table: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``table`` to a fresh shared folder and read it back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
     """
     path = run_folder(table.sparkSession, name)
-    table.write.parquet(path)
+    table.write.option("compression", codec).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

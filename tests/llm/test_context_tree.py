@@ -84,7 +84,7 @@ def brute_log10(text, counts, depth):
     return total
 
 
-@pytest.mark.parametrize("depth", [0, 2, 3])
+@pytest.mark.parametrize("depth", [1, 2, 3])
 def test_scores_match_the_definition(spark, depth):
     rows = ROWS[:6] + [(None, "catcat", True, 9)]
     found = context_tree.with_scores(spark.createDataFrame(rows, COLUMNS), F.col("learns"), depth).collect()
