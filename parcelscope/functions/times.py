@@ -38,7 +38,7 @@ def day_key(c: Column | str) -> Column:
 
 def parse_day_key(c: Column | str) -> Column:
     """A ``yyyyMMdd`` key back to a date (null when malformed)."""
-    return F.to_date(_col(c), "yyyyMMdd")
+    return F.try_to_date(_col(c), "yyyyMMdd")
 
 
 def as_date(value: str | dt.date) -> dt.date:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from parcelscope.functions.times import utc_date_of_ms
+from parcelscope.functions.times import MS_PER_DAY, floor_div
 from parcelscope.operators.parcels import scan_replay_dedup
 from parcelscope.operators.waybills import latest_waybill
 from parcelscope.plans.lake import Lake
@@ -39,12 +39,13 @@ def journey_audit(spark: SparkSession, root: str) -> DataFrame:
     day is paired with the last scan of the parcel's previous day through a
     compact table of per-day first and last scans (one row per parcel and day,
     built by partial aggregation).  No task has to hold more than one parcel's
-    scans of one day.
+    scans of one day.  Days are plain numbers, so times beyond any date keep
+    their place too.
     """
     rows = (
         scan_replay_dedup(Lake(spark, root).scans())
         .where(F.col("event_ms").isNotNull())
-        .select("parcel_id", "event_ms", "status", utc_date_of_ms("event_ms").alias("d"))
+        .select("parcel_id", "event_ms", "status", floor_div(F.col("event_ms"), MS_PER_DAY).alias("d"))
     )
     in_day = Window.partitionBy("parcel_id", "d").orderBy("event_ms", "status")
     stepped = rows.select(
