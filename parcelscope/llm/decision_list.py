@@ -97,8 +97,10 @@ def _with_bins(labelled: DataFrame) -> tuple[DataFrame, dict[str, list[float]]]:
     return labelled.withColumn("bins", F.expr(f"array({bins})")), limits
 
 
-def _best_condition(rows: DataFrame, limits: dict[str, list[float]]) -> tuple[Condition | None, int]:
-    """The condition with the most gain, and the good rows that it leaves.
+def _best_condition(
+    rows: DataFrame, limits: dict[str, list[float]], barred: set[tuple[str, bool]]
+) -> tuple[Condition | None, int]:
+    """The condition with the most gain, and the good rows that it leaves; none on a ``barred`` side of a measure.
 
     Of neighbouring thresholds that do equally well, the middle one is taken.
     """
@@ -110,7 +112,7 @@ def _best_condition(rows: DataFrame, limits: dict[str, list[float]]) -> tuple[Co
     for name, candidates in limits.items():
         own = [r for r in counted if r.measure == name]
         totals = {c: sum(r[c] for r in own) for c in ("bad", "good")}
-        for above in (True, False):
+        for above in (side for side in (True, False) if (name, side) not in barred):
             for k, limit in enumerate(candidates):
                 bad, good = (sum(r[c] for r in own if (r.bin > k) == above) for c in ("bad", "good"))
                 new = _gain(bad, good, totals["bad"], totals["good"])
@@ -123,25 +125,29 @@ def _best_condition(rows: DataFrame, limits: dict[str, list[float]]) -> tuple[Co
 
 
 def learn_rules(
-    labelled: DataFrame, max_rules: int = 6, max_conditions: int = 3, min_precision: float = 0.95, min_rows: int = 3
+    labelled: DataFrame, max_conditions: int = 3, min_precision: float = 0.95, min_rows: int = 3
 ) -> list[Rule]:
     """Rules for the rows labelled bad.
 
     ``labelled`` has ``m`` (the struct of measures), ``bad`` (0 or 1) and
     ``part`` (0 to 2; rows of part 0 judge the rules that the others grew).  A
     rule is kept if at least ``min_precision`` of the rows it covers there are
-    bad, so that good texts stay.  Without bad or good rows there are no rules.
+    bad, so that good texts stay.  After one that is not, the next begins with
+    another measure, or another side of it, and the same rows.  Learning ends when
+    no condition tells bad rows from good ones.  Without bad or good rows there are
+    no rules.
     """
     if labelled.select("bad").distinct().count() < 2:
         return []
     binned, limits = _with_bins(labelled)
     left = stored(binned, "binned")
     rules: list[Rule] = []
-    for _ in range(max_rules):
+    barred: set[tuple[str, bool]] = set()
+    while True:
         rule: Rule = ()
         growing = left.where("part <> 0")
         while len(rule) < max_conditions:
-            condition, good = _best_condition(growing, limits)
+            condition, good = _best_condition(growing, limits, set() if rule else barred)
             if condition is None:
                 break
             rule += (condition,)
@@ -150,6 +156,7 @@ def learn_rules(
                 break
         if not rule:
             break
+        start = rule[0]
         judged = left.where("part = 0").agg(*[
             F.sum(F.when(_covers(rule[: k + 1], F.col("m")), value)).alias(f"{name}{k}")
             for k in range(len(rule)) for name, value in (("bad", F.col("bad")), ("all", F.lit(1)))
@@ -160,7 +167,10 @@ def learn_rules(
         rule = tuple(tightest.values())
         if covered[best] >= min_rows and bad[best] >= min_precision * covered[best]:
             rules.append(rule)
-        left = left.where(~_covers(rule, F.col("m")))
+            left = left.where(~_covers(rule, F.col("m")))
+            barred = set()
+        else:
+            barred.add((start.measure, start.above))
     return rules
 
 

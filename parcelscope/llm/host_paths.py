@@ -37,9 +37,9 @@ LEFT_OUT = set(
 AROUND = set("nav header footer aside form".split())
 # Words in a class, id or role that mark what surrounds an article.
 SURROUNDINGS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|widget|header|masthead|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|side|[a-z]+bar|widget|header|masthead|"
     r"footer|cookies?|consent|notices?|alert|popup|modal|overlay|subscribe|newsletter|signup|login|search|share|sharing|social|"
-    r"related|recommended|comments?|replies|disqus|pagination|pager|toolbar|contentinfo|complementary|navigation)(?:$|[\s_-]|\d)",
+    r"related|recommended|comment(?:s|list|area|form|box)?|replies|disqus|pagination|pager|contentinfo|complementary|navigation)(?:$|[\s_-]|\d)",
     re.I,
 )
 # Names such as has-sidebar or fixed-header tell how an element is laid out, not what it is.
@@ -56,6 +56,8 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
+# Elements nested deeper than this count as siblings, as in browsers; so broken markup costs no more than its length.
+MAX_DEPTH = 512
 # The host's path misses a page's article if it leads to less than one part in so many of the text.
 SMALL_PART = 4
 # An element with more than this share of a page's text holds nearly all of it.
@@ -99,7 +101,9 @@ def _traits(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     hidden = named.get("aria-hidden") == "true" or re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes) or HIDDEN.search(named.get("style", ""))
     content = tag in ("article", "main") or (tag in ("div", "section", "td") and bool(CONTENT.search(signs)))
     name = _general(tag, named.get("class", "")) if tag in CONTAINERS else ""
-    return name, tag in LEFT_OUT or bool(hidden), bool(SURROUNDINGS.search(LAYOUT.sub("", signs))), content
+    # leftSidebar reads as left-Sidebar.
+    apart = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", signs)
+    return name, tag in LEFT_OUT or bool(hidden), bool(SURROUNDINGS.search(LAYOUT.sub("", apart))), content
 
 
 def _close(stack: list[Element], tags: set[str], within: set[str]) -> None:
@@ -153,7 +157,8 @@ def blocks(page: str) -> list[Block]:
         else:
             found[-1].containers = stack[-1].containers
 
-    while match := MARKUP.search(page, at):
+    last_end = page.rfind(">")
+    while at <= last_end and (match := MARKUP.search(page, at)):
         add(html.unescape(page[at : match.start()]))
         at = match.end()
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3] or ""
@@ -172,6 +177,7 @@ def blocks(page: str) -> list[Block]:
         if tag not in VOID:
             name, hidden, around, content = _traits(tag, attributes)
             if not attributes.endswith("/") or tag in BLOCKS:
+                del stack[MAX_DEPTH:]
                 above = stack[-1]
                 element = Element(
                     tag, f"{above.path}>{name}" if name else above.path, above.left_out or hidden, content,
@@ -190,8 +196,8 @@ def blocks(page: str) -> list[Block]:
             at = end.start() if end else len(page)
         if tag in BLOCKS:
             begin_block()
-    # An unfinished tag at the end of a cut page is no text.
-    rest = page[at:]
+    # An unfinished tag or comment at the end of a cut page is no text.
+    rest = page[at:].split("<!--", 1)[0]
     add(html.unescape(re.sub(r"<[!/a-zA-Z][^<]*\Z", "", rest)))
     dropped = _surroundings(found, landmarks)
     for block in found:

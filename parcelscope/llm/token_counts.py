@@ -48,7 +48,7 @@ def splice(left: list[Token], right: list[Token], text: str) -> int | None:
 def count_in_chunks(text: str, encode: Callable[[str], list[Token]], chunk: int, overlap: int) -> int:
     """The number of tokens of ``text``, from encodings of at most about ``chunk`` characters at a time.
 
-    If no overlap up to a whole chunk can be spliced, the chunk grows instead.
+    If no overlap up to a whole chunk can be spliced, the chunk doubles instead.
     """
 
     def tokens(start: int, end: int) -> list[Token]:
@@ -67,7 +67,7 @@ def count_in_chunks(text: str, encode: Callable[[str], list[Token]], chunk: int,
                     place = None
             width *= 2
         if place is None:
-            end = min(end + chunk, len(text))
+            end = min(2 * end - start, len(text))
             left = tokens(start, end)
             continue
         total += sum(1 for _, begin, _ in left if counted <= begin < place)

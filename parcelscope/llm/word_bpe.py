@@ -14,6 +14,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from parcelscope.llm.long_texts import in_parts
 from parcelscope.llm.recent import Recent
 
 NONE = np.iinfo(np.int64).max
+# Bytes above which a word is merged on its own.
+LONG_WORD = 400
 
 
 def byte_characters() -> list[str]:
@@ -84,16 +87,21 @@ class WordBpe:
     def _ranks(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The rank of each symbol with the next one of its word; NONE if they don't merge."""
         rank = np.full(len(symbols), NONE)
-        if len(symbols) > 1:
-            wanted = symbols[:-1] << 32 | symbols[1:]
-            found = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            rank[:-1] = np.where((self.keys[found] == wanted) & (word[:-1] == word[1:]), self.rank[found], NONE)
+        rank[:-1] = np.where(word[:-1] == word[1:], self._pair_ranks(symbols[:-1], symbols[1:]), NONE)
         return rank
 
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        found = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[found] == wanted, self.rank[found], NONE)
+
     def merge(self, words: list[bytes]) -> list[tuple[list[int], bytes]]:
         """The token ids of each word (not empty), also packed as 32-bit numbers, by merge rounds over all words."""
         if not words:
             return []
+        if any(len(w) > LONG_WORD for w in words):
+            short = iter(self.merge([w for w in words if len(w) <= LONG_WORD]))
+            return [self._merge_long(w) if len(w) > LONG_WORD else next(short) for w in words]
         sizes = np.array([len(w) for w in words])
         symbols = self.inner[np.frombuffer(b"".join(words), np.uint8)]
         ends = np.cumsum(sizes) - 1
@@ -127,6 +135,56 @@ class WordBpe:
             symbols, word = symbols[keep], word[keep]
         return ids
 
+    def _merge_long(self, word: bytes) -> tuple[list[int], bytes]:
+        """As ``merge`` for one long word: a round looks only at pairs next to the last merges."""
+        symbols = self.inner[np.frombuffer(word, np.uint8)]
+        symbols[-1] = self.last[word[-1]]
+        size = len(symbols)
+        # The symbols left are a chain; the last place stands for its end on both sides.
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        rank = np.append(self._ranks(symbols, np.zeros(size)), NONE)
+        symbols = np.append(symbols, 0)
+        waiting: dict[int, list[int]] = {}
+        for place in np.flatnonzero(rank != NONE).tolist():
+            waiting.setdefault(int(rank[place]), []).append(place)
+        lowest = list(waiting)
+        heapify(lowest)
+        while lowest:
+            now = heappop(lowest)
+            place = np.unique(waiting.pop(now))
+            place = place[rank[place] == now]
+            if not len(place):
+                continue
+            if self.at_once[now]:
+                run = np.flatnonzero(np.append(True, after[place[:-1]] != place[1:]))
+                place = place[(np.arange(len(place)) - np.repeat(run, np.diff(np.append(run, len(place))))) % 2 == 0]
+            else:
+                waiting[now] = place[1:].tolist()
+                heappush(lowest, now)
+                place = place[:1]
+            gone = after[place]
+            symbols[place], rank[gone] = self.made[now], NONE
+            after[place] = after[gone]
+            before[after[place]] = place
+            changed = np.unique(np.append(place, before[place]))
+            changed = changed[changed >= 0]
+            following = after[changed]
+            inside = following < size
+            rank[changed] = NONE
+            rank[changed[inside]] = self._pair_ranks(symbols[changed[inside]], symbols[following[inside]])
+            for at, new in zip(changed.tolist(), rank[changed].tolist()):
+                if new != NONE:
+                    if new not in waiting:
+                        heappush(lowest, new)
+                    waiting.setdefault(new, []).append(at)
+        left, at = [], 0
+        after = after.tolist()
+        while at < size:
+            left.append(at)
+            at = after[at]
+        ids = symbols[left]
+        return ids.tolist(), ids.astype("<i4").tobytes()
+
     def _words(self, text: str) -> list[str | int]:
         """The words of a text, and the ids of its special tokens."""
         found: list[str | int] = []

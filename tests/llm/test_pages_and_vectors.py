@@ -1,6 +1,7 @@
 """Page and vector operators on small made-up rows."""
 
 import hashlib
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -70,6 +71,26 @@ def test_layout_wrappers_keep_their_article(spark):
     assert found == [[long], ["Part", long], [long], [long], ["Title", long]]
 
 
+def test_surroundings_in_any_spelling_are_left_out(spark):
+    long = "The article goes on about parcels and post offices. " * 8
+    around = "".join(f"<div class='{name}'><p>Other words.</p></div>" for name in ("commentlist", "leftSidebar", "rightbar", "adBox"))
+    found = article_texts(spark, f"<body>{around}<div class=mainColumn><h1>Title</h1><p>{long}</p></div>{around}")
+    assert found == [["Title", long.strip()]]
+
+
+def test_broken_markup_takes_time_in_proportion():
+    def seconds(page):
+        start = time.process_time()
+        host_paths.blocks(page)
+        return time.process_time() - start
+
+    for piece, times in (('<a "', 40_000), ("<div><p>", 6_000), ("<div><p>word", 6_000), ("<!-- ", 40_000)):
+        assert seconds(piece * times) < 5, piece
+    deep = host_paths.blocks("<div><p>word " * 3000)
+    assert sum(b.text.count("word") for b in deep) == 3000
+    assert [b.text for b in host_paths.blocks("<p>a</p> b <!-- c <b")] == ["a", "b"]
+
+
 def test_archives_round_trip(spark):
     folder = run_folder(spark, "archives")
     page_archive.write_archives(pages(spark), folder)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -98,6 +99,30 @@ def test_spliced_chunks_count_as_the_whole(name):
         assert token_counts.count_in_chunks(text, counter.encode, 2000, 20) == len(counter.encode(text))
 
 
+@pytest.mark.parametrize("letters", ["ab", "aaaab", "thequickbrownfoxé", "a"])
+def test_long_words_merge_as_in_the_library(letters):
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        specification = file.read()
+    draw = random.Random(len(letters))
+    texts = ["".join(draw.choice(letters) for _ in range(size)) for size in (401, 1500, 9000)] + [letters * 2000]
+    library = Tokenizer.from_str(specification)
+    encoded = word_bpe.WordBpe(specification).encode_parts(texts)
+    assert [e[1] for e in encoded] == [" ".join(map(str, library.encode(t, add_special_tokens=False).ids)) for t in texts]
+
+
+def test_unbroken_texts_take_time_in_proportion():
+    draw = random.Random(1)
+    text = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(200_000))
+    with open(tokenizer("word_bpe_49k.json"), "rb") as file:
+        content = file.read()
+    start = time.process_time()
+    (encoded,) = word_bpe.WordBpe(content.decode()).encode_parts([text])
+    merged = time.process_time()
+    counted = token_counts.count_in_chunks(text, token_counts.Counter(".json", content).encode, 4000, 100)
+    assert counted == encoded[0]
+    assert merged - start < 20 and time.process_time() - merged < 20
+
+
 def brute_repeats(words):
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
     inside = {i + k for i in range(len(words) - 7) if windows[tuple(words[i : i + 8])] > 1 for k in range(8)}
@@ -129,6 +154,32 @@ def test_learned_rules_reject_marked_texts(spark):
     assert decision_list.fit_quality_rules(documents, labels.limit(0)) == []
 
 
+def test_every_kind_of_bad_text_is_learned(spark):
+    """Eight kinds of bad rows, made up, and good rows that share the first one's most telling measure."""
+    draw = random.Random(8)
+    names = list(decision_list.MEASURES)
+    kinds = [(name, 9.0) for name in names] + [(name, -9.0) for name in names[:2]]
+    rows = []
+    for i in range(3000):
+        m = {name: draw.uniform(-1, 1) for name in names}
+        kind = i % 12
+        if kind < 8:
+            name, far = kinds[kind]
+            m[name] = far + draw.random()
+        # Half bad: no rule for these is good enough, and other rules must follow it.
+        mixed = kind == 8
+        if mixed:
+            m[names[0]], m[names[1]] = 20 + draw.random(), draw.uniform(-1, 1)
+        rows.append((m, int(kind < 8 or (mixed and draw.random() < 0.8)), i // 12 % 3, kind))
+    layout = "m struct<" + ", ".join(f"{name}: double" for name in names) + ">, bad int, part int, kind int"
+    labelled = spark.createDataFrame(rows, layout)
+    rules = decision_list.learn_rules(labelled.drop("kind"))
+    found = labelled.select("kind", "bad", decision_list.first_match(rules, F.col("m")).alias("rule")).collect()
+    caught = Counter(r.kind for r in found if r.rule)
+    assert all(caught[kind] == 250 for kind in range(8)), caught
+    assert not any(caught[kind] for kind in range(9, 12))
+
+
 def test_mix_reaches_targets(spark):
     documents = table(spark, [prose(i, 5 + i % 50) for i in range(300)] + odd_texts()[:4])
     rows = mixing.mixed_sizes(documents, (5.0, 2.0, 1.0), 1.5).collect()
