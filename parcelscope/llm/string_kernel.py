@@ -2,7 +2,10 @@
 
 Two words are alike if they share runs of three to six letters, also with another
 letter in between (which counts less).  So ``idioot`` stays close to an insult seen
-in training, and so do new endings of a known stem; in ``id*iot`` the sign is ignored.
+in training, and so do new endings of a known stem.  Signs within a word are
+ignored, repeated letters count once, and single letters in a row are one word.
+A word that looks somewhat like an insult is judged again without each of its
+letters, in case one was put in.
 
 A document is toxic if one of its words is, but labels are on documents.
 Training therefore alternates between picking the worst word of each toxic
@@ -32,6 +35,10 @@ RUNS = [
     for skip in skips
 ]
 BUCKET_BITS = 20
+# Words with at least this score are judged again without each of their letters, and must then reach the second.
+DOUBTFUL, CERTAIN = 0.05, 0.9
+# Longer words are no insults with a letter put in.
+LONGEST_WORD = 30
 # Odd numbers that spread letters over the buckets, one for each place of a run, and one to finish.
 MULTIPLIERS = np.array([73856093, 19349663, 83492791, 49979693, 67867979, 86028121], np.uint32)
 SPREAD = np.uint32(2654435761)
@@ -40,15 +47,35 @@ SPREAD = np.uint32(2654435761)
 def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case code points with a space before each text, and where each text begins.
 
-    ASCII punctuation and symbols are left out, so that they disguise no word.
+    Disguises are undone: ASCII punctuation and symbols are left out, a letter
+    repeated at once stands once, and single letters with spaces between are joined.
     """
     joined = " " + " ".join([t.lower() for t in texts])
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
     codes[codes < 32] = 32
     sizes = np.array([len(t.lower()) + 1 for t in texts])
+    begins = np.cumsum(sizes) - sizes
     sign = (codes < 127) & (codes != 32) & ~((codes >= 48) & (codes < 58)) & ~((codes >= 97) & (codes < 123))
-    place = np.cumsum(~sign) - 1
-    return codes[~sign], place[np.cumsum(sizes) - sizes]
+    codes, begins = _without(codes, begins, sign)
+    again = np.append(False, (codes[1:] == codes[:-1]) & (codes[1:] != 32))
+    codes, begins = _without(codes, begins, again)
+    spaces = np.flatnonzero(codes == 32)
+    single = np.diff(np.append(spaces, len(codes))) == 2
+    between = np.zeros(len(codes), bool)
+    between[spaces[1:][single[1:] & single[:-1]]] = True
+    between[begins] = False
+    return _without(codes, begins, between)
+
+
+def _without(codes: np.ndarray, begins: np.ndarray, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points that stay, and where the texts then begin."""
+    return codes[~gone], begins - np.cumsum(gone)[begins]
+
+
+def _words(text: str) -> tuple[np.ndarray, list[str]]:
+    """A text's code points and the words in them."""
+    codes, _ = _codes([text])
+    return codes, codes.tobytes().decode("utf-32-le", "surrogatepass").split(" ")[1:]
 
 
 def _runs(codes: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.float32]]:
@@ -89,8 +116,25 @@ class ToxicWords:
         """The largest word value in each text."""
         codes, begins = _codes(texts)
         values, starts = self.word_scores(codes)
+        if self.slope > 0:
+            low, high = ((np.log(p / (1 - p)) - self.offset) / self.slope for p in (DOUBTFUL, CERTAIN))
+            doubtful = np.flatnonzero((values >= low) & (values < -self.offset / self.slope))
+            values[doubtful] = np.maximum(values[doubtful], self._without_a_letter(codes, starts, doubtful, high))
         return np.maximum.reduceat(values, np.searchsorted(starts, begins))
 
+    def _without_a_letter(self, codes: np.ndarray, starts: np.ndarray, words: np.ndarray, least: float) -> np.ndarray:
+        """The largest value that each of ``words`` has with one inner letter left out, if it is at least ``least``."""
+        found = np.full(len(words), -np.inf, np.float32)
+        ends = np.append(starts[1:], len(codes))
+        sizes = (ends - starts)[words]
+        for size in np.unique(sizes[(sizes > 5) & (sizes <= LONGEST_WORD)]).tolist():
+            own = np.flatnonzero(sizes == size)
+            letters = codes[starts[words[own], None] + np.arange(size)]
+            for gone in range(2, size - 1):
+                values, _ = self.word_scores(np.delete(letters, gone, axis=1).ravel())
+                found[own] = np.maximum(found[own], np.where(values >= least, values, -np.inf))
+        return found
+
     def scores(self, worst: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -30, 30)))
 
@@ -163,13 +207,12 @@ def fit(texts: list[str], toxic: list[bool], landmarks: int = 300, rounds: int =
     if not labels.any() or labels.all():
         return ToxicWords(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 30.0 if len(labels) and labels.all() else -30.0)
     rng = np.random.default_rng(seed)
-    texts = [" ".join(t.lower().split()) for t in texts]
-    clean_words = set().union(*[t.split() for t, label in zip(texts, labels) if not label])
+    told = [_words(t) for t in texts]
+    clean_words = set().union(*[words for (_, words), label in zip(told, labels) if not label])
 
     # To begin with, a run weighs as much as it is more common in toxic documents; one document is no evidence.
     seen = np.zeros((2, 1 << BUCKET_BITS), np.float32)
-    for text, label in zip(texts, labels):
-        codes, _ = _codes([text])
+    for (codes, _), label in zip(told, labels):
         word = np.cumsum(codes == 32)
         seen[int(label), np.concatenate([b[inside] for inside, b, _ in _runs(codes, word)] or [[]]).astype(np.int64)] += 1
     clean, bad = seen / [[(~labels).sum()], [labels.sum()]] + 0.5 / len(labels)
@@ -177,23 +220,20 @@ def fit(texts: list[str], toxic: list[bool], landmarks: int = 300, rounds: int =
     for _ in range(rounds):
         witnesses: set[str] = set()
         others: dict[str, float] = {}
-        for text, label in zip(texts, labels):
-            words = text.split()
-            if not words:
-                continue
-            values = ToxicWords(weights).word_scores(_codes([text])[0])[0]
+        for (codes, words), label in zip(told, labels):
+            values = ToxicWords(weights).word_scores(codes)[0]
             order = np.argsort(-values)
             if label:
-                witnesses.update([w for w in (words[i] for i in order[:20].tolist()) if w not in clean_words][:1])
+                witnesses.update([w for w in (words[i] for i in order[:20].tolist()) if w and w not in clean_words][:1])
             else:
-                others.update((words[i], values[i]) for i in (*order[:3].tolist(), int(rng.integers(len(words)))))
+                others.update((words[i], values[i]) for i in (*order[:3].tolist(), int(rng.integers(len(words)))) if words[i])
         if not witnesses or not others:
             break
         toxic_words, hard = sorted(witnesses), sorted(others, key=lambda w: (-others[w], w))
         marks = [*rng.permutation(toxic_words)[: landmarks // 2].tolist(), *hard[: landmarks // 2]]
         chosen = [*toxic_words, *hard]
         weights = _support_vectors(chosen, np.arange(len(chosen)) < len(toxic_words), marks)
-    model = ToxicWords(weights)
+    model = ToxicWords(weights, 0.0)
     model.slope, model.offset = _scale(model.worst(texts), labels)
     return model
 

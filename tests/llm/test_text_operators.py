@@ -215,8 +215,11 @@ def test_toxicity_tolerates_inserted_letters():
     # Made-up insults in made-up prose.
     texts = [prose(i) + (f" {('blorgh', 'snarkle')[i % 2]} " + prose(i + 999) if i % 4 < 2 else "") for i in range(200)]
     model = string_kernel.fit(texts, [i % 4 < 2 for i in range(200)])
-    held_out = [prose(5001), prose(5002) + " blorgh", prose(5003) + " blo*rgh", prose(5004) + " snarkles", ""]
-    assert (model.scores(model.worst(held_out)) >= 0.5).tolist() == [False, True, True, True, False]
+    disguised = "blorgh blo*rgh snarkles blxorgh bloorrgh snarqkle blorghz".split() + ["b l o r g h", "s n a r k l e"]
+    found = model.scores(model.worst([f"{prose(5002 + i)} {word} {prose(i)}" for i, word in enumerate(disguised)]))
+    assert (found >= 0.5).all(), dict(zip(disguised, found))
+    clean = ["", "a b c d e", "x y z " * 9, "b l u e b i r d s", "a", *[prose(5101 + i, 300) for i in range(20)]]
+    assert (model.scores(model.worst(clean)) < 0.5).all()
 
 
 def test_grades_are_ordered():
