@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from parcelscope.functions.times import MS_PER_DAY, MS_PER_HOUR, key_of, ms_of, ms_to_timestamp, utc_date_of_ms
 from parcelscope.operators.typed import type_scans, type_waybills
@@ -25,7 +26,8 @@ WAYBILL_DAYS = 80
 REPORT = "parcel_id string, status int, event_ms bigint, due_ms bigint"
 
 
-def _on_time(ms: Column) -> Column:
+def on_time(ms: Column) -> Column:
+    """Whether a row landed on the day of its time or up to ``LATE_DAYS`` later."""
     return F.date_diff("day", utc_date_of_ms(ms)).between(0, LATE_DAYS)
 
 
@@ -39,12 +41,12 @@ def start_unregistered_parcels(
     must land in order of their day.
     """
     event, entered = F.col("event_ms"), F.col("entered_ms")
-    scanned = type_scans(spark.readStream.schema(SCAN_SCHEMA).parquet(scans)).where(_on_time(event)).select(
+    scanned = type_scans(spark.readStream.schema(SCAN_SCHEMA).parquet(scans)).where(on_time(event)).select(
         "parcel_id", "status", "event_ms", ms_to_timestamp(event).alias("scanned_at")
     )
     # A waybill without an entry time counts from the start of its landing day.
     entered = F.coalesce(entered, F.unix_date("day").cast("bigint") * MS_PER_DAY)
-    registered = type_waybills(spark.readStream.schema(WAYBILL_SCHEMA).parquet(waybills)).where(_on_time(entered)).select(
+    registered = type_waybills(spark.readStream.schema(WAYBILL_SCHEMA).parquet(waybills)).where(on_time(entered)).select(
         F.col("parcel_id").alias("registered_id"), ms_to_timestamp(entered).alias("entered_at")
     )
     in_time = F.expr(
@@ -66,15 +68,18 @@ def land_closing_rows(spark: SparkSession, scans: str, waybills: str, end_ms: in
 
     The rows lie far enough after ``end_ms`` to move the watermarks past it.  Rows that land later count as too late.
     """
+    land_closing_row(spark, scans, SCAN_SCHEMA, end_ms, "event_ms", {"status": "0"})
+    land_closing_row(spark, waybills, WAYBILL_SCHEMA, end_ms, "entered_ms", {})
+
+
+def land_closing_row(spark: SparkSession, folder: str, schema: StructType, end_ms: int, time: str, values: dict[str, str]) -> None:
+    """Land a row of no parcel whose time, in column ``time``, moves a stream's watermark past ``end_ms``."""
     day = dt.datetime.fromtimestamp(end_ms / 1000, dt.timezone.utc).date() + dt.timedelta(days=LATE_DAYS + 2)
     at = str(ms_of(dt.datetime.combine(day, dt.time())))
-    for folder, schema, values in (
-        (scans, SCAN_SCHEMA, {"status": "0", "event_ms": at}), (waybills, WAYBILL_SCHEMA, {"entered_ms": at})
-    ):
-        row = {"parcel_id": "", "ingest_id": at, "partition": key_of(day)} | values
-        spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema).write.mode("append").partitionBy(
-            "partition"
-        ).parquet(folder)
+    row = {"parcel_id": "", "ingest_id": at, "partition": key_of(day), time: at} | values
+    spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema).write.mode("append").partitionBy(
+        "partition"
+    ).parquet(folder)
 
 
 def read_unregistered_parcels(spark: SparkSession, sink: str, end_ms: int) -> DataFrame:
