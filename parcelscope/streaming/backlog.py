@@ -30,7 +30,7 @@ from parcelscope.plans.series import WAYBILL_FIELDS
 from parcelscope.policy import DEFAULT_POLICY, Policy
 from parcelscope.sources.files import exists
 from parcelscope.sources.lake import SCAN_SCHEMA, WAYBILL_SCHEMA
-from parcelscope.streaming.changelog import append_batches, compact, resolve
+from parcelscope.streaming.changelog import append_batches, current_rows, store_base
 
 LOG_SCHEMA = StructType(list(DETAIL_SCHEMA.fields) + [StructField("in_backlog", BooleanType())])
 
@@ -89,25 +89,24 @@ def batch_writer(
     as_of: dt.date,
     sink: str,
     summary_sink: str | None = None,
-    compact_every: int = 100,
+    base_every: int = 100,
 ):
     """The ``foreachBatch`` function of the stream: (updated parcels, batch id).
 
-    Before every ``compact_every``-th batch it compacts the batches before it,
-    all of which the stream has committed by then.
+    Before every ``base_every``-th batch it stores the backlog so far, which keeps later reads short.
     """
     detail_log = append_batches(sink, lambda batch: decide(batch, directory, as_of))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % compact_every == 0:
-            compact(spark, sink, ("parcel_id",), LOG_SCHEMA, before=batch_id)
+        if batch_id and batch_id % base_every == 0:
+            store_base(spark, sink, ("parcel_id",), LOG_SCHEMA)
         if summary_sink is None:
             detail_log(batch, batch_id)
             return
         decided = decide(batch, directory, as_of).persist()
         try:
             touched = decided.select("parcel_id")
-            before = resolve(spark, sink, ("parcel_id",), LOG_SCHEMA, before=batch_id, only=touched)
+            before = current_rows(spark, sink, ("parcel_id",), LOG_SCHEMA, before=batch_id, only=touched)
             old = before.where("in_backlog")
             new = decided.where("in_backlog")
             changes = (
@@ -165,7 +164,7 @@ def start_backlog_stream(
 
 def read_backlog_stream(spark: SparkSession, sink: str) -> DataFrame:
     """Current backlog detail from the stream's change log."""
-    current = resolve(spark, sink, ("parcel_id",), LOG_SCHEMA)
+    current = current_rows(spark, sink, ("parcel_id",), LOG_SCHEMA)
     return current.where("in_backlog").drop("in_backlog")
 
 
@@ -187,6 +186,6 @@ def read_summary_counts(spark: SparkSession, summary_sink: str, report_date: dt.
     )
 
 
-def compact_backlog_stream(spark: SparkSession, sink: str) -> str | None:
-    """Compact the backlog change log so later reads skip the batches it covers."""
-    return compact(spark, sink, ("parcel_id",), LOG_SCHEMA)
+def store_backlog_base(spark: SparkSession, sink: str) -> None:
+    """Store the backlog so far, so that later reads skip the batches it came from."""
+    store_base(spark, sink, ("parcel_id",), LOG_SCHEMA)

@@ -1,17 +1,13 @@
-"""Change logs written by streaming micro-batches, their resolution and compaction.
-
-Each micro-batch appends the keys it changed under ``<sink>/batch_id=<n>/``.
-The current table is, per key, the entry of the newest batch.  Compaction
-writes that resolution once as ``<sink>_compacted/upto=<n>/attempt=<id>/``, a
-fresh folder for each attempt, so that one that stopped is never in the way.  Later reads
-take the newest compaction plus only the batch folders after it (partition
-pruning), so reading cost follows the changes since the last compaction, not
-the stream's whole history.  Nothing is deleted.
+"""Tables that a stream keeps up to date: appended changes, and each key's newest one on reading.
+
+Each micro-batch appends the rows it changed under ``<sink>/batch_id=<n>/``; the current
+table is each key's row of its newest batch.  Now and then that table is stored as a day
+snapshot under ``<sink>_base``, so that a read needs only the snapshot and later batches.
 """
 
 from __future__ import annotations
 
-import re
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelscope.operators.latest import latest_by
-from parcelscope.sources.files import exists, glob
-from parcelscope.sources.snapshots import new_attempt_id
+from parcelscope.sources.files import exists
+from parcelscope.sources.snapshots import complete_days, read_day_snapshot, write_day_snapshot
 
 
 def append_batches(
@@ -29,8 +25,7 @@ def append_batches(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch to its own ``batch_id`` folder.
 
-    A batch re-run after a failure appends identical entries, which the
-    resolution collapses.
+    A batch that runs again after a failure appends the same rows again, which changes nothing on reading.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -42,43 +37,19 @@ def append_batches(
     return write
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-
-
-def _newest_compaction(spark: SparkSession, sink: str, before: int | None = None) -> tuple[str, int] | None:
-    found = []
-    for mark in glob(spark, f"{sink.rstrip('/')}_compacted/upto=*/attempt=*/_SUCCESS"):
-        hit = re.search(r"/upto=(\d+)/attempt=[^/]+/_SUCCESS$", mark)
-        if hit and (before is None or int(hit.group(1)) < before):
-            found.append((int(hit.group(1)), mark[: -len("/_SUCCESS")]))
-    if not found:
-        return None
-    upto, folder = max(found)
-    return folder, upto
-
-
-def _entries(spark: SparkSession, sink: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """Entries still needed for resolution: the newest compaction plus later batches.
-
-    With ``before``, only batches before that id count, and only compactions of such batches.
-    """
-    full = _with_batch(schema)
-    log = (
-        spark.read.schema(full).parquet(sink)
-        if exists(spark, sink)
-        else spark.createDataFrame([], full)
-    )
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    compaction = _newest_compaction(spark, sink, before)
-    if compaction is None:
+def _changes(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The newest snapshot and all changes after it, each row with its batch."""
+    full = StructType([*schema.fields, StructField("batch_id", LongType())])
+    log = spark.read.schema(full).parquet(sink) if exists(spark, sink) else spark.createDataFrame([], full)
+    days = complete_days(spark, f"{sink}_base")
+    if not days:
         return log
-    folder, upto = compaction
-    return spark.read.schema(full).parquet(folder).unionByName(log.where(F.col("batch_id") > upto))
+    base = read_day_snapshot(spark, f"{sink}_base", max(days), full)
+    covered = base.agg(F.max("batch_id")).first()[0]
+    return base.unionByName(log.where(F.col("batch_id") > covered))
 
 
-def resolve(
+def current_rows(
     spark: SparkSession,
     sink: str,
     keys: tuple[str, ...],
@@ -86,38 +57,26 @@ def resolve(
     before: int | None = None,
     only: DataFrame | None = None,
 ) -> DataFrame:
-    """Current rows of a change log: per key, the entry of the newest batch.
+    """The current table: each key's row of its newest batch.
 
-    With ``before``, only batches before that id count (the state a batch started from).
-    With ``only``, a table of keys, other keys are left out before anything is aggregated.
+    With ``before``, the table as that batch found it, which must be the newest batch or the next.
+    With ``only``, a table of keys, just their rows.
     """
-    cols = [f.name for f in schema.fields]
-    entries = _entries(spark, sink, schema, before)
+    changes = _changes(spark, sink, schema)
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
     if only is not None:
-        entries = entries.join(only, list(keys), "left_semi")
-    newest = latest_by(entries.select(*cols, "batch_id"), keys, ("batch_id",))
-    return newest.select(*cols)
+        changes = changes.join(only, list(keys), "left_semi")
+    return latest_by(changes, keys, ("batch_id",)).select(*schema.names)
 
 
-def compact(
-    spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType, before: int | None = None
-) -> str | None:
-    """Write the current resolution (with each key's batch id) as a compaction; returns its folder.
-
-    With ``before``, only batches before that id are compacted.
-    """
-    entries = _entries(spark, sink, schema, before)
-    top = entries.agg(F.max("batch_id")).first()[0]
-    if top is None:
-        return None
-    newest = _newest_compaction(spark, sink, before)
-    if newest is not None and newest[1] >= top:
-        return newest[0]
-    cols = [f.name for f in schema.fields]
-    resolved = latest_by(entries.select(*cols, "batch_id"), keys, ("batch_id",))
-    folder = f"{sink.rstrip('/')}_compacted/upto={top}/attempt={new_attempt_id()}"
-    resolved.write.mode("errorifexists").parquet(folder)
-    return folder
+def store_base(spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType) -> None:
+    """Store the current table without the newest batch, which may yet run again, for faster reads."""
+    changes = _changes(spark, sink, schema)
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    earlier = changes.where(F.col("batch_id") < newest)
+    if newest is not None and not earlier.isEmpty():
+        write_day_snapshot(latest_by(earlier, keys, ("batch_id",)), f"{sink}_base", dt.datetime.now(dt.timezone.utc).date())
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from parcelscope.operators.typed import type_scans
 from parcelscope.sources.lake import SCAN_SCHEMA
-from parcelscope.streaming.changelog import append_batches, compact, resolve
+from parcelscope.streaming.changelog import append_batches, current_rows, store_base
 
 KEYS = ("parcel_id", "status", "event_ms")
 DEDUP_SCHEMA = StructType(
@@ -55,9 +55,9 @@ def start_scan_dedup(
 
 def read_scan_dedup(spark: SparkSession, sink: str) -> DataFrame:
     """The deduplicated scans as of the last finished micro-batch."""
-    return resolve(spark, sink, KEYS, DEDUP_SCHEMA)
+    return current_rows(spark, sink, KEYS, DEDUP_SCHEMA)
 
 
-def compact_scan_dedup(spark: SparkSession, sink: str) -> str | None:
-    """Compact the dedup change log so later reads skip the batches it covers."""
-    return compact(spark, sink, KEYS, DEDUP_SCHEMA)
+def store_scan_dedup_base(spark: SparkSession, sink: str) -> None:
+    """Store the scans deduplicated so far, so that later reads skip the batches they came from."""
+    store_base(spark, sink, KEYS, DEDUP_SCHEMA)

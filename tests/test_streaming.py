@@ -9,14 +9,14 @@ from parcelscope.plans.lake import Lake
 from parcelscope.sources.lake import read_table
 from parcelscope.streaming.backlog import (
     batch_writer,
-    compact_backlog_stream,
     parcel_updates,
     read_backlog_stream,
     read_summary_counts,
     start_backlog_stream,
+    store_backlog_base,
 )
 from parcelscope.streaming.changelog import run_available
-from parcelscope.streaming.scan_dedup import compact_scan_dedup, read_scan_dedup, start_scan_dedup
+from parcelscope.streaming.scan_dedup import read_scan_dedup, start_scan_dedup, store_scan_dedup_base
 
 
 def _land(spark, root, name, folder, days):
@@ -32,14 +32,14 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_scan_dedup_stream_in_three_landings_with_compaction(spark, sf0001):
+def test_scan_dedup_stream_in_three_landings_with_a_stored_base(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     days = _days(spark, sf0001)
     # Land the newest third first: later landings carry older days (late data).
     for part in (days[60:], days[:30], days[30:60]):
         _land(spark, sf0001, "scans", folder, part)
         run_available(start_scan_dedup(spark, f"{folder}/scans", f"{folder}/sink", f"{folder}/progress", 7))
-        compact_scan_dedup(spark, f"{folder}/sink")
+        store_scan_dedup_base(spark, f"{folder}/sink")
     assert _same(read_scan_dedup(spark, f"{folder}/sink"), history.scan_replay_dedup(spark, sf0001))
 
 
@@ -54,7 +54,7 @@ def test_backlog_stream_equals_batch_with_unbounded_lookback(spark, sf0001):
         run_available(start_backlog_stream(spark, f"{folder}/scans", f"{folder}/waybills", directory,
                                            f"{folder}/sink", f"{folder}/progress", lake.as_of(), 11))
         if i == 0:
-            compact_backlog_stream(spark, f"{folder}/sink")
+            store_backlog_base(spark, f"{folder}/sink")
     full = backlog_detail_of(lake.scans(), lake.waybills(), directory, lake.as_of())
     assert _same(read_backlog_stream(spark, f"{folder}/sink"), full)
 
@@ -70,7 +70,7 @@ def test_summary_counts_kept_in_place_equal_the_recomputed_summary(spark, sf0001
         run_available(start_backlog_stream(spark, f"{folder}/scans", f"{folder}/waybills", directory,
                                            f"{folder}/sink", f"{folder}/progress", lake.as_of(), 9,
                                            f"{folder}/summary"))
-        compact_backlog_stream(spark, f"{folder}/sink")
+        store_backlog_base(spark, f"{folder}/sink")
     counts = read_summary_counts(spark, f"{folder}/summary", lake.as_of())
     expected = backlog_summary_of(read_backlog_stream(spark, f"{folder}/sink"))
     assert _same(counts, expected)
@@ -78,19 +78,19 @@ def test_summary_counts_kept_in_place_equal_the_recomputed_summary(spark, sf0001
     assert len(rows) == len({(r.current_branch, r.current_office, r.goods_type) for r in rows})
 
 
-def test_a_batch_run_again_after_a_compaction_changes_no_count(spark, sf0001):
+def test_a_batch_run_again_after_a_base_was_stored_changes_no_count(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sink, summary = f"{folder}/sink", f"{folder}/summary"
     lake = Lake(spark, sf0001)
     assert read_summary_counts(spark, summary, lake.as_of()).count() == 0
     updates = parcel_updates(lake.scans(), lake.waybills())
-    write = batch_writer(spark, lake.offices(), lake.as_of(), sink, summary, compact_every=2)
+    write = batch_writer(spark, lake.offices(), lake.as_of(), sink, summary, base_every=2)
     write(updates.where("x is null"), 0)
     write(updates, 1)
     expected = backlog_summary_of(read_backlog_stream(spark, sink))
-    # A compaction that stopped half way leaves a folder without its completion mark.
-    os.makedirs(f"{sink}_compacted/upto=1/attempt=0")
-    compact_backlog_stream(spark, sink)
+    # A write that stopped half way leaves a folder without its completion mark.
+    os.makedirs(f"{sink}_base/partition=29991231/attempt=0")
+    store_backlog_base(spark, sink)
     write(updates, 1)
     write(updates, 2)
     assert expected.count() > 0
