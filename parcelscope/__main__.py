@@ -12,10 +12,27 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from parcelscope.plans import analytics, audit, backlog, daily, history, incremental, reports, series, versions
+from parcelscope.plans import (
+    analytics,
+    audit,
+    backlog,
+    curated,
+    daily,
+    dispatch,
+    flow,
+    history,
+    incremental,
+    journeys,
+    offices,
+    reports,
+    series,
+    versions,
+)
 from parcelscope.session import build_session
 
-MODULES = (backlog, daily, history, incremental, analytics, audit, reports, series, versions)
+MODULES = (
+    backlog, daily, curated, history, incremental, analytics, flow, journeys, offices, dispatch, audit, reports, series, versions
+)
 
 
 def jobs() -> dict:

@@ -34,10 +34,10 @@ def day_folder(root: str, day: dt.date | str) -> str:
     return f"{root.rstrip('/')}/partition={key_of(as_date(day))}"
 
 
-def write_day_snapshot(df: DataFrame, root: str, day: dt.date | str) -> str:
-    """Write ``df`` as the snapshot of ``day``; returns the attempt folder written."""
+def write_day_snapshot(df: DataFrame, root: str, day: dt.date | str, by: tuple[str, ...] = ()) -> str:
+    """Write ``df``, in folders by the columns ``by``, as the snapshot of ``day``; returns the attempt folder written."""
     path = f"{day_folder(root, day)}/attempt={new_attempt_id()}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
     return path
 
 
