@@ -1,112 +1,120 @@
 """Alarms for parcels that an office received and did not move on in time.
 
-Scans are read as they land.  Each parcel's recent scans are kept as Spark's keyed
-state, with a timer for its next deadline: the alarm is raised when the deadline
-passes, not when the parcel is scanned again.  A later scan closes the alarm, and
-a scan that lands late can show that there was no reason for it and withdraws it.
+Scans are read as they land.  Each batch keeps, in one table for the next, the scans
+that can still change an alarm.  Its clock is the newest landing day: an alarm is
+raised when its deadline passes, not when the parcel is scanned again.  A later scan
+closes the alarm, and a scan that lands late can show that there was no reason for it
+and withdraws it.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from parcelscope.functions.times import MS_PER_DAY, MS_PER_HOUR
+from parcelscope.functions.times import MS_PER_DAY, MS_PER_HOUR, floor_div
 from parcelscope.operators.typed import type_scans
 from parcelscope.policy import STATUS_HANDOVER_CREATED, STATUS_HANDOVER_RECEIVED
+from parcelscope.sources.files import exists, glob
 from parcelscope.sources.lake import SCAN_SCHEMA
+from parcelscope.sources.snapshots import new_attempt_id
 from parcelscope.streaming.unregistered import LATE_DAYS, land_closing_row, on_time
 
 # ``standing`` is false where an alarm is withdrawn; the greatest ``revision`` of an alarm counts.
 CHANGES = "parcel_id string, received_ms bigint, office string, deadline_ms bigint, moved_ms bigint, standing boolean, revision bigint"
-SMALLEST_LONG = -(2**63)
-
-
-def _settled_after(event_ms: int) -> int:
-    """From this time on, no scan as old as this one can land any more."""
-    return (event_ms // MS_PER_DAY + LATE_DAYS + 1) * MS_PER_DAY
-
-
-def _next_scans(scans: dict) -> dict[tuple, tuple | None]:
-    """Each scan's successor in order of (time, status)."""
-    order = sorted(scans)
-    return dict(zip(order, [*order[1:], None]))
+# A scan with the alarm that stands for it, the one told before, whether a later batch needs it, and the clock.
+_ALARM = "struct<office: string, moved_ms: bigint>"
+WATCHED = (
+    "parcel_id string, event_ms bigint, status int, ingest_id bigint, office string, courier string, "
+    f"alarm {_ALARM}, told {_ALARM}, open boolean, clock_ms bigint"
+)
 
 
 def due_alarms(scans: dict, shift_ms: int, clock_ms: int) -> dict[int, list]:
-    """Alarms that stand at ``clock_ms``: reception time to [office, time of the next scan or None].
+    """The rule of :func:`watch` for one parcel: reception time to [office, time of the next scan or None].
 
     ``scans`` maps (time, status) to (batch, office, courier).
     """
     alarms = {}
-    for scan, following in _next_scans(scans).items():
+    order = sorted(scans)
+    for scan, following in zip(order, [*order[1:], None]):
         late_from = following[0] if following else clock_ms
         if scan[1] == STATUS_HANDOVER_RECEIVED and late_from > scan[0] + shift_ms:
             alarms[scan[0]] = [scans[scan][1], following[0] if following else None]
     return alarms
 
 
-def _still_needed(scans: dict, clock_ms: int) -> dict:
-    """Scans that can still change an alarm: recent ones, and receptions whose next scan is open."""
-    return {
-        scan: scans[scan]
-        for scan, following in _next_scans(scans).items()
-        if _settled_after(scan[0]) > clock_ms
-        or (scan[1] == STATUS_HANDOVER_RECEIVED and (following is None or _settled_after(following[0]) > clock_ms))
-    }
-
-
-def _wake_at(scans: dict, shift_ms: int, clock_ms: int) -> int | None:
-    """The next deadline of a parcel that has not moved, or else the time to forget its settled scans."""
-    last = max(scans)
-    if last[1] == STATUS_HANDOVER_RECEIVED and last[0] + shift_ms >= clock_ms:
-        return last[0] + shift_ms
-    return _settled_after(last[0]) if _settled_after(last[0]) > clock_ms else None
-
-
-def _newer(a: tuple, b: tuple) -> tuple:
-    """The greater of two copies of a scan, nulls lowest."""
-    return max(a, b, key=lambda copy: [(value is not None, value) for value in copy])
-
-
-def _watch(shift_ms: int) -> Callable[[tuple, Iterable[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    def watch(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored, told, revision = json.loads(state.get[0]) if state.exists else ([], [], 0)
-        scans = {tuple(scan): tuple(copy) for scan, copy in stored}
-        told = dict(told)
-        for frame in frames:
-            columns = (frame[name].tolist() for name in ("event_ms", "status", "ingest_id", "office", "courier"))
-            for event_ms, status, *copy in zip(*columns):
-                scan = (event_ms, status)
-                scans[scan] = _newer(scans.get(scan, tuple(copy)), tuple(copy))
-        clock_ms = state.getCurrentWatermarkMs()
-        alarms = due_alarms(scans, shift_ms, clock_ms)
-        changed = [(at, alarms.get(at)) for at in sorted(alarms.keys() | told.keys()) if alarms.get(at) != told.get(at)]
-        revision += 1
-        scans = _still_needed(scans, clock_ms)
-        if scans:
-            kept = [(at, alarm) for at, alarm in alarms.items() if (at, STATUS_HANDOVER_RECEIVED) in scans]
-            state.update((json.dumps([list(scans.items()), kept, revision]),))
-            wake = _wake_at(scans, shift_ms, clock_ms)
-            if wake is not None:
-                state.setTimeoutTimestamp(max(wake, clock_ms + 1))
-        elif state.exists:
-            state.remove()
-        if changed:
-            rows = [(*key, at, *(alarm or told[at]), alarm is not None) for at, alarm in changed]
-            out = pd.DataFrame(rows, columns=["parcel_id", "received_ms", "office", "moved_ms", "standing"])
-            out["moved_ms"] = pd.array([row[3] for row in rows], dtype="Int64")
-            out["deadline_ms"] = out["received_ms"] + shift_ms
-            out["revision"] = revision
-            yield out[["parcel_id", "received_ms", "office", "deadline_ms", "moved_ms", "standing", "revision"]]
-
-    return watch
+def _can_change(event_ms: Column, clock_ms: Column) -> Column:
+    """Whether scans as old as this one can still land."""
+    return (floor_div(event_ms, MS_PER_DAY) + LATE_DAYS + 1) * MS_PER_DAY > clock_ms
+
+
+def watch(scans: DataFrame, shift_ms: int, clock_ms: int) -> DataFrame:
+    """Each scan once, with its alarm at ``clock_ms``: the office and the time of the next scan, if any.
+
+    ``scans`` has parcel_id, event_ms, status, ingest_id, office, courier and ``told``,
+    the alarm told before (null for new scans).  ``open`` marks what can still change an
+    alarm: recent scans, and receptions whose next scan is recent or missing.
+    """
+    clock = F.lit(clock_ms).cast("bigint")
+    copy = F.max(F.struct("ingest_id", "office", "courier")).alias("copy")
+    once = scans.groupBy("parcel_id", "event_ms", "status").agg(copy, F.max("told").alias("told"))
+    following = F.lead("event_ms").over(Window.partitionBy("parcel_id").orderBy("event_ms", "status"))
+    received = F.col("status") == STATUS_HANDOVER_RECEIVED
+    late = received & (F.coalesce("following", clock) > F.col("event_ms") + shift_ms)
+    unsettled = F.col("following").isNull() | _can_change(F.col("following"), clock)
+    return once.withColumn("following", following).select(
+        "parcel_id", "event_ms", "status", "copy.*",
+        F.when(late, F.struct(F.col("copy.office").alias("office"), F.col("following").alias("moved_ms"))).alias("alarm"),
+        "told", (_can_change(F.col("event_ms"), clock) | (received & unsettled)).alias("open"), clock.alias("clock_ms"),
+    )
+
+
+def _watched_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """What the newest batch before ``batch_id`` left: its newest complete attempt."""
+    found = {}
+    for marker in glob(spark, f"{folder}/batch=*/attempt=*/_SUCCESS"):
+        path = marker.removesuffix("/_SUCCESS")
+        batch, attempt = path.rsplit("/batch=", 1)[1].split("/attempt=")
+        found[int(batch), attempt] = path
+    earlier = [key for key in found if key[0] < batch_id]
+    return spark.read.schema(WATCHED).parquet(found[max(earlier)]) if earlier else spark.createDataFrame([], WATCHED)
+
+
+def _batch_writer(spark: SparkSession, sink: str, shift_ms: int) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of the stream.
+
+    A batch that runs again after a failure starts from the same table and tells the same changes again.
+    """
+    folder = f"{sink}_watched"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = _watched_before(spark, folder, batch_id)
+        clock_before = before.agg(F.max("clock_ms")).first()[0]
+        if clock_before is not None:
+            batch = batch.where(F.col("landed_ms") > clock_before)
+        newest = batch.agg(F.max("landed_ms")).first()[0]
+        if newest is None:
+            return
+        # One second less than the newest day, so that a day can arrive in several parts.
+        clock_ms = newest - 1000
+        columns = ["parcel_id", "event_ms", "status", "ingest_id", "office", "courier"]
+        known = before.where("open").select(*columns, F.col("alarm").alias("told"))
+        new = batch.select(*columns, F.lit(None).cast(_ALARM).alias("told"))
+        changed = ~F.col("alarm").eqNullSafe(F.col("told"))
+        path = f"{folder}/batch={batch_id}/attempt={new_attempt_id()}"
+        watch(known.unionByName(new), shift_ms, clock_ms).where(F.col("open") | changed).write.parquet(path)
+        alarm = F.coalesce("alarm", "told")
+        spark.read.schema(WATCHED).parquet(path).where(changed).select(
+            "parcel_id", F.col("event_ms").alias("received_ms"), alarm["office"].alias("office"),
+            (F.col("event_ms") + shift_ms).alias("deadline_ms"), alarm["moved_ms"].alias("moved_ms"),
+            F.col("alarm").isNotNull().alias("standing"), F.lit(batch_id).cast("bigint").alias("revision"),
+        ).write.mode("append").parquet(sink)
+
+    return write
 
 
 def start_deadline_alarms(spark: SparkSession, scans: str, sink: str, checkpoint: str, hours: int = 24) -> StreamingQuery:
@@ -115,22 +123,14 @@ def start_deadline_alarms(spark: SparkSession, scans: str, sink: str, checkpoint
     A parcel must move on within ``hours`` of each handover received.  Files must land
     in order of their day, which is the stream's clock: deadlines pass when a later day
     lands.  Scans without a time or landing more than ``LATE_DAYS`` after it are ignored.
-    State holds a parcel's scans of the last days and its unmoved reception, if any.
+    ``<sink>_watched`` holds the parcels' scans of the last days and unmoved receptions,
+    one table for each batch; a batch needs only the table before it.
     """
-    landed_at = F.timestamp_millis(F.unix_date("day").cast("bigint") * MS_PER_DAY)
     handled = type_scans(spark.readStream.schema(SCAN_SCHEMA).parquet(scans)).where(
         on_time(F.col("event_ms")) & (F.col("status") >= STATUS_HANDOVER_CREATED)
-    ).select(
-        "parcel_id", "status", "event_ms", "office", "courier", landed_at.alias("landed_at"),
-        # No nulls, which would turn the column into floating-point numbers.
-        F.coalesce("ingest_id", F.lit(SMALLEST_LONG)).alias("ingest_id"),
-    )
-    # One second less than the newest day, so that a day can arrive in several parts.
-    changes = handled.withWatermark("landed_at", "1 second").groupBy("parcel_id").applyInPandasWithState(
-        _watch(hours * MS_PER_HOUR), CHANGES, "scans string", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    ).withColumn("landed_ms", F.unix_date("day").cast("bigint") * MS_PER_DAY)
     return (
-        changes.writeStream.format("parquet").outputMode("append").option("path", sink)
+        handled.writeStream.foreachBatch(_batch_writer(spark, sink, hours * MS_PER_HOUR))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
@@ -143,7 +143,8 @@ def land_closing_scan(spark: SparkSession, scans: str, end_ms: int) -> None:
 def read_deadline_alarms(spark: SparkSession, sink: str, end_ms: int) -> DataFrame:
     """Alarms with a deadline before ``end_ms``, with the time the parcel moved on (null: not yet)."""
     alarm = F.max_by(F.struct("office", "deadline_ms", "moved_ms", "standing"), "revision").alias("alarm")
-    newest = spark.read.schema(CHANGES).parquet(sink).groupBy("parcel_id", "received_ms").agg(alarm)
+    changes = spark.read.schema(CHANGES).parquet(sink) if exists(spark, sink) else spark.createDataFrame([], CHANGES)
+    newest = changes.groupBy("parcel_id", "received_ms").agg(alarm)
     return newest.where((F.col("alarm.deadline_ms") < end_ms) & F.col("alarm.standing")).select(
         "parcel_id", "received_ms", "alarm.office", "alarm.deadline_ms", "alarm.moved_ms"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.sources.lake import SCAN_SCHEMA
 from parcelscope.streaming.changelog import run_available
-from parcelscope.streaming.deadlines import due_alarms, land_closing_scan, read_deadline_alarms, start_deadline_alarms
+from parcelscope.streaming.deadlines import due_alarms, land_closing_scan, read_deadline_alarms, start_deadline_alarms, watch
 
 HOUR = 3_600_000
 DAY = 24 * HOUR
@@ -87,3 +87,18 @@ def test_a_deadline_passes_only_after_its_last_moment():
     assert due_alarms(scans, DAY, DAY) == {}
     assert due_alarms(scans, DAY, DAY + 1) == {0: ["A", None]}
     assert due_alarms({**scans, (DAY, 500): (1, "A", None)}, DAY, 9 * DAY) == {}
+
+
+def test_all_parcels_are_watched_together_in_spark(spark):
+    rows = [(f"P{i % 40}", START + i * 7 * HOUR, 300 if i % 3 else 400, i, f"O{i % 5}", None, None) for i in range(200)]
+    columns = "parcel_id string, event_ms bigint, status int, ingest_id bigint, office string, courier string, told struct<office: string, moved_ms: bigint>"
+    clock = START + 60 * DAY
+    watched = watch(spark.createDataFrame(rows, columns), 11 * DAY, clock)
+    found = {(r.parcel_id, r.event_ms): list(r.alarm) for r in watched.where("alarm IS NOT NULL").collect()}
+    want = {}
+    for parcel in {r[0] for r in rows}:
+        scans = {(r[1], r[2]): (r[3], r[4], r[5]) for r in rows if r[0] == parcel}
+        want |= {(parcel, at): alarm for at, alarm in due_alarms(scans, 11 * DAY, clock).items()}
+    assert found == want and want
+    plan = watched._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
