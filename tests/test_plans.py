@@ -5,6 +5,7 @@ import io
 import re
 
 from parcelscope.plans import backlog, history
+from parcelscope.plans.incremental import HISTORY_SCHEMA, open_history_compaction_of
 
 
 def _plan(df) -> str:
@@ -39,3 +40,17 @@ def test_no_python_udf_anywhere_in_the_backlog_jobs(spark, sf001):
     for job in (backlog.backlog_summary, backlog.documented_backlog, backlog.status_202_fallback):
         plan = _plan(job(spark, sf001))
         assert "EvalPython" not in plan
+
+
+def test_history_compaction_moves_its_scans_once(spark):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        row = ("P1", 300, 1, "A", None, 1)
+        compacted = open_history_compaction_of(spark.createDataFrame([row], HISTORY_SCHEMA))
+        plan = compacted._jdf.queryExecution().executedPlan().toString()
+        # One exchange for the scans and one for the closed parcels.
+        assert plan.count("Exchange hashpartitioning") == 2
+        assert [tuple(r) for r in compacted.collect()] == [row]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
