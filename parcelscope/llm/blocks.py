@@ -23,14 +23,16 @@ BLOCK_BYTES = 8_000_000
 
 
 def in_blocks(
-    texts: DataFrame, list_keys: Callable[[pa.RecordBatch], dict[str, pa.Array]], keys: str, block_bytes: int = BLOCK_BYTES
+    texts: DataFrame, list_keys: Callable[[pa.RecordBatch], dict[str, pa.Array]], keys: str, block_bytes: int = BLOCK_BYTES,
+    keep: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """The texts with their ``block``, and the keys of each block.
 
     ``texts`` has ``text`` as binary, never null.  ``list_keys`` gives a block's
     keys as columns of the schema ``keys``.  Both are stored together, so that a
     repeated task cannot number blocks anew.  A text above ``block_bytes`` is a
-    block of its own.
+    block of its own.  Without ``keep`` the first table is empty, for callers whose
+    keys hold all that they need of the texts.
     """
     columns = texts.columns
     own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields)
@@ -42,7 +44,8 @@ def in_blocks(
             starts = np.flatnonzero(np.diff(ends // block_bytes, prepend=-1)) if len(ends) else []
             for start, end in zip(starts, [*starts[1:], len(ends)]):
                 part = batch.slice(start, end - start)
-                yield _filled(schema, {"block": pa.repeat(block, len(part)), **dict(zip(columns, part.columns))})
+                if keep:
+                    yield _filled(schema, {"block": pa.repeat(block, len(part)), **dict(zip(columns, part.columns))})
                 found = list_keys(part)
                 yield _filled(schema, {"block": pa.repeat(block, len(next(iter(found.values())))), **found})
                 block += 1

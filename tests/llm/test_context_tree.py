@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelscope.llm import context_tree
+from parcelscope.llm.blocks import in_blocks
 
 # Texts made up for the test; the flag says which the model learns from.
 ROWS = [
@@ -117,3 +118,16 @@ def test_familiar_words_cost_less_than_strange_ones(spark):
     scores = context_tree.with_scores(spark.createDataFrame(taught + tried, COLUMNS), F.col("learns"))
     cost = {r.doc_id: r.bits_per_byte for r in scores.where("doc_id >= 1000").collect()}
     assert cost[1000] < 2 and cost[1001] > 6
+
+
+def test_the_keys_of_a_block_move_in_few_rows(spark, monkeypatch):
+    rows = []
+
+    def watched(*args, **options):
+        blocks, asked = in_blocks(*args, **options)
+        rows.append(asked.count())
+        return blocks, asked
+
+    monkeypatch.setattr(context_tree, "in_blocks", watched)
+    context_tree.with_scores(spark.createDataFrame(ROWS, COLUMNS).coalesce(1), F.col("learns"))
+    assert rows == [3]  # texts, words and contexts
