@@ -1,7 +1,7 @@
 """Tables that a stream keeps up to date: appended changes, and each key's newest one on reading.
 
 Each micro-batch appends the rows it changed under ``<sink>/batch_id=<n>/``; the current
-table is each key's row of its newest batch.  Now and then that table is stored as a day
+table is each key's row of its newest batch, or the greatest by columns that the caller names.  Now and then that table is stored as a day
 snapshot under ``<sink>_base``, so that a read needs only the snapshot and later batches.
 """
 
@@ -56,8 +56,9 @@ def current_rows(
     schema: StructType,
     before: int | None = None,
     only: DataFrame | None = None,
+    order: tuple[str, ...] = ("batch_id",),
 ) -> DataFrame:
-    """The current table: each key's row of its newest batch.
+    """The current table: each key's greatest row by ``order``, which is that of its newest batch.
 
     With ``before``, the table as that batch found it, which must be the newest batch or the next.
     With ``only``, a table of keys, just their rows.
@@ -67,16 +68,18 @@ def current_rows(
         changes = changes.where(F.col("batch_id") < before)
     if only is not None:
         changes = changes.join(only, list(keys), "left_semi")
-    return latest_by(changes, keys, ("batch_id",)).select(*schema.names)
+    return latest_by(changes, keys, order).select(*schema.names)
 
 
-def store_base(spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType) -> None:
+def store_base(
+    spark: SparkSession, sink: str, keys: tuple[str, ...], schema: StructType, order: tuple[str, ...] = ("batch_id",)
+) -> None:
     """Store the current table without the newest batch, which may yet run again, for faster reads."""
     changes = _changes(spark, sink, schema)
     newest = changes.agg(F.max("batch_id")).first()[0]
     earlier = changes.where(F.col("batch_id") < newest)
     if newest is not None and not earlier.isEmpty():
-        write_day_snapshot(latest_by(earlier, keys, ("batch_id",)), f"{sink}_base", dt.datetime.now(dt.timezone.utc).date())
+        write_day_snapshot(latest_by(earlier, keys, order), f"{sink}_base", dt.datetime.now(dt.timezone.utc).date())
 
 
 def run_available(query: StreamingQuery) -> None:

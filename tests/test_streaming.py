@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelscope.plans import history
 from parcelscope.plans.backlog import backlog_detail_of, backlog_summary_of
 from parcelscope.plans.lake import Lake
-from parcelscope.sources.lake import read_table
+from parcelscope.sources.lake import SCAN_SCHEMA, read_table
 from parcelscope.streaming.backlog import (
     batch_writer,
     parcel_updates,
@@ -96,3 +96,15 @@ def test_a_batch_run_again_after_a_base_was_stored_changes_no_count(spark, sf000
     assert expected.count() > 0
     assert _same(read_summary_counts(spark, summary, lake.as_of()), expected)
     assert _same(backlog_summary_of(read_backlog_stream(spark, sink)), expected)
+
+
+def test_scan_dedup_keeps_no_state_and_the_largest_batch_id_wins_in_any_order(spark, tmp_path):
+    for ingest_id, office in (("5", "A"), ("3", "B"), ("9", "C"), ("7", "D")):
+        rows = [("P1", "300", "1", office, None, ingest_id, "20261001")]
+        spark.createDataFrame(rows, SCAN_SCHEMA).write.mode("append").partitionBy("partition").parquet(f"{tmp_path}/scans")
+        query = start_scan_dedup(spark, f"{tmp_path}/scans", f"{tmp_path}/sink", f"{tmp_path}/progress")
+        run_available(query)
+        assert query.lastProgress["stateOperators"] == []
+        store_scan_dedup_base(spark, f"{tmp_path}/sink")
+        best = read_scan_dedup(spark, f"{tmp_path}/sink").collect()
+        assert [(r.office, r.ingest_id) for r in best] == [("A", 5) if ingest_id in "53" else ("C", 9)]
