@@ -67,7 +67,8 @@ def current_rows(
     if before is not None:
         changes = changes.where(F.col("batch_id") < before)
     if only is not None:
-        changes = changes.join(only, list(keys), "left_semi")
+        # Keys that a batch touched may be many: they meet their rows in the tasks, not by way of Spark's driver.
+        changes = changes.join(only.hint("merge"), list(keys), "left_semi")
     return latest_by(changes, keys, order).select(*schema.names)
 
 

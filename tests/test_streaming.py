@@ -15,7 +15,7 @@ from parcelscope.streaming.backlog import (
     start_backlog_stream,
     store_backlog_base,
 )
-from parcelscope.streaming.changelog import run_available
+from parcelscope.streaming.changelog import current_rows, run_available
 from parcelscope.streaming.scan_dedup import read_scan_dedup, start_scan_dedup, store_scan_dedup_base
 
 
@@ -108,3 +108,11 @@ def test_scan_dedup_keeps_no_state_and_the_largest_batch_id_wins_in_any_order(sp
         store_scan_dedup_base(spark, f"{tmp_path}/sink")
         best = read_scan_dedup(spark, f"{tmp_path}/sink").collect()
         assert [(r.office, r.ingest_id) for r in best] == [("A", 5) if ingest_id in "53" else ("C", 9)]
+
+
+def test_touched_keys_are_not_broadcast(spark, tmp_path):
+    spark.range(9).withColumn("batch_id", F.lit(0).cast("bigint")).write.partitionBy("batch_id").parquet(f"{tmp_path}/sink")
+    keys = spark.range(5, 20)
+    found = current_rows(spark, f"{tmp_path}/sink", ("id",), keys.schema, only=keys)
+    assert sorted(r.id for r in found.collect()) == [5, 6, 7, 8]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
