@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.llm.long_texts import in_parts
+from parcelscope.llm.long_texts import FEW_CHARS, in_parts
 
 # Places of a run's letters after its first; one letter may be skipped.  A skip has the weight DECAY.
 DECAY = 0.9
@@ -263,8 +263,7 @@ def with_toxicity(documents: DataFrame, model: ToxicWords, column: str = "score"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             worst = np.full(batch.num_rows, -np.inf, np.float32)
-            texts = [t or "" for t in batch.column(at).to_pylist()]
-            for rows, parts in in_parts(texts):
+            for rows, parts in in_parts((text.as_py() or "" for text in batch.column(at)), together=FEW_CHARS):
                 np.maximum.at(worst, rows, sent.value.worst(parts))
             columns = [*batch.columns, pa.array(sent.value.scores(worst).astype(np.float64))]
             yield pa.RecordBatch.from_arrays(columns, names)

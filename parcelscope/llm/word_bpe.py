@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from parcelscope.llm.long_texts import in_parts
+from parcelscope.llm.long_texts import FEW_CHARS, in_parts
 from parcelscope.llm.recent import Recent
 
 NONE = np.iinfo(np.int64).max
@@ -83,6 +83,7 @@ class WordBpe:
         np.minimum.at(first_use, right, ranks)
         self.at_once = first_use[made] > ranks
         self.recent = Recent(self._encode_chunks)
+        self.recent_ids = Recent(self._chunk_ids, 100_000)
 
     def _ranks(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The rank of each symbol with the next one of its word; NONE if they don't merge."""
@@ -198,13 +199,23 @@ class WordBpe:
             text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
         return text.lower()
 
-    def _encode_chunks(self, chunks: list[str]) -> dict[str, Encoded]:
+    def _split(self, chunks: list[str]) -> tuple[list[list[str | int]], list[str]]:
+        """The words and special tokens of each chunk, and the distinct words."""
         together = "\n".join(chunks)
         if self.special_pattern and self.special_pattern.search(together):
             split = [self._words(c) for c in chunks]
         else:
             split = list(map(self.pattern.findall, self._plain(together).split("\n")))
-        words = [w for w in set().union(*split) if isinstance(w, str)]
+        return split, [w for w in set().union(*split) if isinstance(w, str)]
+
+    def _chunk_ids(self, chunks: list[str]) -> dict[str, bytes]:
+        split, words = self._split(chunks)
+        known: dict[str | int, bytes] = {w: packed for w, (_, packed) in zip(words, self.merge([w.encode() for w in words]))}
+        known |= {i: i.to_bytes(4, "little") for i in self.special.values()}
+        return {chunk: b"".join([known[w] for w in parts]) for chunk, parts in zip(chunks, split)}
+
+    def _encode_chunks(self, chunks: list[str]) -> dict[str, Encoded]:
+        split, words = self._split(chunks)
         merged = self.merge([w.encode() for w in words])
         known = {
             w: (len(ids), " ".join(map(str, ids)), " ".join([self.tokens[i] for i in ids]), packed)
@@ -226,6 +237,12 @@ class WordBpe:
         known = self.recent.look_up(set().union(*split))
         return [joined([f for f in map(known.__getitem__, chunks) if f[0]]) for chunks in split]
 
+    def ids_of_parts(self, texts: list[str]) -> list[bytes]:
+        """Just the token ids of each text, packed as 32-bit numbers: less to remember than whole encodings."""
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        known = self.recent_ids.look_up(set().union(*split))
+        return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+
 
 @lru_cache(maxsize=2)
 def encoder(specification: str) -> WordBpe:
@@ -250,9 +267,9 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             packed = []
             counts = np.zeros(batch.num_rows + 1, np.int32)
-            for rows, parts in in_parts(batch.column(1).to_pylist()):
-                for row, (count, _, _, ids) in zip(rows, bpe.encode_parts(parts)):
-                    counts[row + 1] += count
+            for rows, parts in in_parts((text.as_py() for text in batch.column(1)), together=FEW_CHARS):
+                for row, ids in zip(rows, bpe.ids_of_parts(parts)):
+                    counts[row + 1] += len(ids) // 4
                     packed.append(ids)
             ids = pa.ListArray.from_arrays(np.cumsum(counts, dtype=np.int32), np.frombuffer(b"".join(packed), "<i4"))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from parcelscope.llm import decision_list, mixing, ordinal_grades, simhash, string_kernel, token_counts, word_bpe
+from parcelscope.llm.long_texts import in_parts
 from parcelscope.llm.vantage_forest import grow_forest, link_leaf
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, text_key string, place string"
@@ -110,6 +112,33 @@ def test_long_words_merge_as_in_the_library(letters):
     assert [e[1] for e in encoded] == [" ".join(map(str, library.encode(t, add_special_tokens=False).ids)) for t in texts]
 
 
+def test_token_ids_take_little_memory():
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        specification = file.read()
+    # Words made up for the test, with special tokens, odd spaces and an empty text.
+    words = [f"{i:x}parcel" for i in range(40_000)]
+    texts = [" ".join(words), "", " \n ", *odd_texts(), "a<|endoftext|>b <|endoftext|>"]
+    texts = [t for t in texts if t is not None]
+    expected = [ids for *_, ids in word_bpe.WordBpe(specification).encode_parts(texts)]
+    bpe = word_bpe.WordBpe(specification)
+    tracemalloc.start()
+    try:
+        assert bpe.ids_of_parts(texts[:1]) == expected[:1]
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert kept < 300 * len(words)
+    assert bpe.ids_of_parts(texts) == expected
+
+
+def test_small_groups_leave_texts_whole():
+    texts = ["a b " * 50, None, "", "c" * 90, "d e " * 200]
+    groups = list(in_parts(iter(texts), limit=500, together=100))
+    assert [rows for rows, _ in groups] == [[0], [2, 3, 4], [4]]
+    for row in (0, 2, 3, 4):
+        assert "".join(p for rows, parts in groups for r, p in zip(rows, parts) if r == row) == texts[row]
+
+
 def test_unbroken_texts_take_time_in_proportion():
     draw = random.Random(1)
     text = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(200_000))
