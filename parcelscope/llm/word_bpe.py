@@ -2,9 +2,10 @@
 
 Reads tokenizer files (JSON) with a BPE model that marks word ends: text is NFC
 normalised and lower-cased, white space is dropped and words are cut by the
-file's split pattern.  The distinct words of a batch lie as symbols in one flat
-array.  In each round every word merges its pair of lowest rank; pairs are found
-by binary search over the sorted pair keys of the merge table.
+file's split pattern.  Distinct words lie as symbols in one flat array.  In each
+round every word merges its pair of lowest rank; pairs are found by binary search
+over the sorted pair keys of the merge table.  Texts are put together from the ids
+of their words as arrays, without a step in Python for each word.
 """
 
 from __future__ import annotations
@@ -18,15 +19,26 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from parcelscope.llm.long_texts import FEW_CHARS, in_parts
-from parcelscope.llm.recent import Recent
+from parcelscope.llm.long_texts import in_parts
 
 NONE = np.iinfo(np.int64).max
 # Bytes above which a word is merged on its own.
 LONG_WORD = 400
+# Words that are merged together: few enough for their arrays to stay in the processor's cache.
+MERGED_WORDS = 10_000
+# What an encoder remembers of the chunks it has seen.
+KNOWN_BYTES = 16_000_000
+# Texts are worked on in groups of about so many characters.
+GROUP_CHARS = 2_000_000
+# Stands after each word while it is merged.
+GAP = -1
+IDS = pa.list_(pa.int32())
+SPACE = pa.scalar(" ", pa.large_string())
+NOTHING = pa.array([], pa.string()), pa.array([], IDS)
 
 
 def byte_characters() -> list[str]:
@@ -40,12 +52,19 @@ def byte_characters() -> list[str]:
 Encoded = tuple[int, str, str, bytes]
 
 
-def joined(parts: list[Encoded]) -> Encoded:
-    """What the parts, none of them without tokens, make up together."""
-    return (
-        sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts]),
-        b"".join([p[3] for p in parts]),
-    )
+def id_lists(sizes: np.ndarray, ids: np.ndarray) -> pa.ListArray:
+    """Lists of so many ids each."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids.astype(np.int32))
+
+
+def regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between each two bounds as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(pa.array(bounds)), lists.values)
+
+
+def packed(lists: pa.ListArray) -> list[bytes]:
+    data, ends = lists.values.to_numpy().astype("<i4").tobytes(), (4 * lists.offsets.to_numpy().astype(np.int64)).tolist()
+    return [data[start:end] for start, end in zip(ends, ends[1:])]
 
 
 class WordBpe:
@@ -60,6 +79,7 @@ class WordBpe:
         if model["type"] != "BPE" or not self.suffix or split is None or spec["decoder"] is not None:
             raise ValueError("the tokenizer file must hold a BPE model with word ends, a split pattern and no decoder")
         self.pattern = regex.compile(split["pattern"]["Regex"])
+        self.pattern_or_end = regex.compile(split["pattern"]["Regex"] + "|\n")
         vocabulary = model["vocab"]
         self.tokens = dict(map(reversed, vocabulary.items()))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -82,68 +102,77 @@ class WordBpe:
         np.minimum.at(first_use, left, ranks)
         np.minimum.at(first_use, right, ranks)
         self.at_once = first_use[made] > ranks
-        self.recent = Recent(self._encode_chunks)
-        self.recent_ids = Recent(self._chunk_ids, 100_000)
+        # By id: its decimal number, and its text.
+        self.numbers = pa.array([str(i) for i in range(max(self.tokens) + 1)], pa.large_string())
+        self.texts = pa.array([self.tokens.get(i) for i in range(max(self.tokens) + 1)], pa.large_string())
+        # Chunks of text seen lately, and their token ids.
+        self.known, self.known_ids = NOTHING
 
-    def _ranks(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The rank of each symbol with the next one of its word; NONE if they don't merge."""
-        rank = np.full(len(symbols), NONE)
-        rank[:-1] = np.where(word[:-1] == word[1:], self._pair_ranks(symbols[:-1], symbols[1:]), NONE)
-        return rank
+    def _ranks(self, symbols: np.ndarray) -> np.ndarray:
+        """The rank of each symbol with the next one; NONE if they don't merge."""
+        return np.append(self._pair_ranks(symbols[:-1], symbols[1:]), NONE)
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left << 32 | right
         found = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[found] == wanted, self.rank[found], NONE)
 
-    def merge(self, words: list[bytes]) -> list[tuple[list[int], bytes]]:
-        """The token ids of each word (not empty), also packed as 32-bit numbers, by merge rounds over all words."""
-        if not words:
-            return []
-        if any(len(w) > LONG_WORD for w in words):
-            short = iter(self.merge([w for w in words if len(w) <= LONG_WORD]))
-            return [self._merge_long(w) if len(w) > LONG_WORD else next(short) for w in words]
+    def merge(self, words: list[bytes]) -> pa.ListArray:
+        """The token ids of each word (not empty)."""
+        short = [i for i, w in enumerate(words) if len(w) <= LONG_WORD]
+        long = [i for i, w in enumerate(words) if len(w) > LONG_WORD]
+        slices = [short[i : i + MERGED_WORDS] for i in range(0, len(short), MERGED_WORDS)]
+        merged = [self._merge_short([words[i] for i in part]) for part in slices]
+        merged.append(pa.array([self._merge_long(words[i]) for i in long], IDS))
+        return pa.concat_arrays(merged).take(pa.array(np.argsort(np.array(short + long, np.int64))))
+
+    def _merge_short(self, words: list[bytes]) -> pa.ListArray:
+        """As ``merge``, by rounds over all words; only pairs next to a merge are looked up again."""
         sizes = np.array([len(w) for w in words])
-        symbols = self.inner[np.frombuffer(b"".join(words), np.uint8)]
-        ends = np.cumsum(sizes) - 1
-        symbols[ends] = self.last[np.frombuffer(b"".join(words), np.uint8)[ends]]
-        word = np.repeat(np.arange(len(words)), sizes)
-        ids: list[tuple[list[int], bytes]] = [([], b"")] * len(words)
-        while len(symbols):
-            rank = self._ranks(symbols, word)
-            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            lowest = np.minimum.reduceat(rank, starts)
-            counts = np.diff(np.append(starts, len(word)))
-            done = np.repeat(lowest == NONE, counts)
-            if done.any():
-                flat, packed = symbols[done].tolist(), symbols[done].astype("<i4").tobytes()
-                at = 0
-                for number, size in zip(word[starts[lowest == NONE]].tolist(), counts[lowest == NONE].tolist()):
-                    ids[number] = flat[at : at + size], packed[4 * at : 4 * (at + size)]
-                    at += size
-            chosen = (rank == np.repeat(lowest, counts)) & ~done
-            place = np.flatnonzero(chosen)
-            # Elsewhere only the first such pair of a word merges in this round.
-            if len(place):
-                first = np.append(True, word[place[1:]] != word[place[:-1]])
+        data = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum(sizes)
+        symbols = self.inner[data]
+        symbols[ends - 1] = self.last[data[ends - 1]]
+        # A gap after each word merges with nothing.
+        symbols, sizes = np.insert(symbols, ends, GAP), sizes + 1
+        rank, number, finished = self._ranks(symbols), np.arange(len(words)), []
+        while len(number):
+            lowest = np.minimum.reduceat(rank, np.cumsum(sizes) - sizes)
+            open_ = lowest != NONE
+            if not open_.all():
+                keep = np.repeat(open_, sizes)
+                finished.append((number[~open_], sizes[~open_] - 1, symbols[~keep]))
+                symbols, rank = symbols[keep], rank[keep]
+                number, sizes, lowest = number[open_], sizes[open_], lowest[open_]
+            place = np.flatnonzero(rank == np.repeat(lowest, sizes))
+            word = np.searchsorted(np.cumsum(sizes), place, "right")
+            if len(place) > len(number):
+                # Where not all such pairs of a word can merge at once, only the first does in this round.
+                first = np.append(True, word[1:] != word[:-1])
                 # In a run of equal symbols the pairs overlap; every other one merges.
                 run = np.flatnonzero(first | np.append(True, np.diff(place) > 1))
-                even = (place - np.repeat(place[run], np.diff(np.append(run, len(place))))) % 2 == 0
-                place = place[first | (self.at_once[rank[place]] & even)]
+                even = (np.arange(len(place)) - np.repeat(run, np.diff(np.append(run, len(place))))) % 2 == 0
+                chosen = first | (self.at_once[rank[place]] & even)
+                place, word = place[chosen], word[chosen]
             symbols[place] = self.made[rank[place]]
-            keep = ~done
+            keep = np.ones(len(symbols), bool)
             keep[place + 1] = False
-            symbols, word = symbols[keep], word[keep]
-        return ids
-
-    def _merge_long(self, word: bytes) -> tuple[list[int], bytes]:
+            symbols, rank = symbols[keep], rank[keep]
+            sizes = sizes - np.bincount(word, minlength=len(sizes))
+            place = place - np.arange(len(place))
+            changed = np.append(place, place[place > 0] - 1)
+            rank[changed] = self._pair_ranks(symbols[changed], symbols[changed + 1])
+        number, sizes, symbols = map(np.concatenate, zip(*finished))
+        return id_lists(sizes, symbols[symbols != GAP]).take(pa.array(np.argsort(number)))
+
+    def _merge_long(self, word: bytes) -> np.ndarray:
         """As ``merge`` for one long word: a round looks only at pairs next to the last merges."""
         symbols = self.inner[np.frombuffer(word, np.uint8)]
         symbols[-1] = self.last[word[-1]]
         size = len(symbols)
         # The symbols left are a chain; the last place stands for its end on both sides.
         after, before = np.arange(1, size + 2), np.arange(-1, size)
-        rank = np.append(self._ranks(symbols, np.zeros(size)), NONE)
+        rank = np.append(self._ranks(symbols), NONE)
         symbols = np.append(symbols, 0)
         waiting: dict[int, list[int]] = {}
         for place in np.flatnonzero(rank != NONE).tolist():
@@ -183,8 +212,7 @@ class WordBpe:
         while at < size:
             left.append(at)
             at = after[at]
-        ids = symbols[left]
-        return ids.tolist(), ids.astype("<i4").tobytes()
+        return symbols[left]
 
     def _words(self, text: str) -> list[str | int]:
         """The words of a text, and the ids of its special tokens."""
@@ -199,49 +227,56 @@ class WordBpe:
             text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
         return text.lower()
 
-    def _split(self, chunks: list[str]) -> tuple[list[list[str | int]], list[str]]:
-        """The words and special tokens of each chunk, and the distinct words."""
-        together = "\n".join(chunks)
+    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+        """The token ids of each chunk; no chunk holds a line break."""
+        together = "\n".join([*chunks, ""])
         if self.special_pattern and self.special_pattern.search(together):
-            split = [self._words(c) for c in chunks]
+            found = [word for chunk in chunks for word in (*self._words(chunk), "\n")]
         else:
-            split = list(map(self.pattern.findall, self._plain(together).split("\n")))
-        return split, [w for w in set().union(*split) if isinstance(w, str)]
-
-    def _chunk_ids(self, chunks: list[str]) -> dict[str, bytes]:
-        split, words = self._split(chunks)
-        known: dict[str | int, bytes] = {w: packed for w, (_, packed) in zip(words, self.merge([w.encode() for w in words]))}
-        known |= {i: i.to_bytes(4, "little") for i in self.special.values()}
-        return {chunk: b"".join([known[w] for w in parts]) for chunk, parts in zip(chunks, split)}
-
-    def _encode_chunks(self, chunks: list[str]) -> dict[str, Encoded]:
-        split, words = self._split(chunks)
-        merged = self.merge([w.encode() for w in words])
-        known = {
-            w: (len(ids), " ".join(map(str, ids)), " ".join([self.tokens[i] for i in ids]), packed)
-            for w, (ids, packed) in zip(words, merged)
-        }
-        known |= {i: (1, str(i), text, i.to_bytes(4, "little")) for text, i in self.special.items()}
-        return {
-            chunk: known[parts[0]] if len(parts) == 1 else joined([known[w] for w in parts])
-            for chunk, parts in zip(chunks, split)
-        }
+            found = self.pattern_or_end.findall(self._plain(together))
+        words = [w for w in dict.fromkeys(found) if isinstance(w, str) and w != "\n"]
+        special = list(self.special.values())
+        ids = pa.concat_arrays([self.merge([w.encode() for w in words]), pa.array([*([i] for i in special), []], IDS)])
+        number = {w: i for i, w in enumerate([*words, *special, "\n"])}
+        places = np.fromiter(map(number.__getitem__, found), np.int64, len(found))
+        return regrouped(ids.take(pa.array(places)), np.append(0, np.flatnonzero(places == number["\n"]) + 1))
+
+    def _look_up(self, chunks: pa.StringArray) -> pa.ListArray:
+        """The token ids of each chunk (all different); only those not seen lately are encoded."""
+        places = pc.index_in(chunks, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
+        is_new = places < 0
+        new = chunks.filter(pa.array(is_new))
+        places[is_new] = len(self.known) + np.arange(len(new))
+        known, known_ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.known_ids, self._encode_chunks(new.to_pylist())])
+        ids = known_ids.take(pa.array(places))
+        for kept in ((known, known_ids), (chunks, ids), NOTHING):
+            if sum(x.nbytes for x in kept) <= KNOWN_BYTES:
+                self.known, self.known_ids = kept
+                break
+        return ids
 
-    def encode_parts(self, texts: list[str]) -> list[Encoded]:
-        """The encoding of each text.
+    def id_lists_of(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of each text.
 
         Spaces and line breaks always part words, so a text is looked up chunk by
-        chunk between them, and only chunks not seen lately are encoded.
+        chunk between them.
         """
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.recent.look_up(set().union(*split))
-        return [joined([f for f in map(known.__getitem__, chunks) if f[0]]) for chunks in split]
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        chunks = split.flatten().dictionary_encode()
+        return regrouped(self._look_up(chunks.dictionary).take(chunks.indices), split.offsets.to_numpy())
+
+    def encode_parts(self, texts: list[str]) -> list[Encoded]:
+        """The encoding of each text."""
+        ids = self.id_lists_of(texts)
+        spelled = [
+            pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), names.take(ids.values)), SPACE).to_pylist()
+            for names in (self.numbers, self.texts)
+        ]
+        return list(zip(ids.value_lengths().to_pylist(), *spelled, packed(ids)))
 
     def ids_of_parts(self, texts: list[str]) -> list[bytes]:
-        """Just the token ids of each text, packed as 32-bit numbers: less to remember than whole encodings."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.recent_ids.look_up(set().union(*split))
-        return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+        """Just the token ids of each text, packed as 32-bit numbers."""
+        return packed(self.id_lists_of(texts))
 
 
 @lru_cache(maxsize=2)
@@ -267,7 +302,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             packed = []
             counts = np.zeros(batch.num_rows + 1, np.int32)
-            for rows, parts in in_parts((text.as_py() for text in batch.column(1)), together=FEW_CHARS):
+            for rows, parts in in_parts((text.as_py() for text in batch.column(1)), together=GROUP_CHARS):
                 for row, ids in zip(rows, bpe.ids_of_parts(parts)):
                     counts[row + 1] += len(ids) // 4
                     packed.append(ids)
@@ -308,7 +343,7 @@ def round_trip_digests(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             counts = [0] * batch.num_rows
             digests = [(hashlib.sha256(), hashlib.sha256()) for _ in counts]
-            for rows, parts in in_parts(batch.column(1).to_pylist()):
+            for rows, parts in in_parts(batch.column(1).to_pylist(), together=GROUP_CHARS):
                 for row, (count, *results, _) in zip(rows, bpe.encode_parts(parts)):
                     if count:
                         for digest, result in zip(digests[row], results):

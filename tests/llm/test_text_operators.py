@@ -112,6 +112,35 @@ def test_long_words_merge_as_in_the_library(letters):
     assert [e[1] for e in encoded] == [" ".join(map(str, library.encode(t, add_special_tokens=False).ids)) for t in texts]
 
 
+def test_merging_looks_again_only_at_changed_pairs(monkeypatch):
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        specification = file.read()
+    # Words made up for the test.
+    draw = random.Random(7)
+    texts = [" ".join("".join(draw.choices("etaoinshr", k=draw.randrange(1, 60))) for _ in range(300)) for _ in range(5)]
+    looked_up, look_up = [], word_bpe.WordBpe._pair_ranks
+    monkeypatch.setattr(word_bpe.WordBpe, "_pair_ranks", lambda self, *pairs: looked_up.append(len(pairs[0])) or look_up(self, *pairs))
+    encoded = word_bpe.WordBpe(specification).encode_parts(texts)
+    library = Tokenizer.from_str(specification)
+    assert [e[1] for e in encoded] == [" ".join(map(str, library.encode(t, add_special_tokens=False).ids)) for t in texts]
+    # Each letter once, then at most two pairs for each merge.
+    assert sum(looked_up) <= 3 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("known_bytes", [0, 2_000, 32_000_000])
+def test_encodings_do_not_depend_on_what_is_remembered(monkeypatch, known_bytes):
+    monkeypatch.setattr(word_bpe, "KNOWN_BYTES", known_bytes)
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        specification = file.read()
+    bpe, library = word_bpe.WordBpe(specification), Tokenizer.from_str(specification)
+    texts = [t for t in odd_texts() if t is not None] + [prose(s, 200) for s in range(6)]
+    for group in (texts[:4], texts[2:9], texts[7:], texts, []):
+        for text, (count, ids, decoded, _) in zip(group, bpe.encode_parts(group), strict=True):
+            expected = library.encode(text, add_special_tokens=False).ids
+            assert (count, ids) == (len(expected), " ".join(map(str, expected)))
+            assert decoded == library.decode(expected, skip_special_tokens=False)
+
+
 def test_token_ids_take_little_memory():
     with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
         specification = file.read()
